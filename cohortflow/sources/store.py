@@ -106,11 +106,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
             .option("pathGlobFilter", "*.csv").csv(path))
 
 
+# Timestamps in JSON Lines keep their microseconds.
+_JSON_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+              "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def write_json_lines(df: DataFrame, path: str) -> str:
     """Replaces the JSON Lines folder at ``path``; NULL fields are left out."""
-    df.write.mode("overwrite").json(path)
+    df.write.mode("overwrite").options(**_JSON_TIME).json(path)
     return path
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).options(**_JSON_TIME).json(path)
