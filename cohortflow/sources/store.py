@@ -93,16 +93,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True) -> str:
-    """Replaces the CSV folder at ``path``, one part file per partition."""
-    df.write.mode("overwrite").option("header", str(header).lower()).csv(path)
+# Values keep their leading and trailing spaces; timestamps keep microseconds.
+_CSV_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+             "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False) -> str:
+    """Replaces the CSV folder at ``path``, one part file per partition.
+
+    ``single_file`` funnels the rows through one task to produce one file;
+    it is meant for small exports only.
+    """
+    if single_file:
+        df = df.coalesce(1)
+    df.write.mode("overwrite").options(**_CSV_TEXT).option("header", str(header).lower()).csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
              header: bool = True) -> DataFrame:
     """Reads every CSV part file of a folder with a declared schema."""
-    return (spark.read.schema(schema).option("header", str(header).lower())
+    return (spark.read.schema(schema).options(**_CSV_TEXT).option("header", str(header).lower())
             .option("pathGlobFilter", "*.csv").csv(path))
 
 
