@@ -65,3 +65,15 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 TYPED_DOCUMENT = T.StructType(
     [T.StructField("doc_id", T.LongType())] + list(schemas.STUDENT_DOCUMENT.fields)
     + [T.StructField("stored_at", T.TimestampNTZType())])
+
+
+def to_documents(rows: DataFrame) -> DataFrame:
+    """The nine survey values of each row as a typed document (extra columns dropped)."""
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                         for f in schemas.STUDENT_DOCUMENT.fields])
+
+
+def document_text(rows: DataFrame) -> DataFrame:
+    """Each document as JSON text; NULL fields are left out."""
+    docs = to_documents(rows)
+    return docs.select(F.to_json(F.struct(*docs.columns)).alias("body"))

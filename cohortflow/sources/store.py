@@ -130,3 +130,47 @@ def write_json_lines(df: DataFrame, path: str) -> str:
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**_JSON_TIME).json(path)
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Reads a CSV with a header, inferring column types (one extra pass).
+
+    A missing path fails. Prefer ``read_csv`` with a declared schema for
+    production loads; inference reads the data twice and may change types.
+    """
+    return spark.read.options(**_CSV_TEXT).csv(path, header=True, inferSchema=True)
+
+
+def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
+    """Reads a CSV with a header, every column as text."""
+    return spark.read.options(**_CSV_TEXT).csv(path, header=True)
+
+
+def read_csv_dirs(spark: SparkSession, dirs: dict[str, str],
+                  schemas_by_name: dict[str, T.StructType]) -> dict[str, DataFrame]:
+    """Reads each result folder on its own, keyed by name; folders with no CSV are skipped.
+
+    Folders are read one by one: one multi-path read would match columns by
+    position across folders of different widths.
+    """
+    out = {}
+    for name, path in dirs.items():
+        if path_exists(spark, path) and _has_csv(spark, path):
+            out[name] = read_csv(spark, path, schemas_by_name[name])
+    return out
+
+
+def _has_csv(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return any(st.getPath().getName().endswith(".csv") for st in fs.listStatus(hpath))
+
+
+def append_json_lines(df: DataFrame, path: str) -> str:
+    """Adds documents to a JSON Lines collection; nothing is de-duplicated."""
+    df.write.mode("append").options(**_JSON_TIME).json(path)
+    return path
+
+
+def create_empty_table(spark: SparkSession, schema: T.StructType, table_dir: str) -> str:
+    """Publishes an empty first version of a typed table."""
+    return publish_version(spark.createDataFrame([], schema), table_dir)
