@@ -8,7 +8,9 @@ partition its starting offset. The tagged rows are checkpointed first: range
 bounds come from sampling, and a second evaluation could cut them differently.
 
 The order must be total (break ties with a key) for the ids to be the same at
-any partitioning.
+any partitioning. The result keeps the sorted range partitions in order (the
+offsets join is a broadcast join that streams each partition as it is), so
+writing it without another sort gives files that read in position order.
 """
 
 from __future__ import annotations

@@ -18,6 +18,7 @@ from cohortflow.session import new_run_dir
 from cohortflow.sources.store import (
     _read_text,
     _write_text,
+    current_version,
     path_exists,
     publish_version,
     read_current,
@@ -64,6 +65,11 @@ def ingest_survey_records(spark: SparkSession, data_dir: str, out_dir: str | Non
         *[c.lower() for c in schemas.SURVEY_RECORDS.fieldNames()])
 
 
+def current_version_path(spark: SparkSession, table_dir: str) -> str | None:
+    """Folder of the current version of a table written by these jobs."""
+    return current_version(spark, table_dir)
+
+
 # ---------------------------------------------------------------------------
 # Hand-typed form lines
 # ---------------------------------------------------------------------------

@@ -17,22 +17,25 @@ folder; ``StudentPipeline`` keeps the paths so later phases read them back.
 
 from __future__ import annotations
 
+import json
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortflow import schemas
 from cohortflow.functions import exact_mean, is_true, round_half_even, shortest_decimal
+from cohortflow.operators.frames import union_by_name
+from cohortflow.operators.integrity import require_unique_key
 from cohortflow.operators.positions import with_position
 from cohortflow.plans.relational import Normalized, apply_changes, normalize
 from cohortflow.plans.survey_sql import RELATIONAL_CTES
 from cohortflow.session import new_run_dir
 from cohortflow.sources.store import (
+    _write_text,
     publish_version,
     read_csv,
-    read_current,
     read_json_lines,
     write_csv,
     write_json_lines,
@@ -45,17 +48,18 @@ GRADES_ONLY = T.StructType([T.StructField("student_id", T.LongType()),
 
 
 def cohort_rows(docs: DataFrame) -> DataFrame:
-    """One row per (cohort, document) for the three cohorts; NULL passes no test."""
+    """One row per (cohort, document) for the three cohorts; NULL passes no test.
+
+    One pass: each document expands to the labels of the cohorts it passes.
+    """
     tests = {
         "scholarship": F.col("grades") >= F.lit(schemas.SCHOLARSHIP_MIN_GRADE),
         "counseling": F.col("stress_level").isin(*schemas.COUNSELING_LEVELS),
         "sports": F.col("physical_activity_hours_per_day") >= F.lit(schemas.SPORTS_MIN_HOURS),
     }
-    out = None
-    for name, test in tests.items():
-        part = docs.where(is_true(test)).select(F.lit(name).alias("cohort"), *COHORT_COLUMNS[1:])
-        out = part if out is None else out.unionByName(part)
-    return out
+    labels = F.array(*[F.when(is_true(test), F.lit(name)) for name, test in tests.items()])
+    return (docs.withColumn("cohort", F.explode(F.filter(labels, lambda x: x.isNotNull())))
+            .select(*COHORT_COLUMNS))
 
 
 def cohort_lines(cohorts: DataFrame) -> DataFrame:
@@ -80,7 +84,11 @@ def mean_grade_by_level(df: DataFrame, level: str, grade: str, rounded: bool) ->
 
 
 class StudentPipeline:
-    """Runs the phases over one survey input, writing under ``out_dir``."""
+    """Runs the phases over one survey input, writing under ``out_dir``.
+
+    The current rows with gender ids and load-order ids are written once
+    (``cleaned``); every later phase reads that table.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None,
                  purge_max_grade: float = schemas.PURGE_MAX_GRADE):
@@ -95,34 +103,53 @@ class StudentPipeline:
         return normalize(read_current_rows(self.spark, self.data_dir))
 
     @cached_property
+    def cleaned_with_ids(self) -> DataFrame:
+        """Nine lower-case values, gender_id and load_pos; written once."""
+        path = publish_version(self.normalized.positioned(), f"{self.out_dir}/cleaned")
+        return self.spark.read.parquet(path)
+
+    @property
     def cleaned(self) -> DataFrame:
-        """Current rows (lower-case) with gender ids, written once for every phase."""
-        path = publish_version(self.normalized.positioned().select(*schemas.STUDENT_FIELDS, "gender_id"),
-                               f"{self.out_dir}/cleaned")
-        return self.spark.read.schema(schemas.CLEANED_ROW).parquet(path)
+        return self.cleaned_with_ids.select(*schemas.STUDENT_FIELDS, "gender_id")
+
+    @property
+    def genders(self) -> DataFrame:
+        return self.normalized.genders
+
+    @property
+    def grades(self) -> DataFrame:
+        return self.cleaned_with_ids.select(F.col("load_pos").alias("grade_id"), "student_id",
+                                            F.col("grades").alias("grade_value"))
+
+    @property
+    def daily_activities(self) -> DataFrame:
+        return self.cleaned_with_ids.select(
+            F.col("load_pos").alias("activity_id"), "student_id",
+            *[F.col(s).alias(d) for s, d in zip(schemas.HOURS_PER_DAY, schemas.ACTIVITY_HOURS)])
 
     @cached_property
     def students(self) -> DataFrame:
-        """The students table after the fixed change list."""
-        path = publish_version(apply_changes(self.normalized.students), f"{self.out_dir}/students")
+        """The students table after the fixed change list, checked and published."""
+        changed = apply_changes(self.cleaned_with_ids.select("student_id", "gender_id", "stress_level"))
+        path = publish_version(changed, f"{self.out_dir}/students",
+                               check=lambda df: require_unique_key(df, "student_id", "students"))
         return self.spark.read.parquet(path)
 
     # Phase 2 -------------------------------------------------------------
     @cached_property
-    def _documents_phase(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        docs = self.cleaned.select(*schemas.STUDENT_FIELDS)
-        loaded_path = write_json_lines(docs, f"{self.out_dir}/documents/v-loaded")
+    def _documents_phase(self) -> tuple[DataFrame, DataFrame]:
+        loaded_count, purged_count = Observation("loaded"), Observation("purged")
+        n = F.count(F.lit(1)).alias("n")
+        loaded_path = write_json_lines(self.cleaned.select(*schemas.STUDENT_FIELDS).observe(loaded_count, n),
+                                       f"{self.out_dir}/documents/v-loaded")
         loaded = read_json_lines(self.spark, loaded_path, schemas.STUDENT_DOCUMENT)
-        cohorts = cohort_rows(loaded)
-        cohorts.write.mode("overwrite").parquet(f"{self.out_dir}/cohorts")
+        cohort_rows(loaded).write.mode("overwrite").parquet(f"{self.out_dir}/cohorts")
         purged = loaded.where(~is_true(F.col("grades") <= F.lit(self.purge_max_grade)))
-        purged_path = write_json_lines(purged, f"{self.out_dir}/documents/v-purged")
-        purged = read_json_lines(self.spark, purged_path, schemas.STUDENT_DOCUMENT)
-        counts = (loaded.agg(F.count(F.lit(1)).alias("n")).withColumn("stage", F.lit("loaded"))
-                  .unionByName(purged.agg(F.count(F.lit(1)).alias("n"))
-                               .withColumn("stage", F.lit("purged"))))
-        publish_version(counts, f"{self.out_dir}/document_counts")
-        return self.spark.read.parquet(f"{self.out_dir}/cohorts"), purged, loaded
+        purged_path = write_json_lines(purged.observe(purged_count, n), f"{self.out_dir}/documents/v-purged")
+        _write_text(self.spark, f"{self.out_dir}/document_counts.json", json.dumps(
+            {"loaded": loaded_count.get["n"], "purged": purged_count.get["n"]}))
+        return (self.spark.read.parquet(f"{self.out_dir}/cohorts"),
+                read_json_lines(self.spark, purged_path, schemas.STUDENT_DOCUMENT))
 
     @property
     def cohorts(self) -> DataFrame:
@@ -133,49 +160,46 @@ class StudentPipeline:
         return self._documents_phase[1]
 
     # Phase 3 -------------------------------------------------------------
+    @cached_property
+    def _sorted(self) -> DataFrame:
+        order = [F.col("grades").desc_nulls_last(), F.col("student_id").asc()]
+        return with_position(self.cleaned, order, "position")
+
     @cached_property
     def grade_output_dirs(self) -> dict[str, str]:
         rows = self.cleaned
-        order = [F.col("grades").desc_nulls_last(), F.col("student_id").asc()]
         dirs = {name: f"{self.out_dir}/grade_outputs/{name}" for name in ("top", "grades", "sorted")}
         write_csv(rows.where(F.col("grades") >= F.lit(schemas.TOP_PERFORMER_MIN_GRADE)), dirs["top"])
         write_csv(rows.select("student_id", "grades"), dirs["grades"])
-        positioned = with_position(rows, order, "position")
-        positioned.write.mode("overwrite").parquet(f"{self.out_dir}/grade_outputs/sorted_positions")
-        write_csv(positioned.orderBy("position").drop("position"), dirs["sorted"])
+        write_csv(self._sorted.drop("position"), dirs["sorted"])
         return dirs
 
     def grade_output(self, name: str) -> DataFrame:
         schema = GRADES_ONLY if name == "grades" else schemas.CLEANED_ROW
         return read_csv(self.spark, self.grade_output_dirs[name], schema)
 
-    @cached_property
+    @property
     def grade_output_rows(self) -> DataFrame:
-        dirs = self.grade_output_dirs
-        positions = self.spark.read.parquet(f"{self.out_dir}/grade_outputs/sorted_positions")
-        return (self.grade_output("top").select(F.lit("top").alias("output"), "student_id", "grades",
-                                                F.lit(None).cast("long").alias("position"))
+        none = F.lit(None).cast("long").alias("position")
+        return (self.grade_output("top").select(F.lit("top").alias("output"), "student_id", "grades", none)
                 .unionByName(self.grade_output("grades").select(
-                    F.lit("grades").alias("output"), "student_id", "grades",
-                    F.lit(None).cast("long").alias("position")))
-                .unionByName(positions.select(F.lit("sorted").alias("output"), "student_id", "grades",
-                                              "position"))) if dirs else None
+                    F.lit("grades").alias("output"), "student_id", "grades", none))
+                .unionByName(self._sorted.select(F.lit("sorted").alias("output"), "student_id", "grades",
+                                                 "position")))
 
     def stacked_grade_outputs(self) -> DataFrame:
         """The three output folders stacked by column name, duplicates kept."""
-        ten = schemas.CLEANED_ROW.fieldNames()
-        return (self.grade_output("top")
-                .unionByName(self.grade_output("grades"), allowMissingColumns=True)
-                .unionByName(self.grade_output("sorted"), allowMissingColumns=True)
-                .select(*ten))
+        stacked = union_by_name([self.grade_output(n) for n in ("top", "grades", "sorted")])
+        return stacked.select(*schemas.CLEANED_ROW.fieldNames())
 
     # Phase 4 -------------------------------------------------------------
     @cached_property
     def combined(self) -> DataFrame:
-        norm = self.normalized
-        relational = (self.students
-                      .join(norm.grades, "student_id", "left")
-                      .join(norm.daily_activities, "student_id", "left"))
+        child_rows = self.cleaned_with_ids.select(
+            "student_id", F.col("load_pos").alias("grade_id"), F.col("grades").alias("grade_value"),
+            F.col("load_pos").alias("activity_id"),
+            *[F.col(s).alias(d) for s, d in zip(schemas.HOURS_PER_DAY, schemas.ACTIVITY_HOURS)])
+        relational = self.students.join(child_rows, "student_id", "left")
         docs = self.purged_documents.select(
             "student_id", *schemas.HOURS_PER_DAY, F.col("stress_level").alias("stress_level_nosql"),
             "gender", "grades")
@@ -188,7 +212,7 @@ class StudentPipeline:
                    "grades", "top_performer"]
         path = publish_version(flagged.select(*columns), f"{self.out_dir}/combined")
         combined = self.spark.read.parquet(path)
-        write_csv(combined.orderBy("student_id"), f"{self.out_dir}/combined_csv", single_file=True)
+        write_csv(combined, f"{self.out_dir}/combined_csv", single_file=True)
         publish_version(self.mean_grade_by_stress(combined), f"{self.out_dir}/mean_grade_by_stress")
         return combined
 
@@ -264,10 +288,10 @@ def run_all_phases(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     pipe = StudentPipeline(spark, data_dir, out_dir)
     outputs = {
         "cleaned": pipe.cleaned,
-        "genders": pipe.normalized.genders,
+        "genders": pipe.genders,
         "students": pipe.students,
-        "grades": pipe.normalized.grades,
-        "daily_activities": pipe.normalized.daily_activities,
+        "grades": pipe.grades,
+        "daily_activities": pipe.daily_activities,
         "cohorts": pipe.cohorts,
         "documents": pipe.purged_documents,
         "grade_output_top": pipe.grade_output("top"),

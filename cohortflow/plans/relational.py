@@ -95,8 +95,11 @@ def apply_changes(students: DataFrame) -> DataFrame:
     spark = students.sparkSession
     sid = F.col("student_id")
     updated = update_where(students, sid == CRUD_UPDATE_ID, {"stress_level": CRUD_UPDATE_STRESS})
-    row = spark.createDataFrame([CRUD_REPLACE_ROW], "student_id bigint, gender_id bigint, stress_level string")
-    replaced = replace_by_key(updated, row, ["student_id"])
+    sid_value, gid_value, level = CRUD_REPLACE_ROW
+    row = spark.range(1).select(F.lit(sid_value).cast("long").alias("student_id"),
+                                F.lit(gid_value).cast("long").alias("gender_id"),
+                                F.lit(level).alias("stress_level"))
+    replaced = replace_by_key(updated, F.broadcast(row), ["student_id"])
     return delete_where(replaced, sid == CRUD_REPLACE_ROW[0])
 
 
