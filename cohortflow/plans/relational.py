@@ -35,20 +35,50 @@ def gender_dimension(current: DataFrame) -> DataFrame:
 class Normalized:
     """The split of the current survey rows into keyed tables.
 
-    ``cleaned``, ``genders`` and ``students`` are plain projections. ``grades``
-    and ``daily_activities`` carry gap-free ids in load order; those ids are
-    computed (one range sort and a checkpoint) only when first asked for.
+    Everything is computed on first use. The current rows are materialized
+    once (checkpoint) when the gender dimension is first needed, because the
+    dimension and the joins that use it both read them. ``grades`` and
+    ``daily_activities`` carry gap-free ids in load order, computed (one range
+    sort and a checkpoint) only when asked for.
     """
 
     def __init__(self, current: DataFrame):
-        self.genders = checked_broadcast(gender_dimension(current))
-        joined = current.join(self.genders, current["Gender"].eqNullSafe(self.genders["gender_name"]))
-        self._joined = joined
-        self.cleaned = joined.select(*[F.col(c).alias(c.lower()) for c in schemas.SURVEY_VALUES],
-                                     "gender_id")
-        self.students = self.cleaned.select("student_id", "gender_id", "stress_level")
+        self._current = current
+        self._frozen = None
+        self._genders = None
         self._positioned = None
 
+    def _materialized(self) -> DataFrame:
+        if self._frozen is None:
+            self._frozen = self._current.checkpoint(eager=True)
+        return self._frozen
+
+    @property
+    def genders(self) -> DataFrame:
+        """gender_id, gender_name; broadcast to joins once its size is checked."""
+        if self._genders is None:
+            self._genders = checked_broadcast(gender_dimension(self._materialized()))
+        return self._genders
+
+    @property
+    def _joined(self) -> DataFrame:
+        current, genders = self._materialized(), self.genders
+        return current.join(genders, current["Gender"].eqNullSafe(genders["gender_name"]))
+
+    @property
+    def cleaned(self) -> DataFrame:
+        """The nine survey values under lower-case names, plus gender_id."""
+        return self._joined.select(*[F.col(c).alias(c.lower()) for c in schemas.SURVEY_VALUES], "gender_id")
+
+    @property
+    def students(self) -> DataFrame:
+        return self.cleaned.select("student_id", "gender_id", "stress_level")
+
+    def student_levels(self) -> DataFrame:
+        """student_id and stress_level only; needs no gender dimension."""
+        return self._current.select(F.col("Student_ID").alias("student_id"),
+                                    F.col("Stress_Level").alias("stress_level"))
+
     def positioned(self) -> DataFrame:
         """Cleaned rows (lower-case names) with ``load_pos``, checkpointed once."""
         if self._positioned is None:
@@ -158,6 +188,17 @@ def changed_students(spark: SparkSession, data_dir: str) -> tuple[Normalized, Da
     return norm, apply_changes(norm.students)
 
 
+def changed_levels(norm: Normalized) -> DataFrame:
+    """student_id and stress_level after the fixed change list, without gender ids.
+
+    The change list never reads gender_id, so a placeholder stands in for it
+    and the gender dimension is not built.
+    """
+    levels = norm.student_levels().select("student_id", F.lit(None).cast("long").alias("gender_id"),
+                                          "stress_level")
+    return apply_changes(levels).select("student_id", "stress_level")
+
+
 def build_gender_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct gender values numbered in order of first appearance."""
     return gender_dimension(read_current_rows(spark, data_dir))
@@ -189,7 +230,7 @@ def filter_study_hours(spark: SparkSession, data_dir: str,
 def join_study_hours(spark: SparkSession, data_dir: str,
                      threshold: float = schemas.STUDY_HOURS_FILTER) -> DataFrame:
     """Students joined to their activity entries with more than ``threshold`` study hours."""
-    _, students = changed_students(spark, data_dir)
+    students = changed_levels(normalize(read_current_rows(spark, data_dir)))
     entries = study_hours_above(read_table(spark, data_dir, "activity_log"), threshold)
     return (entries.select("student_id", "study_hours")
             .join(students.select("student_id", "stress_level"), "student_id")
