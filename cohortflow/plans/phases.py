@@ -137,27 +137,32 @@ class StudentPipeline:
 
     # Phase 2 -------------------------------------------------------------
     @cached_property
-    def _documents_phase(self) -> tuple[DataFrame, DataFrame]:
-        loaded_count, purged_count = Observation("loaded"), Observation("purged")
-        n = F.count(F.lit(1)).alias("n")
-        loaded_path = write_json_lines(self.cleaned.select(*schemas.STUDENT_FIELDS).observe(loaded_count, n),
-                                       f"{self.out_dir}/documents/v-loaded")
-        loaded = read_json_lines(self.spark, loaded_path, schemas.STUDENT_DOCUMENT)
-        cohort_rows(loaded).write.mode("overwrite").parquet(f"{self.out_dir}/cohorts")
-        purged = loaded.where(~is_true(F.col("grades") <= F.lit(self.purge_max_grade)))
-        purged_path = write_json_lines(purged.observe(purged_count, n), f"{self.out_dir}/documents/v-purged")
-        _write_text(self.spark, f"{self.out_dir}/document_counts.json", json.dumps(
-            {"loaded": loaded_count.get["n"], "purged": purged_count.get["n"]}))
-        return (self.spark.read.parquet(f"{self.out_dir}/cohorts"),
-                read_json_lines(self.spark, purged_path, schemas.STUDENT_DOCUMENT))
+    def loaded_documents(self) -> DataFrame:
+        """The collection emptied and reloaded with one document per current row."""
+        self._loaded_count = Observation("loaded")
+        path = write_json_lines(self.cleaned.select(*schemas.STUDENT_FIELDS)
+                                .observe(self._loaded_count, F.count(F.lit(1)).alias("n")),
+                                f"{self.out_dir}/documents/v-loaded")
+        return read_json_lines(self.spark, path, schemas.STUDENT_DOCUMENT)
 
-    @property
+    @cached_property
     def cohorts(self) -> DataFrame:
-        return self._documents_phase[0]
+        """Cohorts selected from the loaded collection, before the purge."""
+        path = f"{self.out_dir}/cohorts"
+        cohort_rows(self.loaded_documents).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
-    @property
+    @cached_property
     def purged_documents(self) -> DataFrame:
-        return self._documents_phase[1]
+        """The collection after the purge, written as a new folder; counts reported."""
+        loaded = self.loaded_documents
+        purged_count = Observation("purged")
+        purged = loaded.where(~is_true(F.col("grades") <= F.lit(self.purge_max_grade)))
+        path = write_json_lines(purged.observe(purged_count, F.count(F.lit(1)).alias("n")),
+                                f"{self.out_dir}/documents/v-purged")
+        _write_text(self.spark, f"{self.out_dir}/document_counts.json", json.dumps(
+            {"loaded": self._loaded_count.get["n"], "purged": purged_count.get["n"]}))
+        return read_json_lines(self.spark, path, schemas.STUDENT_DOCUMENT)
 
     # Phase 3 -------------------------------------------------------------
     @cached_property
@@ -165,22 +170,38 @@ class StudentPipeline:
         order = [F.col("grades").desc_nulls_last(), F.col("student_id").asc()]
         return with_position(self.cleaned, order, "position")
 
+    def _write_grade_output(self, name: str) -> str:
+        path = f"{self.out_dir}/grade_outputs/{name}"
+        if name == "top":
+            write_csv(self.cleaned.where(F.col("grades") >= F.lit(schemas.TOP_PERFORMER_MIN_GRADE)), path)
+        elif name == "grades":
+            write_csv(self.cleaned.select("student_id", "grades"), path)
+        else:
+            write_csv(self._sorted.drop("position"), path)
+        return path
+
     @cached_property
+    def _grade_output_paths(self) -> dict[str, str]:
+        return {}
+
+    def grade_output_dir(self, name: str) -> str:
+        """The CSV folder of one grade output, written on first use."""
+        if name not in self._grade_output_paths:
+            self._grade_output_paths[name] = self._write_grade_output(name)
+        return self._grade_output_paths[name]
+
+    @property
     def grade_output_dirs(self) -> dict[str, str]:
-        rows = self.cleaned
-        dirs = {name: f"{self.out_dir}/grade_outputs/{name}" for name in ("top", "grades", "sorted")}
-        write_csv(rows.where(F.col("grades") >= F.lit(schemas.TOP_PERFORMER_MIN_GRADE)), dirs["top"])
-        write_csv(rows.select("student_id", "grades"), dirs["grades"])
-        write_csv(self._sorted.drop("position"), dirs["sorted"])
-        return dirs
+        return {name: self.grade_output_dir(name) for name in ("top", "grades", "sorted")}
 
     def grade_output(self, name: str) -> DataFrame:
         schema = GRADES_ONLY if name == "grades" else schemas.CLEANED_ROW
-        return read_csv(self.spark, self.grade_output_dirs[name], schema)
+        return read_csv(self.spark, self.grade_output_dir(name), schema)
 
     @property
     def grade_output_rows(self) -> DataFrame:
         none = F.lit(None).cast("long").alias("position")
+        self.grade_output_dirs
         return (self.grade_output("top").select(F.lit("top").alias("output"), "student_id", "grades", none)
                 .unionByName(self.grade_output("grades").select(
                     F.lit("grades").alias("output"), "student_id", "grades", none))
