@@ -18,7 +18,7 @@ from cohortflow.sources.documents import (
     read_documents,
     typed_documents,
 )
-from cohortflow.sources.store import publish_version, read_json_lines, write_json_lines
+from cohortflow.sources.store import publish_version, read_json_lines, write_json_lines, write_text_file
 from cohortflow.sources.survey import read_current_rows
 from cohortflow.sources.tables import read_table
 
@@ -71,7 +71,9 @@ def purge_low_grade_docs(spark: SparkSession, data_dir: str,
     docs = read_documents(spark, data_dir).checkpoint(eager=True)
     write_json_lines(docs, f"{out_dir}/collection/v-loaded")
     loaded = read_json_lines(spark, f"{out_dir}/collection/v-loaded", TYPED_DOCUMENT)
+    write_text_file(spark, f"{out_dir}/collection/_current", f"{out_dir}/collection/v-loaded")
     purged_path = write_json_lines(purge_low_grades(loaded, max_grade), f"{out_dir}/collection/v-purged")
+    write_text_file(spark, f"{out_dir}/collection/_current", purged_path)
     purged = read_json_lines(spark, purged_path, TYPED_DOCUMENT)
     counts = (loaded.agg(F.count(F.lit(1)).alias("n")).withColumn("stage", F.lit("before"))
               .unionByName(purged.agg(F.count(F.lit(1)).alias("n")).withColumn("stage", F.lit("after"))))

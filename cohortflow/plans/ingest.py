@@ -16,12 +16,12 @@ from cohortflow.operators.positions import with_position
 from cohortflow.plans.survey_sql import CURRENT_ROWS_CTE
 from cohortflow.session import new_run_dir
 from cohortflow.sources.store import (
-    _read_text,
-    _write_text,
     current_version,
     path_exists,
     publish_version,
     read_current,
+    read_text_file,
+    write_text_file,
 )
 from cohortflow.sources.survey import clean_survey, current_rows
 from cohortflow.sources.tables import read_table
@@ -133,7 +133,7 @@ def _history_state(spark: SparkSession, history_dir: str) -> dict:
     path = f"{history_dir}/{HISTORY_STATE}"
     if not path_exists(spark, path):
         return {"loaded_until": None, "last_grade_id": 0, "loads": 0}
-    return json.loads(_read_text(spark, path))
+    return json.loads(read_text_file(spark, path))
 
 
 def history_rows(survey: DataFrame) -> DataFrame:
@@ -169,7 +169,7 @@ def load_grade_history(spark: SparkSession, survey: DataFrame, history_dir: str)
         F.max("received_at").alias("until")).first()
     if stats["n"] == 0:
         return 0
-    _write_text(spark, f"{history_dir}/{HISTORY_STATE}", json.dumps({
+    write_text_file(spark, f"{history_dir}/{HISTORY_STATE}", json.dumps({
         "loaded_until": stats["until"].isoformat(), "last_grade_id": int(stats["last_id"]),
         "loads": load_no}))
     return int(stats["n"])

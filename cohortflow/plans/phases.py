@@ -33,12 +33,12 @@ from cohortflow.plans.relational import Normalized, apply_changes, normalize
 from cohortflow.plans.survey_sql import RELATIONAL_CTES
 from cohortflow.session import new_run_dir
 from cohortflow.sources.store import (
-    _write_text,
     publish_version,
     read_csv,
     read_json_lines,
     write_csv,
     write_json_lines,
+    write_text_file,
 )
 from cohortflow.sources.survey import read_current_rows
 
@@ -143,6 +143,7 @@ class StudentPipeline:
         path = write_json_lines(self.cleaned.select(*schemas.STUDENT_FIELDS)
                                 .observe(self._loaded_count, F.count(F.lit(1)).alias("n")),
                                 f"{self.out_dir}/documents/v-loaded")
+        write_text_file(self.spark, f"{self.out_dir}/documents/_current", path)
         return read_json_lines(self.spark, path, schemas.STUDENT_DOCUMENT)
 
     @cached_property
@@ -160,7 +161,8 @@ class StudentPipeline:
         purged = loaded.where(~is_true(F.col("grades") <= F.lit(self.purge_max_grade)))
         path = write_json_lines(purged.observe(purged_count, F.count(F.lit(1)).alias("n")),
                                 f"{self.out_dir}/documents/v-purged")
-        _write_text(self.spark, f"{self.out_dir}/document_counts.json", json.dumps(
+        write_text_file(self.spark, f"{self.out_dir}/documents/_current", path)
+        write_text_file(self.spark, f"{self.out_dir}/document_counts.json", json.dumps(
             {"loaded": self._loaded_count.get["n"], "purged": purged_count.get["n"]}))
         return read_json_lines(self.spark, path, schemas.STUDENT_DOCUMENT)
 
@@ -201,7 +203,8 @@ class StudentPipeline:
     @property
     def grade_output_rows(self) -> DataFrame:
         none = F.lit(None).cast("long").alias("position")
-        self.grade_output_dirs
+        for name in ("top", "grades", "sorted"):
+            self.grade_output_dir(name)
         return (self.grade_output("top").select(F.lit("top").alias("output"), "student_id", "grades", none)
                 .unionByName(self.grade_output("grades").select(
                     F.lit("grades").alias("output"), "student_id", "grades", none))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow import schemas
-from cohortflow.functions import exact_mean, exact_sum, is_true, nan_to_null
+from cohortflow.functions import exact_mean, exact_sum, nan_to_null
 from cohortflow.operators.integrity import key_violations, orphans, require_unique_key
 from cohortflow.operators.joins import checked_broadcast
 from cohortflow.operators.latest import first_seen

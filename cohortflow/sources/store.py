@@ -38,20 +38,20 @@ def publish_version(df: DataFrame, table_dir: str,
     written = spark.read.parquet(path)
     if check is not None:
         check(written)
-    _write_text(spark, f"{table_dir.rstrip('/')}/{POINTER}", path)
+    write_text_file(spark, f"{table_dir.rstrip('/')}/{POINTER}", path)
     return path
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark._jsparkSession.sessionState().newHadoopConf()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(conf), hpath
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Writes a small text file through the cluster's file system, replacing it."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     out = fs.create(hpath, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -59,8 +59,8 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
-    fs, hpath = _fs(spark, path)
+def read_text_file(spark: SparkSession, path: str) -> str:
+    fs, hpath = file_system(spark, path)
     stream = fs.open(hpath)
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
@@ -75,7 +75,7 @@ def current_version(spark: SparkSession, table_dir: str) -> str | None:
     pointer = f"{table_dir.rstrip('/')}/{POINTER}"
     if not path_exists(spark, pointer):
         return None
-    return _read_text(spark, pointer) or None
+    return read_text_file(spark, pointer) or None
 
 
 def read_current(spark: SparkSession, table_dir: str,
@@ -89,12 +89,12 @@ def read_current(spark: SparkSession, table_dir: str,
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the cluster's file system."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return fs.exists(hpath)
 
 
 # Values keep their leading and trailing spaces; timestamps keep microseconds.
-_CSV_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
              "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -106,30 +106,30 @@ def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool =
     """
     if single_file:
         df = df.coalesce(1)
-    df.write.mode("overwrite").options(**_CSV_TEXT).option("header", str(header).lower()).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
              header: bool = True) -> DataFrame:
     """Reads every CSV part file of a folder with a declared schema."""
-    return (spark.read.schema(schema).options(**_CSV_TEXT).option("header", str(header).lower())
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("header", str(header).lower())
             .option("pathGlobFilter", "*.csv").csv(path))
 
 
 # Timestamps in JSON Lines keep their microseconds.
-_JSON_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
               "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def write_json_lines(df: DataFrame, path: str) -> str:
     """Replaces the JSON Lines folder at ``path``; NULL fields are left out."""
-    df.write.mode("overwrite").options(**_JSON_TIME).json(path)
+    df.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
     return path
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**_JSON_TIME).json(path)
+    return spark.read.schema(schema).options(**JSON_OPTIONS).json(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -138,12 +138,12 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     A missing path fails. Prefer ``read_csv`` with a declared schema for
     production loads; inference reads the data twice and may change types.
     """
-    return spark.read.options(**_CSV_TEXT).csv(path, header=True, inferSchema=True)
+    return spark.read.options(**CSV_OPTIONS).csv(path, header=True, inferSchema=True)
 
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """Reads a CSV with a header, every column as text."""
-    return spark.read.options(**_CSV_TEXT).csv(path, header=True)
+    return spark.read.options(**CSV_OPTIONS).csv(path, header=True)
 
 
 def read_csv_dirs(spark: SparkSession, dirs: dict[str, str],
@@ -161,13 +161,13 @@ def read_csv_dirs(spark: SparkSession, dirs: dict[str, str],
 
 
 def _has_csv(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return any(st.getPath().getName().endswith(".csv") for st in fs.listStatus(hpath))
 
 
 def append_json_lines(df: DataFrame, path: str) -> str:
     """Adds documents to a JSON Lines collection; nothing is de-duplicated."""
-    df.write.mode("append").options(**_JSON_TIME).json(path)
+    df.write.mode("append").options(**JSON_OPTIONS).json(path)
     return path
 
 

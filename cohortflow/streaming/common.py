@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow import schemas
-from cohortflow.sources.store import _fs, _write_text, read_current
+from cohortflow.sources.store import file_system, read_current, write_text_file
 
 VERSION_PREFIX = "batch-"
 
@@ -47,7 +47,7 @@ def _version_path(table_dir: str, batch_id: int) -> str:
 
 def previous_version(spark: SparkSession, table_dir: str, batch_id: int) -> str | None:
     """The newest complete version written by a batch before ``batch_id``."""
-    fs, root = _fs(spark, table_dir)
+    fs, root = file_system(spark, table_dir)
     if not fs.exists(root):
         return None
     best = None
@@ -65,7 +65,7 @@ def previous_version(spark: SparkSession, table_dir: str, batch_id: int) -> str
 def write_batch_version(rows: DataFrame, table_dir: str, batch_id: int) -> str:
     path = _version_path(table_dir, batch_id)
     rows.write.mode("overwrite").parquet(path)
-    _write_text(rows.sparkSession, f"{table_dir.rstrip('/')}/_current", path)
+    write_text_file(rows.sparkSession, f"{table_dir.rstrip('/')}/_current", path)
     return path
 
 

@@ -11,7 +11,7 @@ from cohortflow import schemas
 from cohortflow.functions import lower_case_columns, nan_to_null
 from cohortflow.operators.positions import with_position
 from cohortflow.session import new_run_dir
-from cohortflow.sources.store import _CSV_TEXT, _write_text, current_version, read_csv, write_csv
+from cohortflow.sources.store import CSV_OPTIONS, current_version, read_csv, write_csv, write_text_file
 from cohortflow.streaming.common import run_until_caught_up, table_stream
 
 SURVEY_LOWER = T.StructType([T.StructField(f.name.lower(), f.dataType) for f in schemas.SURVEY_RECORDS.fields])
@@ -24,7 +24,7 @@ SNAPSHOT = T.StructType([T.StructField("student_id", T.LongType()), T.StructFiel
 
 
 def _csv_sink(df: DataFrame, out_dir: str, name: str) -> StreamingQuery:
-    return (df.writeStream.format("csv").options(**_CSV_TEXT).option("header", "true")
+    return (df.writeStream.format("csv").options(**CSV_OPTIONS).option("header", "true")
             .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
             .outputMode("append").trigger(availableNow=True).start(f"{out_dir}/{name}"))
 
@@ -86,7 +86,7 @@ def start_sorted_snapshot(spark: SparkSession, source_dir: str, out_dir: str,
         ranked = with_position(landed, snapshot_order(), "position")
         path = f"{out_dir}/snapshot/batch-{batch_id:012d}"
         write_csv(ranked.orderBy("position"), path)
-        _write_text(s, f"{out_dir}/snapshot/_current", path)
+        write_text_file(s, f"{out_dir}/snapshot/_current", path)
 
     return (rows.writeStream.foreachBatch(publish)
             .option("checkpointLocation", f"{out_dir}/_checkpoints/sorted_snapshot")

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from cohortflow.plans import documents, phases, relational, reports
+from cohortflow.plans import phases, relational, reports
 from tests.tables import survey_rows, write_table
 
 # Fifteen survey rows whose hours sum to 24 (ids 1-10, then five top performers).
