@@ -3,8 +3,8 @@
 The latest entry per (student, day) is a running maximum kept in the state
 store; it has no watermark because an entry may arrive any number of days
 late and must still count. Each micro-batch upserts the changed keys into a
-written table, and the daily totals are recomputed only for the days the
-batch touched.
+table partitioned by day, rewriting only the days it touched, and the daily
+totals are recomputed only for those days.
 """
 
 from __future__ import annotations
@@ -20,7 +20,14 @@ from cohortflow.operators.latest import latest_by
 from cohortflow.plans import activity as _batch
 from cohortflow.plans.activity import daily_totals
 from cohortflow.session import new_run_dir
-from cohortflow.streaming.common import read_versioned, run_until_caught_up, table_stream, upsert_batch
+from cohortflow.streaming.common import (
+    read_partitioned,
+    read_versioned,
+    run_until_caught_up,
+    table_stream,
+    upsert_batch,
+    upsert_partitions,
+)
 
 LATEST = schemas.ACTIVITY_LOG
 DAILY_TOTALS = T.StructType([
@@ -47,13 +54,12 @@ def start_latest_activity(spark: SparkSession, source_dir: str, out_dir: str,
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changed = batch.checkpoint(eager=True)
-        path = upsert_batch(changed, changed, keys, f"{out_dir}/latest", batch_id, LATEST)
+        upsert_partitions(changed, keys, f"{out_dir}/latest", ["activity_date"], LATEST)
         if with_totals:
-            s = batch.sparkSession
             days = changed.select("activity_date").distinct()
-            latest = s.read.schema(LATEST).parquet(path)
-            revised = daily_totals(latest.join(days, "activity_date", "left_semi"))
-            upsert_batch(revised, days, ["activity_date"], f"{out_dir}/daily_totals", batch_id, DAILY_TOTALS)
+            latest = read_latest(batch.sparkSession, out_dir).join(days, "activity_date", "left_semi")
+            upsert_batch(daily_totals(latest), days, ["activity_date"], f"{out_dir}/daily_totals",
+                         batch_id, DAILY_TOTALS)
 
     name = "daily_totals" if with_totals else "latest_activity"
     return (_latest_stream(spark, source_dir, pattern).writeStream.outputMode("update")
@@ -61,11 +67,16 @@ def start_latest_activity(spark: SparkSession, source_dir: str, out_dir: str,
             .trigger(availableNow=True).start())
 
 
+def read_latest(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The upserted latest-entry table (partitioned by activity_date)."""
+    return read_partitioned(spark, f"{out_dir}/latest", LATEST, schemas.ACTIVITY_COLUMNS)
+
+
 def stream_latest_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The latest entry per student and day after every entry has arrived."""
     out_dir = out_dir or new_run_dir(spark, "stream_latest_activity")
     run_until_caught_up(start_latest_activity(spark, data_dir, out_dir))
-    return read_versioned(spark, f"{out_dir}/latest", LATEST)
+    return read_latest(spark, out_dir)
 
 
 def stream_activity_daily_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

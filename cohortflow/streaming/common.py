@@ -88,3 +88,38 @@ def read_versioned(spark: SparkSession, table_dir: str, schema: T.StructType) ->
     """The current version of an upserted table (empty if no batch has run)."""
     current = read_current(spark, table_dir, schema)
     return current if current is not None else spark.createDataFrame([], schema)
+
+
+def upsert_partitions(changed: DataFrame, keys: Sequence[str], table_dir: str,
+                      partition_cols: Sequence[str], schema: T.StructType) -> None:
+    """Replaces the rows of ``keys`` found in ``changed``, rewriting only touched partitions.
+
+    For tables whose keys are only added or replaced, never removed. The
+    partitions a batch touches are read (pruned through a semi-join on the
+    partition columns), merged with the batch, materialized, and written back
+    with dynamic partition overwrite, so untouched partitions are never
+    rewritten. Replaying a batch gives the same table: an upsert of the same
+    rows is idempotent.
+    """
+    spark = changed.sparkSession
+    columns = schema.fieldNames()
+    merged = changed.select(*columns)
+    fs, root = file_system(spark, table_dir)
+    if fs.exists(root):
+        touched = changed.select(*partition_cols).distinct()
+        old = (spark.read.schema(schema).parquet(table_dir).select(*columns)
+               .join(touched, list(partition_cols), "left_semi")
+               .join(changed.select(*keys), list(keys), "left_anti"))
+        merged = old.unionByName(merged)
+    (merged.checkpoint(eager=True).repartition(*partition_cols)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).parquet(table_dir))
+
+
+def read_partitioned(spark: SparkSession, table_dir: str, schema: T.StructType,
+                     columns: Sequence[str]) -> DataFrame:
+    """Reads a table written by ``upsert_partitions`` (empty if nothing was written)."""
+    fs, root = file_system(spark, table_dir)
+    if not fs.exists(root):
+        return spark.createDataFrame([], schema).select(*columns)
+    return spark.read.schema(schema).parquet(table_dir).select(*columns)

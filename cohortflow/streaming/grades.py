@@ -10,12 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortflow.functions.columns import SUM_DECIMALS
 from cohortflow.plans.grades import valid_grade
 from cohortflow.session import new_run_dir
-from cohortflow.streaming.common import previous_version, read_versioned, run_until_caught_up, \
-    table_stream, write_batch_version
+from cohortflow.streaming.common import read_partitioned, run_until_caught_up, table_stream, \
+    upsert_partitions
 
 RUNNING = T.StructType([
     T.StructField("student_id", T.LongType()), T.StructField("n_reports", T.LongType()),
-    T.StructField("n_valid", T.LongType()), T.StructField("grade_sum", T.LongType())])
+    T.StructField("n_valid", T.LongType()), T.StructField("grade_sum", T.LongType()),
+    T.StructField("bucket", T.IntegerType())])
+RUNNING_COLUMNS = ["student_id", "n_reports", "n_valid", "grade_sum"]
+# Student buckets of the running table; a batch rewrites only the buckets it touches.
+BUCKETS = 64
 MEANS = T.StructType([
     T.StructField("student_id", T.LongType()), T.StructField("n_reports", T.LongType()),
     T.StructField("avg_grade", T.DoubleType())])
@@ -28,26 +32,23 @@ def start_grade_report_means(spark: SparkSession, source_dir: str, out_dir: str,
 
     ``dropDuplicates`` on report_id keeps every id seen in the checkpointed
     state, so a copy arriving in any later batch, or after a restart, is
-    dropped. Each batch adds its per-student partial counts and scaled sums to
-    the previous running table (additive, so order does not matter).
+    dropped. The per-student counts and exact scaled sums are running
+    aggregates in the state store too; each batch emits the new totals of the
+    students it touched, and those absolute values are upserted into the
+    running table (by student bucket), so a replayed batch writes the same rows.
     """
     reports = (table_stream(spark, source_dir, "grade_reports", pattern)
                .where(F.col("student_id").isNotNull()).dropDuplicates(["report_id"]))
+    g = valid_grade()
+    totals = reports.groupBy("student_id").agg(
+        F.count(F.lit(1)).alias("n_reports"), F.count(g).alias("n_valid"),
+        F.sum(F.round(g * F.lit(float(_SCALE))).cast("long")).alias("grade_sum"))
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        g = valid_grade()
-        partial = batch.groupBy("student_id").agg(
-            F.count(F.lit(1)).alias("n_reports"), F.count(g).alias("n_valid"),
-            F.sum(F.round(g * F.lit(float(_SCALE))).cast("long")).alias("grade_sum"))
-        base = previous_version(s, f"{out_dir}/running", batch_id)
-        if base is not None:
-            partial = (s.read.schema(RUNNING).parquet(base).unionByName(partial)
-                       .groupBy("student_id").agg(*[F.sum(c).alias(c) for c in
-                                                    ("n_reports", "n_valid", "grade_sum")]))
-        write_batch_version(partial.select(*RUNNING.fieldNames()), f"{out_dir}/running", batch_id)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("bucket", F.pmod(F.xxhash64("student_id"), F.lit(BUCKETS)).cast("int"))
+        upsert_partitions(rows, ["student_id"], f"{out_dir}/running", ["bucket"], RUNNING)
 
-    return (reports.writeStream.foreachBatch(add)
+    return (totals.writeStream.outputMode("update").foreachBatch(upsert)
             .option("checkpointLocation", f"{out_dir}/_checkpoints/grade_report_means")
             .trigger(availableNow=True).start())
 
@@ -56,7 +57,7 @@ def stream_grade_report_means(spark: SparkSession, data_dir: str, out_dir: str |
     """Per student: distinct reports and mean valid grade, after every report arrived."""
     out_dir = out_dir or new_run_dir(spark, "stream_grade_report_means")
     run_until_caught_up(start_grade_report_means(spark, data_dir, out_dir))
-    running = read_versioned(spark, f"{out_dir}/running", RUNNING)
+    running = read_partitioned(spark, f"{out_dir}/running", RUNNING, RUNNING_COLUMNS)
     avg = F.when(F.col("n_valid") > 0, F.col("grade_sum").cast("double") / F.lit(float(_SCALE))
                  / F.col("n_valid"))
     return running.select("student_id", "n_reports", avg.alias("avg_grade"))

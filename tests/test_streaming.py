@@ -66,7 +66,7 @@ def test_latest_activity_and_daily_totals(spark, sf_tiny, scratch):
     _drive(s_activity.start_latest_activity, spark, _table(sf_tiny, "activity_log"), scratch,
            with_totals=True)
     from cohortflow.streaming.common import read_versioned
-    latest = read_versioned(spark, f"{scratch}/latest", s_activity.LATEST)
+    latest = s_activity.read_latest(spark, scratch)
     assert_same_rows(latest, activity.latest_activity_per_day(spark, sf_tiny).toPandas(), list(latest.columns))
     totals = read_versioned(spark, f"{scratch}/daily_totals", s_activity.DAILY_TOTALS)
     assert_same_rows(totals, activity.daily_activity_totals(spark, sf_tiny).toPandas(), list(totals.columns))
@@ -80,9 +80,9 @@ def test_late_entries_alert_once(spark, sf_tiny, scratch):
 
 def test_grade_report_means_drop_repeats(spark, sf_tiny, scratch):
     _drive(s_grades.start_grade_report_means, spark, _table(sf_tiny, "grade_reports"), scratch, shuffle=True)
-    from cohortflow.streaming.common import read_versioned
+    from cohortflow.streaming.common import read_partitioned
     from pyspark.sql import functions as F
-    running = read_versioned(spark, f"{scratch}/running", s_grades.RUNNING)
+    running = read_partitioned(spark, f"{scratch}/running", s_grades.RUNNING, s_grades.RUNNING_COLUMNS)
     means = running.select("student_id", "n_reports", F.when(
         F.col("n_valid") > 0, F.col("grade_sum") / 1e6 / F.col("n_valid")).alias("avg_grade"))
     assert_same_rows(means, duckdb_result(sf_tiny, s_grades.STREAM_GRADE_REPORT_MEANS_SQL), list(means.columns))
