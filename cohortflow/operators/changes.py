@@ -65,15 +65,24 @@ def combine_summaries(a: DataFrame, b: DataFrame, key: str, fields: Sequence[str
     return joined.select(key, *[F.greatest(F.col(f"a.{n}"), F.col(f"b.{n}")).alias(n) for n in names])
 
 
-def finalize(summary: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
-    """Rows present after every change: base values overwritten by later updates."""
-    present = summary.where(F.col("base").isNotNull() & (F.col("base.op") != "delete"))
+def resolve(summary: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """Every summarized key with ``present`` and its values after all changes.
+
+    A key is present when its last insert or delete is an insert; its values
+    are the base values overwritten by later non-NULL updates.
+    """
+    present = F.coalesce(F.col("base").isNotNull() & (F.col("base.op") != "delete"), F.lit(False))
     values = []
     for f in fields:
         last = F.col(f"last_{f}")
         values.append(F.when(last.isNotNull() & (last.getField("ord") > F.col("base.ord")),
                              last.getField("v")).otherwise(F.col(f"base.{f}")).alias(f))
-    return present.select(key, *values)
+    return summary.select(key, *values, present.alias("present"))
+
+
+def finalize(summary: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """Rows present after every change: base values overwritten by later updates."""
+    return resolve(summary, key, fields).where(F.col("present")).drop("present")
 
 
 def merge_changes(rows: DataFrame, changes: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:

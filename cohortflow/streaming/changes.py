@@ -4,8 +4,9 @@ Per student, the state store keeps the change summary of ``operators.changes``
 (the last insert or delete, and each field's last non-NULL update). Those are
 running maxima, so changes arriving late or twice fold in exactly as if they
 had come in order. Each batch combines the changed students' summaries with
-the starting survey rows and upserts the result; students whose last change
-is a delete leave the table.
+the starting survey rows and upserts the result by student bucket; students
+whose last change is a delete are kept as rows marked absent, and readers see
+only present ones.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from cohortflow.operators.changes import (
     OPS,
     change_events,
     combine_summaries,
-    finalize,
     normalized_op,
+    resolve,
     starting_events,
     summarize,
     summary_columns,
@@ -30,24 +31,38 @@ from cohortflow.plans.ingest import APPLY_CHANGE_FEED_SQL, STUDENT_FIELDS, curre
 from cohortflow.session import new_run_dir
 from cohortflow.sources.store import path_exists
 from cohortflow.sources.tables import read_table
-from cohortflow.streaming.common import read_versioned, run_until_caught_up, table_stream, upsert_batch
+from cohortflow.streaming.common import read_partitioned, run_until_caught_up, table_stream, upsert_partitions
 
 STUDENTS = T.StructType([
     T.StructField("student_id", T.LongType()), T.StructField("stress_level", T.StringType()),
     T.StructField("gender", T.StringType()), T.StructField("grades", T.DoubleType())])
+# The stored table keeps deleted students as rows with present = false, so a
+# partition never empties and a batch rewrites only the buckets it touches.
+STORED = T.StructType([*STUDENTS.fields, T.StructField("present", T.BooleanType()),
+                       T.StructField("bucket", T.IntegerType())])
+BUCKETS = 64
+
+
+def _bucketed(df: DataFrame) -> DataFrame:
+    return df.withColumn("bucket", F.pmod(F.xxhash64("student_id"), F.lit(BUCKETS)).cast("int"))
 
 
 def start_change_feed(spark: SparkSession, source_dir: str, out_dir: str, starting_rows: DataFrame,
                       pattern: str | None = None) -> list[StreamingQuery]:
-    """Starts the merge stream and the quarantine stream for unknown ops."""
+    """Starts the merge stream and the quarantine stream for unknown ops.
+
+    On first start the starting rows are summarized and stored by student
+    bucket; each batch combines the changed students' running summaries with
+    their starting summary and upserts the resolved rows.
+    """
     start_path = f"{out_dir}/starting_summary"
+    students_dir = f"{out_dir}/students"
     if not path_exists(spark, start_path):
-        start = summarize(starting_events(starting_rows, "student_id", STUDENT_FIELDS),
-                          "student_id", STUDENT_FIELDS)
-        start.write.mode("overwrite").parquet(start_path)
-        upsert_batch(finalize(spark.read.parquet(start_path), "student_id", STUDENT_FIELDS),
-                     spark.createDataFrame([], "student_id bigint"), ["student_id"],
-                     f"{out_dir}/students", -1, STUDENTS)
+        start = _bucketed(summarize(starting_events(starting_rows, "student_id", STUDENT_FIELDS),
+                                    "student_id", STUDENT_FIELDS))
+        start.repartition("bucket").write.partitionBy("bucket").mode("overwrite").parquet(start_path)
+        first = _bucketed(resolve(spark.read.parquet(start_path).drop("bucket"), "student_id", STUDENT_FIELDS))
+        upsert_partitions(first, ["student_id"], students_dir, ["bucket"], STORED)
     changes = table_stream(spark, source_dir, "record_changes", pattern).withColumn(
         "grades", nan_to_null("grades"))
     summaries = (change_events(changes, "student_id", STUDENT_FIELDS)
@@ -55,11 +70,13 @@ def start_change_feed(spark: SparkSession, source_dir: str, out_dir: str, starti
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        changed = batch.checkpoint(eager=True)
-        start = s.read.parquet(start_path).join(changed.select("student_id"), "student_id", "left_semi")
-        merged = finalize(combine_summaries(start, changed, "student_id", STUDENT_FIELDS),
-                          "student_id", STUDENT_FIELDS)
-        upsert_batch(merged, changed, ["student_id"], f"{out_dir}/students", batch_id, STUDENTS)
+        changed = _bucketed(batch).checkpoint(eager=True)
+        start = (s.read.parquet(start_path)
+                 .join(changed.select("student_id", "bucket"), ["student_id", "bucket"], "left_semi")
+                 .drop("bucket"))
+        resolved = resolve(combine_summaries(start, changed.drop("bucket"), "student_id", STUDENT_FIELDS),
+                           "student_id", STUDENT_FIELDS)
+        upsert_partitions(_bucketed(resolved), ["student_id"], students_dir, ["bucket"], STORED)
 
     merge = (summaries.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", f"{out_dir}/_checkpoints/change_feed")
@@ -71,13 +88,20 @@ def start_change_feed(spark: SparkSession, source_dir: str, out_dir: str, starti
     return [merge, unknown]
 
 
+def read_students(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current student table kept by the change-feed stream."""
+    stored = read_partitioned(spark, f"{out_dir}/students", STORED, STORED.fieldNames())
+    return stored.where(F.col("present")).select(*STUDENTS.fieldNames())
+
+
 def stream_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The student table after every change in the feed has streamed in."""
     out_dir = out_dir or new_run_dir(spark, "stream_change_feed")
     starting = current_student_rows(read_table(spark, data_dir, "survey_records"))
     for query in start_change_feed(spark, data_dir, out_dir, starting):
         run_until_caught_up(query)
-    return read_versioned(spark, f"{out_dir}/students", STUDENTS)
+    return read_students(spark, out_dir)
+
 
 # Once every change has arrived, the table equals the batch merge.
 STREAM_CHANGE_FEED_SQL = APPLY_CHANGE_FEED_SQL

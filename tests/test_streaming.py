@@ -101,5 +101,5 @@ def test_change_feed_in_any_order_equals_batch(spark, sf_tiny, scratch, shuffle)
     starting = ingest.current_student_rows(read_table(spark, sf_tiny, "survey_records"))
     _drive(s_changes.start_change_feed, spark, _table(sf_tiny, "record_changes"), scratch,
            shuffle=shuffle, starting_rows=starting)
-    table = read_versioned(spark, f"{scratch}/students", s_changes.STUDENTS)
+    table = s_changes.read_students(spark, scratch)
     assert_same_rows(table, duckdb_result(sf_tiny, ingest.APPLY_CHANGE_FEED_SQL), list(table.columns))
