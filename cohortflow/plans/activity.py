@@ -98,6 +98,29 @@ def student_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_student.join(current, "student_id")
 
 
+def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per student: days logged and the longest run of consecutive logged days.
+
+    Gaps and islands over the latest entries (one row per student and day):
+    day minus its rank within the student is constant along a run. The window
+    is partitioned by student over at most one row per day, so even a student
+    who re-sends constantly contributes only their number of active days.
+    Ties between equally long runs go to the earliest.
+    """
+    days = latest_entries(read_activity(spark, data_dir)).select("student_id", "activity_date")
+    rank = F.row_number().over(Window.partitionBy("student_id").orderBy("activity_date"))
+    runs = (days.withColumn("island", F.date_sub("activity_date", rank.cast("int")))
+            .groupBy("student_id", "island")
+            .agg(F.count(F.lit(1)).alias("length"), F.min("activity_date").alias("start"),
+                 F.max("activity_date").alias("end")))
+    best = F.max(F.struct(F.col("length"), F.negative(F.datediff("start", F.lit("1970-01-01"))).alias("neg"),
+                          F.col("start"), F.col("end")))
+    return runs.groupBy("student_id").agg(
+        F.sum("length").alias("days_logged"), best.alias("b")).select(
+        "student_id", "days_logged", F.col("b.length").alias("longest_streak"),
+        F.col("b.start").alias("streak_start"), F.col("b.end").alias("streak_end"))
+
+
 # Relative standard deviation asked of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
 
@@ -180,3 +203,18 @@ GROUP BY l.student_id
 """
 
 CLUSTER_ACTIVITIES_BY_STUDY_HOURS_SQL = "SELECT * FROM activity_log\n"
+
+ACTIVITY_STREAKS_SQL = "WITH " + _LATEST_SQL + """, islands AS (
+  SELECT student_id, activity_date,
+         activity_date - CAST(row_number() OVER (PARTITION BY student_id ORDER BY activity_date) AS INTEGER)
+             AS island
+  FROM latest
+), runs AS (
+  SELECT student_id, COUNT(*) AS length, MIN(activity_date) AS start_day, MAX(activity_date) AS end_day
+  FROM islands GROUP BY student_id, island
+)
+SELECT student_id, SUM(length) OVER (PARTITION BY student_id) AS days_logged, length AS longest_streak,
+       start_day AS streak_start, end_day AS streak_end
+FROM runs
+QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY length DESC, start_day) = 1
+"""

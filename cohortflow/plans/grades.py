@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow import schemas
@@ -34,6 +34,34 @@ def term_grade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("g").alias("max_grade"))
 
 
+# Order of the seasons within a year, for terms written '<year>-<season>'.
+SEASON_ORDER = {"spring": 1, "summer": 2, "fall": 3}
+
+
+def term_rank(term: Column) -> Column:
+    """A sortable number for '<year>-<season>' terms; NULL for other texts."""
+    year = F.regexp_extract(term, r"^([0-9]{4})-", 1)
+    season = F.regexp_extract(term, r"^[0-9]{4}-([a-z]+)$", 1)
+    season_rank = F.create_map(*[x for k, v in SEASON_ORDER.items() for x in (F.lit(k), F.lit(v))])[season]
+    return F.when((year != "") & season_rank.isNotNull(), year.cast("int") * 10 + season_rank)
+
+
+def grade_trend_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per student and term: mean valid grade and its change from the student's previous term.
+
+    Built on the term summary (one row per student and term), so the window
+    per student spans only that student's terms. Terms not written as
+    '<year>-<season>' cannot be ordered and are left out.
+    """
+    terms = (term_grade_summary(spark, data_dir).where(F.col("avg_grade").isNotNull())
+             .withColumn("term_order", term_rank(F.col("term"))).where(F.col("term_order").isNotNull()))
+    w = Window.partitionBy("student_id").orderBy("term_order")
+    return terms.select(
+        "student_id", "term", "avg_grade",
+        F.lag("term").over(w).alias("previous_term"), F.lag("avg_grade").over(w).alias("previous_avg_grade"),
+        (F.col("avg_grade") - F.lag("avg_grade").over(w)).alias("change"))
+
+
 def distinct_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per report_id (repeated deliveries are identical copies)."""
     return read_table(spark, data_dir, "grade_reports").dropDuplicates(["report_id"])
@@ -64,3 +92,22 @@ SELECT row_number() OVER (ORDER BY reported_at, report_id) AS grade_id, report_i
        CASE WHEN isnan(grade_value) THEN NULL ELSE grade_value END AS grade_value
 FROM r
 """
+
+GRADE_TREND_BY_TERM_SQL = """
+WITH r AS (
+  SELECT DISTINCT report_id, student_id, term,
+         CASE WHEN NOT isnan(grade_value) AND grade_value BETWEEN 0 AND 10 THEN grade_value END AS g
+  FROM grade_reports WHERE student_id IS NOT NULL
+), t AS (
+  SELECT student_id, term, AVG(g) AS avg_grade,
+         CAST(regexp_extract(term, '^([0-9]{4})-', 1) AS INTEGER) * 10
+           + CASE regexp_extract(term, '^[0-9]{4}-([a-z]+)$', 1)
+               WHEN 'spring' THEN 1 WHEN 'summer' THEN 2 WHEN 'fall' THEN 3 END AS term_order
+  FROM r GROUP BY student_id, term HAVING COUNT(g) > 0
+)
+SELECT student_id, term, avg_grade,
+       lag(term) OVER w AS previous_term, lag(avg_grade) OVER w AS previous_avg_grade,
+       avg_grade - lag(avg_grade) OVER w AS change
+FROM t WHERE term_order IS NOT NULL
+WINDOW w AS (PARTITION BY student_id ORDER BY term_order)
+"""
