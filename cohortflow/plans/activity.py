@@ -32,10 +32,19 @@ def read_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.withColumns({c: nan_to_null(c) for c in schemas.ACTIVITY_HOURS})
 
 
-def latest_entries(log: DataFrame) -> DataFrame:
-    """One row per (student_id, activity_date): the latest recorded entry."""
-    return latest_by(log, ["student_id", "activity_date"], ["recorded_at", "entry_id"],
-                     schemas.ACTIVITY_COLUMNS)
+def latest_entries(log: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """One row per (student_id, activity_date): the latest recorded entry.
+
+    ``carry`` names the other columns to keep (default: all). Columns packed
+    into the picking aggregate cannot be pruned by the optimizer afterwards,
+    so a report that needs two hour columns should not carry the free-text note.
+    """
+    keys, order = ["student_id", "activity_date"], ["recorded_at", "entry_id"]
+    if carry is None:
+        columns = schemas.ACTIVITY_COLUMNS
+    else:
+        columns = [c for c in schemas.ACTIVITY_COLUMNS if c in keys + order + list(carry)]
+    return latest_by(log, keys, order, columns)
 
 
 def latest_activity_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +54,7 @@ def latest_activity_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_activity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: students with a latest entry and their mean hours per category."""
-    return daily_totals(latest_entries(read_activity(spark, data_dir)))
+    return daily_totals(latest_entries(read_activity(spark, data_dir), schemas.ACTIVITY_HOURS))
 
 
 def daily_totals(latest: DataFrame) -> DataFrame:
@@ -61,7 +70,7 @@ def weekly_study_by_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     Aggregated per (week, level, student) first, then per (week, level): the
     distinct-student count needs no second pass over entries.
     """
-    latest = latest_entries(read_activity(spark, data_dir))
+    latest = latest_entries(read_activity(spark, data_dir), ["study_hours"])
     levels = read_current_rows(spark, data_dir).select(
         F.col("Student_ID").alias("student_id"), F.col("Stress_Level").alias("stress_level"))
     study = F.round(F.col("study_hours") * F.lit(_SCALE)).cast("long")
@@ -86,7 +95,8 @@ def late_entry_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def student_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current student: days logged and mean daily hours, beside grade and stress."""
-    latest = latest_entries(read_activity(spark, data_dir))
+    latest = latest_entries(read_activity(spark, data_dir),
+                            ["study_hours", "sleep_hours", "social_hours", "physical_activity_hours"])
     per_student = latest.groupBy("student_id").agg(
         F.count(F.lit(1)).alias("days_logged"),
         exact_mean("study_hours").alias("avg_study"), exact_mean("sleep_hours").alias("avg_sleep"),
@@ -107,7 +117,7 @@ def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     who re-sends constantly contributes only their number of active days.
     Ties between equally long runs go to the earliest.
     """
-    days = latest_entries(read_activity(spark, data_dir)).select("student_id", "activity_date")
+    days = latest_entries(read_activity(spark, data_dir), []).select("student_id", "activity_date")
     rank = F.row_number().over(Window.partitionBy("student_id").orderBy("activity_date"))
     runs = (days.withColumn("island", F.date_sub("activity_date", rank.cast("int")))
             .groupBy("student_id", "island")
