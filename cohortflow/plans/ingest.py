@@ -137,8 +137,12 @@ def _history_state(spark: SparkSession, history_dir: str) -> dict:
 
 
 def history_rows(survey: DataFrame) -> DataFrame:
-    """Grade rows of a survey batch: keyed rows, exact repeats once, NaN as NULL."""
-    return clean_survey(survey).where(F.col("Student_ID").isNotNull()).dropDuplicates()
+    """Grade rows of a survey batch: keyed rows, exact repeats once, then NaN as NULL.
+
+    Repeats are folded on the rows as received, so a row with a NaN grade
+    and one with no grade stay two rows.
+    """
+    return clean_survey(survey.where(F.col("Student_ID").isNotNull()).dropDuplicates())
 
 
 def load_grade_history(spark: SparkSession, survey: DataFrame, history_dir: str) -> int:
@@ -278,8 +282,8 @@ def _text_sql() -> str:
 INGEST_SURVEY_TEXT_SQL = _text_sql()
 
 APPEND_GRADE_HISTORY_SQL = """
-WITH s AS (
-  SELECT DISTINCT Student_ID,
+WITH raw AS (SELECT DISTINCT * FROM survey_records WHERE Student_ID IS NOT NULL), s AS (
+  SELECT Student_ID,
          CASE WHEN isnan(Study_Hours_Per_Day) THEN NULL ELSE Study_Hours_Per_Day END AS h1,
          CASE WHEN isnan(Extracurricular_Hours_Per_Day) THEN NULL ELSE Extracurricular_Hours_Per_Day END AS h2,
          CASE WHEN isnan(Sleep_Hours_Per_Day) THEN NULL ELSE Sleep_Hours_Per_Day END AS h3,
@@ -287,7 +291,7 @@ WITH s AS (
          CASE WHEN isnan(Physical_Activity_Hours_Per_Day) THEN NULL ELSE Physical_Activity_Hours_Per_Day END AS h5,
          Stress_Level, Gender, CASE WHEN isnan(Grades) THEN NULL ELSE Grades END AS g,
          Source_File, Received_At
-  FROM survey_records WHERE Student_ID IS NOT NULL
+  FROM raw
 )
 SELECT row_number() OVER (ORDER BY Received_At NULLS FIRST, Source_File NULLS FIRST, Student_ID NULLS FIRST,
                           h1 NULLS FIRST, h2 NULLS FIRST, h3 NULLS FIRST, h4 NULLS FIRST, h5 NULLS FIRST,
