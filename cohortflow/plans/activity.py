@@ -131,6 +131,22 @@ def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("b.start").alias("streak_start"), F.col("b.end").alias("streak_end"))
 
 
+def sleep_study_correlation_by_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of daily sleep and study hours per current stress level.
+
+    Over latest entries with both values known, joined to the student's
+    current survey stress level (NULL is its own group). ``corr`` merges
+    partial moments from every task, so each group costs one pass.
+    """
+    latest = latest_entries(read_activity(spark, data_dir), ["study_hours", "sleep_hours"]).where(
+        F.col("study_hours").isNotNull() & F.col("sleep_hours").isNotNull())
+    levels = read_current_rows(spark, data_dir).select(
+        F.col("Student_ID").alias("student_id"), F.col("Stress_Level").alias("stress_level"))
+    return (latest.join(levels, "student_id").groupBy("stress_level")
+            .agg(F.count(F.lit(1)).alias("n_entries"),
+                 F.corr("sleep_hours", "study_hours").alias("correlation")))
+
+
 # Relative standard deviation asked of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
 
@@ -228,3 +244,10 @@ SELECT student_id, SUM(length) OVER (PARTITION BY student_id) AS days_logged, le
 FROM runs
 QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY length DESC, start_day) = 1
 """
+
+SLEEP_STUDY_CORRELATION_BY_STRESS_SQL = CURRENT_ROWS_CTE + ", " + _LATEST_SQL + """
+SELECT c.Stress_Level AS stress_level, COUNT(*) AS n_entries, corr(l.sleep_hours, l.study_hours) AS correlation
+FROM latest l JOIN current_rows c ON c.Student_ID = l.student_id
+WHERE l.study_hours IS NOT NULL AND l.sleep_hours IS NOT NULL
+GROUP BY 1
+"""

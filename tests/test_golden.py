@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortflow.plans import phases, relational, reports
 from tests.tables import survey_rows, write_table
 
-# Fifteen survey rows whose hours sum to 24 (ids 1-10, then five top performers).
+# Fifteen sample survey rows whose hours sum to 24 (ids 1-10, then five top performers).
 GOLDEN = [
     (1, 6.9, 3.8, 8.7, 2.8, 1.8, "Moderate", "Male", 7.48),
     (2, 5.3, 3.5, 8.0, 4.2, 3.0, "Low", "Female", 6.88),
@@ -93,7 +93,7 @@ def test_mean_grades_by_stress(pipeline):
         assert math.isclose(doc_means[level], value, rel_tol=1e-12)
 
 
-# Edge rows: thresholds hit exactly, NULL and NaN values, repeated forms.
+# Edge rows made up for the test: thresholds hit exactly, NULL and NaN values, repeated forms.
 EDGE = [
     (101, 5.0, 1.0, 8.0, 2.0, 5.0, "Moderate", "Male", 7.0),
     (102, 5.1, 1.0, 8.0, 2.0, 4.9, "High", None, 9.75),
