@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortflow import schemas
 from cohortflow.functions import exact_mean, exact_sum, nan_to_null
 from cohortflow.operators.integrity import key_violations, orphans, require_unique_key
-from cohortflow.operators.joins import checked_broadcast
+from cohortflow.operators.joins import BROADCAST_MAX_ROWS
 from cohortflow.operators.latest import first_seen
 from cohortflow.operators.mutations import delete_where, replace_by_key, update_where
 from cohortflow.operators.positions import number_small, with_position
@@ -25,10 +25,19 @@ from cohortflow.sources.survey import current_rows, load_order, read_current_row
 from cohortflow.sources.tables import read_table
 
 
-def gender_dimension(current: DataFrame) -> DataFrame:
-    """Distinct Gender values (NULL included) numbered 1..k by first row in load order."""
-    first = first_seen(current, ["Gender"], ["Received_At", "Source_File", "Student_ID"])
-    numbered = number_small(first, ["first_seen"], "gender_id")
+def gender_dimension(current: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Distinct Gender values (NULL included) numbered 1..k by first row in load order.
+
+    The distinct values are materialized and counted once. Up to
+    ``max_broadcast_rows`` they are numbered in one sorted partition and
+    marked for broadcast to the joins that use them; beyond that they get
+    distributed gap-free ids and joins shuffle.
+    """
+    first = first_seen(current, ["Gender"], ["Received_At", "Source_File", "Student_ID"]).checkpoint(eager=True)
+    if first.count() <= max_broadcast_rows:
+        numbered = number_small(first, ["first_seen"], "gender_id")
+        return F.broadcast(numbered.select("gender_id", F.col("Gender").alias("gender_name")))
+    numbered = with_position(first, [F.col("first_seen")], "gender_id")
     return numbered.select("gender_id", F.col("Gender").alias("gender_name"))
 
 
@@ -57,7 +66,7 @@ class Normalized:
     def genders(self) -> DataFrame:
         """gender_id, gender_name; broadcast to joins once its size is checked."""
         if self._genders is None:
-            self._genders = checked_broadcast(gender_dimension(self._materialized()))
+            self._genders = gender_dimension(self._materialized())
         return self._genders
 
     @property

@@ -142,3 +142,12 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, sf_small):
     assert "PushedFilters: [IsNotNull(study_hours), GreaterThan(study_hours,5.0)]" in plan
     scan = relational.join_study_hours(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<student_id:bigint,study_hours:double>" in scan
+
+
+def test_gender_ids_same_when_dimension_exceeds_broadcast_cap(spark, sf_small):
+    from cohortflow.sources.survey import read_current_rows
+    current = read_current_rows(spark, sf_small)
+    small = {r["gender_name"]: r["gender_id"] for r in relational.gender_dimension(current).collect()}
+    large = {r["gender_name"]: r["gender_id"]
+             for r in relational.gender_dimension(current, max_broadcast_rows=1).collect()}
+    assert small == large and sorted(small.values()) == list(range(1, len(small) + 1))
