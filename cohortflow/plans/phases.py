@@ -35,6 +35,7 @@ from cohortflow.session import new_run_dir
 from cohortflow.sources.store import (
     publish_version,
     read_csv,
+    read_csv_dirs,
     read_json_lines,
     write_csv,
     write_json_lines,
@@ -212,8 +213,16 @@ class StudentPipeline:
                                                  "position")))
 
     def stacked_grade_outputs(self) -> DataFrame:
-        """The three output folders stacked by column name, duplicates kept."""
-        stacked = union_by_name([self.grade_output(n) for n in ("top", "grades", "sorted")])
+        """The output folders stacked by column name, duplicates kept.
+
+        Each folder is read on its own (a single multi-folder read would match
+        columns by position across folders of different widths); a folder
+        holding no CSV part is skipped.
+        """
+        names = ("top", "grades", "sorted")
+        frames = read_csv_dirs(self.spark, {n: self.grade_output_dir(n) for n in names},
+                               {n: GRADES_ONLY if n == "grades" else schemas.CLEANED_ROW for n in names})
+        stacked = union_by_name(frames.values(), self.spark, schemas.CLEANED_ROW)
         return stacked.select(*schemas.CLEANED_ROW.fieldNames())
 
     # Phase 4 -------------------------------------------------------------
