@@ -1,9 +1,14 @@
 """Shared pieces of the streaming jobs: sources, the runner and upsert sinks.
 
-Upsert sinks keep one folder per micro-batch (``batch-<id>``), each a full
-version of the table, plus a ``_current`` pointer. Batch N is built from the
-newest version older than N, so a batch replayed after a failure rebuilds the
-same folder instead of applying its rows twice.
+Two upsert sinks, both safe when Spark replays a micro-batch after a failure:
+
+* ``upsert_partitions`` for large keyed tables: only the partitions a batch
+  touches are rewritten (dynamic partition overwrite). The batch carries
+  absolute values per key, so applying it twice gives the same table.
+* ``upsert_batch`` for small tables: one folder per micro-batch
+  (``batch-<id>``), each a full version, plus a ``_current`` pointer. Batch N
+  is built from the newest version older than N, so a replay rebuilds the same
+  folder instead of applying its rows twice.
 """
 
 from __future__ import annotations
