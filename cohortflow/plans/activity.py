@@ -251,3 +251,17 @@ FROM latest l JOIN current_rows c ON c.Student_ID = l.student_id
 WHERE l.study_hours IS NOT NULL AND l.sleep_hours IS NOT NULL
 GROUP BY 1
 """
+
+# The jobs of this module, each a function of (spark, data_dir).
+JOBS = (
+    "latest_activity_per_day",
+    "daily_activity_totals",
+    "weekly_study_by_stress",
+    "late_entry_report",
+    "student_activity_profile",
+    "approx_active_students_per_day",
+    "approx_top_loggers",
+    "cluster_activities_by_study_hours",
+    "activity_streaks",
+    "sleep_study_correlation_by_stress",
+)

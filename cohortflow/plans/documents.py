@@ -165,3 +165,15 @@ SELECT COALESCE(c.Student_ID, p.student_id) AS student_id, c.Student_ID IS NOT N
        c.Grades = p.doc_grades AS grades_match
 FROM current_rows c FULL OUTER JOIN per_student p ON p.student_id = c.Student_ID
 """
+
+# The jobs of this module, each a function of (spark, data_dir).
+JOBS = (
+    "load_student_docs",
+    "scholarship_cohort",
+    "counseling_cohort",
+    "sports_cohort",
+    "purge_low_grade_docs",
+    "latest_document_per_student",
+    "repeated_documents",
+    "document_survey_reconcile",
+)

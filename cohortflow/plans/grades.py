@@ -111,3 +111,10 @@ SELECT student_id, term, avg_grade,
 FROM t WHERE term_order IS NOT NULL
 WINDOW w AS (PARTITION BY student_id ORDER BY term_order)
 """
+
+# The jobs of this module, each a function of (spark, data_dir).
+JOBS = (
+    "term_grade_summary",
+    "assign_grade_ids",
+    "grade_trend_by_term",
+)

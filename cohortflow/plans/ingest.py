@@ -330,3 +330,11 @@ SELECT b.student_id, COALESCE(l.stress_level, b.stress_level) AS stress_level,
 FROM base b LEFT JOIN last_values l ON l.student_id = b.student_id
 WHERE b.op <> 'delete'
 """
+
+# The jobs of this module, each a function of (spark, data_dir).
+JOBS = (
+    "ingest_survey_records",
+    "ingest_survey_text",
+    "append_grade_history",
+    "apply_change_feed",
+)

@@ -82,3 +82,10 @@ def stress_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         IndexToString(inputCol="prediction", outputCol="predicted_stress", labels=indexer.labels),
     ]).fit(indexer.transform(train))
     return model.transform(rows).select(F.col("Student_ID").alias("student_id"), "predicted_stress")
+
+# The jobs of this module, each a function of (spark, data_dir).
+JOBS = (
+    "daily_hours_segments_kmeans",
+    "grade_regression",
+    "stress_classifier",
+)

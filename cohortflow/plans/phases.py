@@ -435,3 +435,16 @@ SELECT cohort, student_id,
        END AS line
 FROM cohorts
 """
+
+# The jobs of this module, each a function of (spark, data_dir).
+JOBS = (
+    "document_cohorts",
+    "cohort_report_lines",
+    "document_avg_by_stress",
+    "grade_outputs",
+    "stack_grade_outputs",
+    "combined_dataset",
+    "avg_grade_by_stress",
+    "dashboard_datasets",
+    "run_all_phases",
+)

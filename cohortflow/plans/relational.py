@@ -396,3 +396,19 @@ UNION ALL
 SELECT 'grade_reports', student_id, COUNT(*) FROM grade_reports
 WHERE student_id IS NOT NULL AND student_id NOT IN (SELECT student_id FROM parents) GROUP BY student_id
 """
+
+# The jobs of this module, each a function of (spark, data_dir).
+JOBS = (
+    "normalize_tables",
+    "apply_crud_sequence",
+    "build_gender_dimension",
+    "lookup_student",
+    "filter_study_hours",
+    "join_study_hours",
+    "join_student_star",
+    "student_summary",
+    "student_summary_per_table",
+    "sort_by_aggregate",
+    "check_student_keys",
+    "check_orphans",
+)

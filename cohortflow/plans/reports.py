@@ -150,3 +150,14 @@ SELECT Student_ID AS student_id, Grades AS grades,
        row_number() OVER (ORDER BY Grades DESC NULLS LAST, Student_ID) AS position
 FROM current_rows ORDER BY position LIMIT 20
 """
+
+# The jobs of this module, each a function of (spark, data_dir).
+JOBS = (
+    "cohort_overlap_counts",
+    "gender_stress_counts",
+    "survey_quality_report",
+    "grade_by_sleep_band",
+    "grade_median_by_stress",
+    "approx_grade_quantiles_by_stress",
+    "preview_top_grades",
+)

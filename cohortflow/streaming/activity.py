@@ -113,3 +113,10 @@ FROM activity_log WHERE CAST(recorded_at AS DATE) - activity_date > 7
 # Once every entry has arrived, the streams equal their batch counterparts.
 STREAM_LATEST_ACTIVITY_SQL = _batch.LATEST_ACTIVITY_PER_DAY_SQL
 STREAM_ACTIVITY_DAILY_TOTALS_SQL = _batch.DAILY_ACTIVITY_TOTALS_SQL
+
+# The jobs of this module, each a function of (spark, data_dir).
+JOBS = (
+    "stream_latest_activity",
+    "stream_activity_daily_totals",
+    "stream_late_entries",
+)

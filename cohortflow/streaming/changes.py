@@ -105,3 +105,8 @@ def stream_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 # Once every change has arrived, the table equals the batch merge.
 STREAM_CHANGE_FEED_SQL = APPLY_CHANGE_FEED_SQL
+
+# The jobs of this module, each a function of (spark, data_dir).
+JOBS = (
+    "stream_change_feed",
+)

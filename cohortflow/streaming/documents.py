@@ -50,3 +50,8 @@ def stream_document_intake(spark: SparkSession, data_dir: str, out_dir: str | No
 
 # Once every document has arrived, the typed rows equal the batch load.
 STREAM_DOCUMENT_INTAKE_SQL = LOAD_STUDENT_DOCS_SQL
+
+# The jobs of this module, each a function of (spark, data_dir).
+JOBS = (
+    "stream_document_intake",
+)

@@ -71,3 +71,8 @@ WITH r AS (
 )
 SELECT student_id, COUNT(*) AS n_reports, AVG(g) AS avg_grade FROM r GROUP BY student_id
 """
+
+# The jobs of this module, each a function of (spark, data_dir).
+JOBS = (
+    "stream_grade_report_means",
+)

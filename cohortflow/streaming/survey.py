@@ -123,3 +123,10 @@ WITH s AS (SELECT Student_ID AS student_id, CASE WHEN isnan(Grades) THEN NULL EL
 SELECT *, row_number() OVER (ORDER BY grades DESC NULLS LAST, student_id NULLS LAST, received_at) AS position
 FROM s
 """
+
+# The jobs of this module, each a function of (spark, data_dir).
+JOBS = (
+    "stream_top_performers",
+    "stream_grades",
+    "stream_sorted_snapshot",
+)

@@ -105,3 +105,16 @@ def test_checked_broadcast_marks_only_small_sides(spark):
     joined_small = spark.range(1000).join(small, "id")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in joined_small
     assert large.count() == 10
+
+
+def test_every_job_is_listed_once():
+    from cohortflow.jobs import all_jobs
+    jobs = all_jobs()
+    assert len(jobs) == 65 and all(callable(f) for f in jobs.values())
+
+
+def test_command_line_runs_a_job(spark, sf_tiny, scratch):
+    from cohortflow.__main__ import main
+    assert main(["gender_stress_counts", "--data-dir", sf_tiny, "--output", f"{scratch}/out",
+                 "--format", "json"]) == 0
+    assert spark.read.json(f"{scratch}/out").count() > 0
