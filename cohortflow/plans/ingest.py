@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as _dt
 import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -157,8 +156,9 @@ def load_grade_history(spark: SparkSession, survey: DataFrame, history_dir: str)
     state = _history_state(spark, history_dir)
     rows = history_rows(survey)
     if state["loaded_until"] is not None:
-        until = _dt.datetime.fromisoformat(state["loaded_until"])
-        rows = rows.where(F.col("Received_At") > F.lit(until))
+        # A wall-clock literal: the same instant whatever the session time zone.
+        until = F.lit(state["loaded_until"]).cast("timestamp_ntz")
+        rows = rows.where(F.col("Received_At") > until)
     order = [F.col(c).asc_nulls_first() for c in
              ["Received_At", "Source_File", "Student_ID", *schemas.SURVEY_HOURS, "Stress_Level",
               "Gender", "Grades"]]
