@@ -10,9 +10,20 @@ skipped by any comparison, and a NaN would widen a file's range to everything.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Size aimed at for each written file.
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+
+def files_for(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """How many files of about ``target_bytes`` the optimizer's size estimate calls for."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(1, math.ceil(size / target_bytes))
+
 
 def write_range_clustered(df: DataFrame, column: str, path: str, n_files: int,
                           side_files: int = 1) -> str:

@@ -17,7 +17,7 @@ from cohortflow import schemas
 from cohortflow.functions import exact_mean, nan_to_null
 from cohortflow.functions.columns import SUM_DECIMALS
 from cohortflow.operators.latest import latest_by
-from cohortflow.operators.layout import write_range_clustered
+from cohortflow.operators.layout import files_for, write_range_clustered
 from cohortflow.plans.survey_sql import CURRENT_ROWS_CTE
 from cohortflow.session import new_run_dir, shuffle_partitions
 from cohortflow.sources.survey import read_current_rows
@@ -175,10 +175,15 @@ def approx_top_loggers(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
 def cluster_activities_by_study_hours(spark: SparkSession, data_dir: str,
                                       out_dir: str | None = None,
                                       n_files: int | None = None) -> DataFrame:
-    """Rewrites the activity log clustered by study_hours and returns the rewritten table."""
+    """Rewrites the activity log clustered by study_hours and returns the rewritten table.
+
+    The number of files follows the input size (about 128 MB each), and is at
+    least the shuffle-partition count so the rewrite itself runs in parallel.
+    """
     out_dir = out_dir or new_run_dir(spark, "cluster_activities_by_study_hours")
-    path = write_range_clustered(read_table(spark, data_dir, "activity_log"), "study_hours",
-                                 f"{out_dir}/activity_log", n_files or shuffle_partitions(spark))
+    log = read_table(spark, data_dir, "activity_log")
+    path = write_range_clustered(log, "study_hours", f"{out_dir}/activity_log",
+                                 n_files or max(files_for(log), shuffle_partitions(spark)))
     return spark.read.schema(schemas.ACTIVITY_LOG).parquet(path)
 
 

@@ -151,3 +151,10 @@ def test_gender_ids_same_when_dimension_exceeds_broadcast_cap(spark, sf_small):
     large = {r["gender_name"]: r["gender_id"]
              for r in relational.gender_dimension(current, max_broadcast_rows=1).collect()}
     assert small == large and sorted(small.values()) == list(range(1, len(small) + 1))
+
+
+def test_file_count_follows_input_size(spark, sf_small):
+    from cohortflow.operators.layout import files_for
+    log = spark.read.parquet(f"{sf_small}/activity_log.parquet")
+    assert files_for(log) == 1
+    assert files_for(log, target_bytes=1024) > 10
