@@ -21,8 +21,12 @@ DOC_FIELDS = schemas.STUDENT_FIELDS
 DOC_NUMBERS = [*schemas.HOURS_PER_DAY, "grades"]
 TYPED_COLUMNS = ["doc_id", *DOC_FIELDS, "stored_at"]
 
-# Every field read as text; typing happens after.
-_TEXT_FIELDS = T.StructType([T.StructField(f, T.StringType()) for f in DOC_FIELDS])
+# Every field read as text (typing happens after), plus the parser's slot for
+# a body that is not a JSON object.
+_CORRUPT = "_not_an_object"
+_TEXT_FIELDS = T.StructType([T.StructField(f, T.StringType()) for f in DOC_FIELDS]
+                            + [T.StructField(_CORRUPT, T.StringType())])
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
 
 def _whole_number(text: Column) -> Column:
@@ -32,11 +36,14 @@ def _whole_number(text: Column) -> Column:
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:
-    """Adds the typed fields and ``reason`` (NULL for a well-formed document)."""
-    fields = F.from_json("body", _TEXT_FIELDS)
-    parsed = docs.select("doc_id", "body", "stored_at",
-                         F.json_object_keys("body").isNotNull().alias("_object"),
-                         fields.alias("_f"))
+    """Adds the typed fields and ``reason`` (NULL for a well-formed document).
+
+    Each body is parsed once: the parser both extracts the fields and marks
+    bodies that are not a JSON object (truncated text, arrays, bare values).
+    """
+    fields = F.from_json("body", _TEXT_FIELDS, _PARSE_OPTIONS)
+    parsed = docs.select("doc_id", "body", "stored_at", fields.alias("_f")).withColumn(
+        "_object", F.col("_f").isNotNull() & F.col(f"_f.{_CORRUPT}").isNull())
     typed = {"student_id": _whole_number(F.col("_f.student_id"))}
     typed.update({c: nan_to_null(F.col(f"_f.{c}").try_cast(T.DoubleType())) for c in DOC_NUMBERS})
     typed.update({c: F.col(f"_f.{c}") for c in ("stress_level", "gender")})
