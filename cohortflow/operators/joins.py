@@ -17,3 +17,46 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """
     frozen = df.checkpoint(eager=True)
     return F.broadcast(frozen) if frozen.count() <= max_rows else frozen
+
+
+# A key is hot when it carries more than this share of the fact rows; there
+# can be at most 1 / HOT_KEY_FRACTION hot keys, which bounds what is broadcast.
+HOT_KEY_FRACTION = 0.01
+
+
+def hot_keys(facts: DataFrame, key: str, fraction: float = HOT_KEY_FRACTION) -> DataFrame | None:
+    """Keys holding more than ``fraction`` of the rows (materialized), or None.
+
+    The per-key counts combine partially on every task, so finding a key with
+    a third of all rows costs a pass over the key column, not a skewed shuffle.
+    """
+    counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    stats = counts.agg(F.sum("_rows").alias("total"), F.max("_rows").alias("top")).first()
+    if not stats["total"] or stats["top"] <= fraction * stats["total"]:
+        return None
+    return counts.where(F.col("_rows") > F.lit(fraction * stats["total"])).select(key).checkpoint(eager=True)
+
+
+def skew_safe_join(facts: DataFrame, per_key: DataFrame, key: str, salts: int | None = None,
+                   fraction: float = HOT_KEY_FRACTION) -> DataFrame:
+    """Inner equi-join of a large fact table to a table with one row per key.
+
+    Fact rows of hot keys are spread over ``salts`` buckets by a hash of the
+    whole row (the same on every retry), and only the hot keys' rows of
+    ``per_key`` are repeated once per bucket, so no task receives all rows of
+    a hot key. With no hot key it is a plain join.
+    """
+    hot = hot_keys(facts, key, fraction)
+    if hot is None:
+        return facts.join(per_key, key)
+    salts = salts or int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    salted_facts = (facts.join(hot, key, "left")
+                    .withColumn("_salt", F.when(F.col("_hot"),
+                                                F.pmod(F.xxhash64(*facts.columns), F.lit(salts)).cast("int"))
+                                .otherwise(F.lit(0)))
+                    .drop("_hot"))
+    spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_keys = (per_key.join(hot, key, "left")
+                   .withColumn("_salt", F.explode(spread)).drop("_hot"))
+    return salted_facts.join(salted_keys, [key, "_salt"]).drop("_salt")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortflow import schemas
 from cohortflow.functions import exact_mean, exact_sum, nan_to_null
 from cohortflow.operators.integrity import key_violations, orphans, require_unique_key
-from cohortflow.operators.joins import BROADCAST_MAX_ROWS
+from cohortflow.operators.joins import BROADCAST_MAX_ROWS, skew_safe_join
 from cohortflow.operators.latest import first_seen
 from cohortflow.operators.mutations import delete_where, replace_by_key, update_where
 from cohortflow.operators.positions import number_small, with_position
@@ -238,12 +238,16 @@ def filter_study_hours(spark: SparkSession, data_dir: str,
 
 def join_study_hours(spark: SparkSession, data_dir: str,
                      threshold: float = schemas.STUDY_HOURS_FILTER) -> DataFrame:
-    """Students joined to their activity entries with more than ``threshold`` study hours."""
+    """Students joined to their activity entries with more than ``threshold`` study hours.
+
+    One row per entry, so the join cannot aggregate first; a student whose
+    device re-sends heavily is split across tasks by ``skew_safe_join``.
+    """
     students = changed_levels(normalize(read_current_rows(spark, data_dir)))
     entries = study_hours_above(read_table(spark, data_dir, "activity_log"), threshold)
-    return (entries.select("student_id", "study_hours")
-            .join(students.select("student_id", "stress_level"), "student_id")
-            .select("student_id", "study_hours", "stress_level"))
+    joined = skew_safe_join(entries.select("entry_id", "student_id", "study_hours"),
+                            students.select("student_id", "stress_level"), "student_id")
+    return joined.select("student_id", "study_hours", "stress_level")
 
 
 def join_student_star(spark: SparkSession, data_dir: str) -> DataFrame:

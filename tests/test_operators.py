@@ -158,3 +158,35 @@ def test_file_count_follows_input_size(spark, sf_small):
     log = spark.read.parquet(f"{sf_small}/activity_log.parquet")
     assert files_for(log) == 1
     assert files_for(log, target_bytes=1024) > 10
+
+
+def test_skew_safe_join_spreads_a_key_with_a_third_of_the_rows(spark):
+    from cohortflow.operators.joins import hot_keys, skew_safe_join
+    facts = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 997 + 2).cast("long").alias("k"),
+        F.col("id").alias("v"))
+    dim = spark.range(1, 1000).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
+    assert [r["k"] for r in hot_keys(facts, "k").collect()] == [1]
+    joined = skew_safe_join(facts, dim, "k", salts=8)
+    plain = facts.join(dim, "k")
+    assert sorted(map(tuple, joined.select("k", "v", "w").collect())) == \
+        sorted(map(tuple, plain.select("k", "v", "w").collect()))
+    assert hot_keys(dim, "k") is None
+    saved = {k: spark.conf.get(k, None) for k in ("spark.sql.adaptive.coalescePartitions.enabled",
+                                                  "spark.sql.autoBroadcastJoinThreshold",
+                                                  "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+        joined = skew_safe_join(facts, dim, "k", salts=8)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin [k" in plan and "_salt" in plan
+        spread = joined.where("k = 1").select(F.spark_partition_id().alias("p")).distinct().count()
+        assert spread > 1
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
