@@ -141,7 +141,7 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, sf_small):
     plan = relational.filter_study_hours(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(study_hours), GreaterThan(study_hours,5.0)]" in plan
     scan = relational.join_study_hours(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<student_id:bigint,study_hours:double>" in scan
+    assert "ReadSchema: struct<entry_id:bigint,student_id:bigint,study_hours:double>" in scan
 
 
 def test_gender_ids_same_when_dimension_exceeds_broadcast_cap(spark, sf_small):
