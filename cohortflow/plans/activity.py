@@ -18,7 +18,7 @@ from cohortflow.functions import exact_mean, nan_to_null
 from cohortflow.functions.columns import SUM_DECIMALS
 from cohortflow.operators.latest import latest_by
 from cohortflow.operators.layout import files_for, write_range_clustered
-from cohortflow.plans.survey_sql import CURRENT_ROWS_CTE
+from cohortflow.plans.survey_sql import CURRENT_ROWS_CTE, exact_avg_sql
 from cohortflow.session import new_run_dir, shuffle_partitions
 from cohortflow.sources.survey import read_current_rows
 from cohortflow.sources.tables import read_table
@@ -204,16 +204,17 @@ _LATEST_SQL = """latest AS (
 LATEST_ACTIVITY_PER_DAY_SQL = "WITH " + _LATEST_SQL + "\nSELECT * FROM latest\n"
 
 DAILY_ACTIVITY_TOTALS_SQL = "WITH " + _LATEST_SQL + """
-SELECT activity_date, COUNT(*) AS n_students, AVG(study_hours) AS avg_study,
-       AVG(extracurricular_hours) AS avg_extracurricular, AVG(sleep_hours) AS avg_sleep,
-       AVG(social_hours) AS avg_social, AVG(physical_activity_hours) AS avg_physical
+SELECT activity_date, COUNT(*) AS n_students, """ + exact_avg_sql("study_hours") + """ AS avg_study,
+       """ + exact_avg_sql("extracurricular_hours") + """ AS avg_extracurricular,
+       """ + exact_avg_sql("sleep_hours") + """ AS avg_sleep, """ + exact_avg_sql("social_hours") + """ AS avg_social,
+       """ + exact_avg_sql("physical_activity_hours") + """ AS avg_physical
 FROM latest GROUP BY activity_date
 """
 
 WEEKLY_STUDY_BY_STRESS_SQL = CURRENT_ROWS_CTE + ", " + _LATEST_SQL + """
 SELECT CAST(date_trunc('week', l.activity_date) AS DATE) AS week_start, c.Stress_Level AS stress_level,
        COUNT(DISTINCT l.student_id) AS n_students, COUNT(*) AS n_entries,
-       AVG(l.study_hours) AS avg_study_hours
+       """ + exact_avg_sql("l.study_hours") + """ AS avg_study_hours
 FROM latest l JOIN current_rows c ON c.Student_ID = l.student_id
 GROUP BY 1, 2
 """
@@ -225,9 +226,9 @@ FROM activity_log GROUP BY 1, 2
 """
 
 STUDENT_ACTIVITY_PROFILE_SQL = CURRENT_ROWS_CTE + ", " + _LATEST_SQL + """
-SELECT l.student_id, COUNT(*) AS days_logged, AVG(l.study_hours) AS avg_study,
-       AVG(l.sleep_hours) AS avg_sleep, AVG(l.social_hours) AS avg_social,
-       AVG(l.physical_activity_hours) AS avg_physical,
+SELECT l.student_id, COUNT(*) AS days_logged, """ + exact_avg_sql("l.study_hours") + """ AS avg_study,
+       """ + exact_avg_sql("l.sleep_hours") + """ AS avg_sleep, """ + exact_avg_sql("l.social_hours") + """ AS avg_social,
+       """ + exact_avg_sql("l.physical_activity_hours") + """ AS avg_physical,
        ANY_VALUE(c.Grades) AS grades, ANY_VALUE(c.Stress_Level) AS stress_level
 FROM latest l JOIN current_rows c ON c.Student_ID = l.student_id
 GROUP BY l.student_id

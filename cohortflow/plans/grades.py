@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortflow import schemas
 from cohortflow.functions import exact_mean, nan_to_null
+from cohortflow.plans.survey_sql import exact_avg_sql
 from cohortflow.operators.positions import with_position
 from cohortflow.sources.tables import read_table
 
@@ -82,7 +83,7 @@ WITH r AS (
   FROM grade_reports WHERE student_id IS NOT NULL
 )
 SELECT student_id, term, COUNT(*) AS n_reports, COUNT(*) - COUNT(g) AS n_invalid,
-       AVG(g) AS avg_grade, MIN(g) AS min_grade, MAX(g) AS max_grade
+       """ + exact_avg_sql("g") + """ AS avg_grade, MIN(g) AS min_grade, MAX(g) AS max_grade
 FROM r GROUP BY student_id, term
 """
 
@@ -99,7 +100,7 @@ WITH r AS (
          CASE WHEN NOT isnan(grade_value) AND grade_value BETWEEN 0 AND 10 THEN grade_value END AS g
   FROM grade_reports WHERE student_id IS NOT NULL
 ), t AS (
-  SELECT student_id, term, AVG(g) AS avg_grade,
+  SELECT student_id, term, """ + exact_avg_sql("g") + """ AS avg_grade,
          CAST(regexp_extract(term, '^([0-9]{4})-', 1) AS INTEGER) * 10
            + CASE regexp_extract(term, '^[0-9]{4}-([a-z]+)$', 1)
                WHEN 'spring' THEN 1 WHEN 'summer' THEN 2 WHEN 'fall' THEN 3 END AS term_order

@@ -30,7 +30,7 @@ from cohortflow.operators.frames import union_by_name
 from cohortflow.operators.integrity import require_unique_key
 from cohortflow.operators.positions import with_position
 from cohortflow.plans.relational import Normalized, apply_changes, normalize
-from cohortflow.plans.survey_sql import RELATIONAL_CTES
+from cohortflow.plans.survey_sql import RELATIONAL_CTES, exact_avg_sql
 from cohortflow.session import new_run_dir
 from cohortflow.sources.store import (
     publish_version,
@@ -364,7 +364,7 @@ _CURRENT_DOCS_CTE = RELATIONAL_CTES + """, docs AS (
 DOCUMENT_COHORTS_SQL = _CURRENT_DOCS_CTE + "\nSELECT * FROM cohorts\n"
 
 DOCUMENT_AVG_BY_STRESS_SQL = _CURRENT_DOCS_CTE + """
-SELECT stress_level, AVG(grades) AS average_grade FROM purged
+SELECT stress_level, """ + exact_avg_sql("grades") + """ AS average_grade FROM purged
 WHERE stress_level IS NOT NULL GROUP BY stress_level
 """
 

@@ -18,7 +18,7 @@ from cohortflow.operators.joins import BROADCAST_MAX_ROWS, skew_safe_join
 from cohortflow.operators.latest import first_seen
 from cohortflow.operators.mutations import delete_where, replace_by_key, update_where
 from cohortflow.operators.positions import number_small, with_position
-from cohortflow.plans.survey_sql import CURRENT_ROWS_CTE, RELATIONAL_CTES
+from cohortflow.plans.survey_sql import CURRENT_ROWS_CTE, RELATIONAL_CTES, exact_avg_sql, exact_sum_sql
 from cohortflow.session import new_run_dir
 from cohortflow.sources.store import publish_version, read_current
 from cohortflow.sources.survey import current_rows, load_order, read_current_rows
@@ -360,12 +360,11 @@ JOIN genders g ON g.gender_id = s.gender_id
 """
 
 _SUMMARY_SQL = RELATIONAL_CTES + """, acts AS (
-  SELECT student_id,
-         CAST(SUM(CAST(CASE WHEN isnan(study_hours) THEN NULL ELSE study_hours END AS DECIMAL(38,6)))
-              AS DOUBLE) AS s
+  SELECT student_id, """ + exact_sum_sql("CASE WHEN isnan(study_hours) THEN NULL ELSE study_hours END") + """ AS s
   FROM activity_log GROUP BY student_id
 ), grs AS (
-  SELECT student_id, COUNT(*) AS g, AVG(CASE WHEN isnan(grade_value) THEN NULL ELSE grade_value END) AS a
+  SELECT student_id, COUNT(*) AS g,
+         """ + exact_avg_sql("CASE WHEN isnan(grade_value) THEN NULL ELSE grade_value END") + """ AS a
   FROM grade_reports WHERE student_id IS NOT NULL GROUP BY student_id
 ), summary AS (
   SELECT s.student_id, gd.gender_name, s.stress_level,

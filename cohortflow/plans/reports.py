@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortflow import schemas
 from cohortflow.functions import exact_mean, is_true
-from cohortflow.plans.survey_sql import CURRENT_ROWS_CTE
+from cohortflow.plans.survey_sql import CURRENT_ROWS_CTE, exact_avg_sql
 from cohortflow.sources.survey import read_current_rows
 from cohortflow.sources.tables import read_table
 
@@ -135,7 +135,7 @@ SURVEY_QUALITY_REPORT_SQL = " UNION ALL ".join(
 
 GRADE_BY_SLEEP_BAND_SQL = CURRENT_ROWS_CTE + """
 SELECT CAST(floor(Sleep_Hours_Per_Day) AS BIGINT) AS sleep_band, COUNT(*) AS n_students,
-       AVG(Grades) AS avg_grade
+       """ + exact_avg_sql("Grades") + """ AS avg_grade
 FROM current_rows WHERE Sleep_Hours_Per_Day IS NOT NULL AND Grades IS NOT NULL GROUP BY 1
 """
 

@@ -49,3 +49,13 @@ RELATIONAL_CTES = CURRENT_ROWS_CTE + """, gender_first AS (
          CASE WHEN student_id = 1 THEN 'Medium' ELSE stress_level END AS stress_level
   FROM cleaned WHERE student_id <> 2001
 )"""
+
+
+def exact_sum_sql(x: str) -> str:
+    """Sum of non-NULL values of ``x`` as the jobs compute it: exact to six decimals."""
+    return f"(CAST(SUM(CAST(round(({x}) * 1000000) AS BIGINT)) AS DOUBLE) / 1000000)"
+
+
+def exact_avg_sql(x: str) -> str:
+    """Mean of non-NULL values of ``x`` from the exact sum."""
+    return f"({exact_sum_sql(x)} / COUNT({x}))"

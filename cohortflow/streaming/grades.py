@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow.functions.columns import SUM_DECIMALS
 from cohortflow.plans.grades import valid_grade
+from cohortflow.plans.survey_sql import exact_avg_sql
 from cohortflow.session import new_run_dir
 from cohortflow.streaming.common import read_partitioned, run_until_caught_up, table_stream, \
     upsert_partitions
@@ -69,7 +70,8 @@ WITH r AS (
          CASE WHEN NOT isnan(grade_value) AND grade_value BETWEEN 0 AND 10 THEN grade_value END AS g
   FROM grade_reports WHERE student_id IS NOT NULL
 )
-SELECT student_id, COUNT(*) AS n_reports, AVG(g) AS avg_grade FROM r GROUP BY student_id
+SELECT student_id, COUNT(*) AS n_reports, """ + exact_avg_sql("g") + """ AS avg_grade
+FROM r GROUP BY student_id
 """
 
 # The jobs of this module, each a function of (spark, data_dir).
