@@ -23,6 +23,7 @@ from cohortflow.session import new_run_dir
 from cohortflow.streaming.common import (
     read_partitioned,
     read_versioned,
+    rows_in_touched_partitions,
     run_until_caught_up,
     table_stream,
     upsert_batch,
@@ -57,7 +58,8 @@ def start_latest_activity(spark: SparkSession, source_dir: str, out_dir: str,
         upsert_partitions(changed, keys, f"{out_dir}/latest", ["activity_date"], LATEST)
         if with_totals:
             days = changed.select("activity_date").distinct()
-            latest = read_latest(batch.sparkSession, out_dir).join(days, "activity_date", "left_semi")
+            latest = rows_in_touched_partitions(read_latest(batch.sparkSession, out_dir), changed,
+                                                ["activity_date"])
             upsert_batch(daily_totals(latest), days, ["activity_date"], f"{out_dir}/daily_totals",
                          batch_id, DAILY_TOTALS)
 

@@ -31,7 +31,13 @@ from cohortflow.plans.ingest import APPLY_CHANGE_FEED_SQL, STUDENT_FIELDS, curre
 from cohortflow.session import new_run_dir
 from cohortflow.sources.store import path_exists
 from cohortflow.sources.tables import read_table
-from cohortflow.streaming.common import read_partitioned, run_until_caught_up, table_stream, upsert_partitions
+from cohortflow.streaming.common import (
+    read_partitioned,
+    rows_in_touched_partitions,
+    run_until_caught_up,
+    table_stream,
+    upsert_partitions,
+)
 
 STUDENTS = T.StructType([
     T.StructField("student_id", T.LongType()), T.StructField("stress_level", T.StringType()),
@@ -71,7 +77,7 @@ def start_change_feed(spark: SparkSession, source_dir: str, out_dir: str, starti
     def upsert(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         changed = _bucketed(batch).checkpoint(eager=True)
-        start = (s.read.parquet(start_path)
+        start = (rows_in_touched_partitions(s.read.parquet(start_path), changed, ["bucket"])
                  .join(changed.select("student_id", "bucket"), ["student_id", "bucket"], "left_semi")
                  .drop("bucket"))
         resolved = resolve(combine_summaries(start, changed.drop("bucket"), "student_id", STUDENT_FIELDS),

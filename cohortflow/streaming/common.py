@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -99,11 +100,10 @@ def upsert_partitions(changed: DataFrame, keys: Sequence[str], table_dir: str,
                       partition_cols: Sequence[str], schema: T.StructType) -> None:
     """Replaces the rows of ``keys`` found in ``changed``, rewriting only touched partitions.
 
-    For tables whose keys are only added or replaced, never removed. The
-    partitions a batch touches are read (pruned through a semi-join on the
-    partition columns), merged with the batch, materialized, and written back
-    with dynamic partition overwrite, so untouched partitions are never
-    rewritten. Replaying a batch gives the same table: an upsert of the same
+    For tables whose keys are only added or replaced, never removed. Only the
+    partitions a batch touches are read, merged with the batch, materialized,
+    and written back with dynamic partition overwrite, so untouched
+    partitions are neither read nor rewritten. Replaying a batch gives the same table: an upsert of the same
     rows is idempotent.
     """
     spark = changed.sparkSession
@@ -111,16 +111,45 @@ def upsert_partitions(changed: DataFrame, keys: Sequence[str], table_dir: str,
     merged = changed.select(*columns)
     fs, root = file_system(spark, table_dir)
     if fs.exists(root):
-        touched = changed.select(*partition_cols).distinct()
-        old = (spark.read.schema(schema).parquet(table_dir).select(*columns)
-               .join(touched, list(partition_cols), "left_semi")
-               .join(changed.select(*keys), list(keys), "left_anti"))
-        merged = old.unionByName(merged)
+        old = rows_in_touched_partitions(spark.read.schema(schema).parquet(table_dir).select(*columns),
+                                  changed, partition_cols)
+        merged = old.join(changed.select(*keys), list(keys), "left_anti").unionByName(merged)
     (merged.checkpoint(eager=True).repartition(*partition_cols)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(table_dir))
 
 
+# Above this many touched partitions the old rows are selected by a join
+# instead of a literal list of partition values.
+MAX_LISTED_PARTITIONS = 10_000
+
+
+def rows_in_touched_partitions(table: DataFrame, changed: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Rows of ``table`` in the partitions ``changed`` touches.
+
+    A literal list of the touched values lets Spark skip every other partition
+    folder when listing files (a join on the partition columns would not: the
+    batch side carries no filter to prune with). The list is bounded by the
+    number of partitions a batch can touch.
+    """
+    touched = changed.select(*partition_cols).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()
+    if len(touched) > MAX_LISTED_PARTITIONS:
+        return table.join(changed.select(*partition_cols).distinct(), list(partition_cols), "left_semi")
+    if not touched:
+        return table.limit(0)
+    if len(partition_cols) == 1:
+        col = partition_cols[0]
+        return table.where(F.col(col).isin([r[0] for r in touched]))
+    cond = None
+    for r in touched:
+        one = None
+        for c in partition_cols:
+            eq = F.col(c) == F.lit(r[c])
+            one = eq if one is None else one & eq
+        cond = one if cond is None else cond | one
+    return table.where(cond)
+
+
 def read_partitioned(spark: SparkSession, table_dir: str, schema: T.StructType,
                      columns: Sequence[str]) -> DataFrame:
     """Reads a table written by ``upsert_partitions`` (empty if nothing was written)."""

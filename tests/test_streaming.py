@@ -103,3 +103,19 @@ def test_change_feed_in_any_order_equals_batch(spark, sf_tiny, scratch, shuffle)
            shuffle=shuffle, starting_rows=starting)
     table = s_changes.read_students(spark, scratch)
     assert_same_rows(table, duckdb_result(sf_tiny, ingest.APPLY_CHANGE_FEED_SQL), list(table.columns))
+
+
+def test_upserts_read_only_touched_partitions(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from cohortflow.streaming.common import rows_in_touched_partitions
+    spark.range(0, 500).select((F.col("id") % 25).alias("day"), F.col("id").alias("k")) \
+        .write.partitionBy("day").parquet(f"{scratch}/t")
+    spark.range(0, 5).select(F.lit(7).cast("long").alias("day"), F.col("id").alias("k")) \
+        .write.parquet(f"{scratch}/batch")
+    batch = spark.read.parquet(f"{scratch}/batch")
+    old = rows_in_touched_partitions(spark.read.parquet(f"{scratch}/t"), batch, ["day"])
+    plan = old._jdf.queryExecution().executedPlan().toString()
+    pruning = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "= 7)" in pruning or "IN (7)" in pruning, pruning
+    assert old.count() == 20
