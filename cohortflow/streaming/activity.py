@@ -55,7 +55,7 @@ def start_latest_activity(spark: SparkSession, source_dir: str, out_dir: str,
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changed = batch.checkpoint(eager=True)
-        upsert_partitions(changed, keys, f"{out_dir}/latest", ["activity_date"], LATEST)
+        upsert_partitions(changed, keys, f"{out_dir}/latest", ["activity_date"], LATEST, batch_id)
         if with_totals:
             days = changed.select("activity_date").distinct()
             latest = rows_in_touched_partitions(read_latest(batch.sparkSession, out_dir), changed,

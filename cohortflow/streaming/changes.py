@@ -29,7 +29,7 @@ from cohortflow.operators.changes import (
 )
 from cohortflow.plans.ingest import APPLY_CHANGE_FEED_SQL, STUDENT_FIELDS, current_student_rows
 from cohortflow.session import new_run_dir
-from cohortflow.sources.store import path_exists
+from cohortflow.sources.store import path_exists, write_text_file
 from cohortflow.sources.tables import read_table
 from cohortflow.streaming.common import (
     read_partitioned,
@@ -63,12 +63,15 @@ def start_change_feed(spark: SparkSession, source_dir: str, out_dir: str, starti
     """
     start_path = f"{out_dir}/starting_summary"
     students_dir = f"{out_dir}/students"
-    if not path_exists(spark, start_path):
+    loaded_marker = f"{out_dir}/_starting_rows_loaded"
+    if not path_exists(spark, f"{start_path}/_SUCCESS"):
         start = _bucketed(summarize(starting_events(starting_rows, "student_id", STUDENT_FIELDS),
                                     "student_id", STUDENT_FIELDS))
         start.repartition("bucket").write.partitionBy("bucket").mode("overwrite").parquet(start_path)
+    if not path_exists(spark, loaded_marker):
         first = _bucketed(resolve(spark.read.parquet(start_path).drop("bucket"), "student_id", STUDENT_FIELDS))
-        upsert_partitions(first, ["student_id"], students_dir, ["bucket"], STORED)
+        upsert_partitions(first, ["student_id"], students_dir, ["bucket"], STORED, batch_id=-1)
+        write_text_file(spark, loaded_marker, "starting rows loaded")
     changes = table_stream(spark, source_dir, "record_changes", pattern).withColumn(
         "grades", nan_to_null("grades"))
     summaries = (change_events(changes, "student_id", STUDENT_FIELDS)
@@ -82,7 +85,7 @@ def start_change_feed(spark: SparkSession, source_dir: str, out_dir: str, starti
                  .drop("bucket"))
         resolved = resolve(combine_summaries(start, changed.drop("bucket"), "student_id", STUDENT_FIELDS),
                            "student_id", STUDENT_FIELDS)
-        upsert_partitions(_bucketed(resolved), ["student_id"], students_dir, ["bucket"], STORED)
+        upsert_partitions(_bucketed(resolved), ["student_id"], students_dir, ["bucket"], STORED, batch_id)
 
     merge = (summaries.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", f"{out_dir}/_checkpoints/change_feed")

@@ -97,26 +97,40 @@ def read_versioned(spark: SparkSession, table_dir: str, schema: T.StructType) ->
 
 
 def upsert_partitions(changed: DataFrame, keys: Sequence[str], table_dir: str,
-                      partition_cols: Sequence[str], schema: T.StructType) -> None:
+                      partition_cols: Sequence[str], schema: T.StructType, batch_id: int) -> None:
     """Replaces the rows of ``keys`` found in ``changed``, rewriting only touched partitions.
 
     For tables whose keys are only added or replaced, never removed. Only the
-    partitions a batch touches are read, merged with the batch, materialized,
-    and written back with dynamic partition overwrite, so untouched
-    partitions are neither read nor rewritten. Replaying a batch gives the same table: an upsert of the same
-    rows is idempotent.
+    partitions a batch touches are read, merged with the batch, and written
+    back with dynamic partition overwrite, so untouched partitions are neither
+    read nor rewritten.
+
+    The merged rows are first written to a staging folder named by the batch
+    id. An overwrite replaces a partition folder by deleting it and moving the
+    new files in; if that is interrupted, the replayed batch finds its complete
+    staging folder and writes it again rather than rebuilding from the
+    half-replaced table. The staging folder is removed by the call that made it.
     """
     spark = changed.sparkSession
     columns = schema.fieldNames()
-    merged = changed.select(*columns)
-    fs, root = file_system(spark, table_dir)
-    if fs.exists(root):
-        old = rows_in_touched_partitions(spark.read.schema(schema).parquet(table_dir).select(*columns),
-                                  changed, partition_cols)
-        merged = old.join(changed.select(*keys), list(keys), "left_anti").unionByName(merged)
-    (merged.checkpoint(eager=True).repartition(*partition_cols)
+    staging = f"{table_dir.rstrip('/')}_staging/batch={batch_id:012d}"
+    fs, _ = file_system(spark, staging)
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    made_here = not fs.exists(jvm_path(f"{staging}/_SUCCESS"))
+    if made_here:
+        merged = changed.select(*columns)
+        table_fs, root = file_system(spark, table_dir)
+        if table_fs.exists(root):
+            old = rows_in_touched_partitions(spark.read.schema(schema).parquet(table_dir).select(*columns),
+                                             changed, partition_cols)
+            merged = old.join(changed.select(*keys), list(keys), "left_anti").unionByName(merged)
+        merged.write.mode("overwrite").parquet(staging)
+    staged = spark.read.schema(schema).parquet(staging).select(*columns)
+    (staged.repartition(*partition_cols)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(table_dir))
+    if made_here:
+        fs.delete(jvm_path(staging), True)
 
 
 # Above this many touched partitions the old rows are selected by a join

@@ -47,7 +47,7 @@ def start_grade_report_means(spark: SparkSession, source_dir: str, out_dir: str,
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("bucket", F.pmod(F.xxhash64("student_id"), F.lit(BUCKETS)).cast("int"))
-        upsert_partitions(rows, ["student_id"], f"{out_dir}/running", ["bucket"], RUNNING)
+        upsert_partitions(rows, ["student_id"], f"{out_dir}/running", ["bucket"], RUNNING, batch_id)
 
     return (totals.writeStream.outputMode("update").foreachBatch(upsert)
             .option("checkpointLocation", f"{out_dir}/_checkpoints/grade_report_means")

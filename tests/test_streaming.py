@@ -119,3 +119,28 @@ def test_upserts_read_only_touched_partitions(spark, scratch):
     pruning = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert "= 7)" in pruning or "IN (7)" in pruning, pruning
     assert old.count() == 20
+
+
+def test_interrupted_partition_replacement_is_repaired_on_replay(spark, scratch):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from cohortflow.streaming.common import read_partitioned, upsert_partitions
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType()),
+                           T.StructField("p", T.IntegerType())])
+    table = f"{scratch}/table"
+    first = spark.range(0, 40).select("id", (F.col("id") * 10).alias("v"), (F.col("id") % 4).cast("int"))
+    upsert_partitions(first.toDF("k", "v", "p"), ["k"], table, ["p"], schema, batch_id=0)
+    change = spark.range(0, 40, 4).select(F.col("id").alias("k"), F.lit(-1).cast("long").alias("v"),
+                                          F.lit(0).alias("p"))
+    # A replay of batch 1 after its overwrite removed partition p=0 but before the new files
+    # arrived: the staging copy left by the first attempt must restore the partition.
+    upsert_partitions(change, ["k"], table, ["p"], schema, batch_id=1)
+    expected = sorted(map(tuple, read_partitioned(spark, table, schema, ["k", "v", "p"]).collect()))
+    staging = f"{table}_staging/batch={1:012d}"
+    spark.read.schema(schema).parquet(table).where("p = 0").write.parquet(staging)
+    import shutil
+    shutil.rmtree(f"{table}/p=0")
+    upsert_partitions(change, ["k"], table, ["p"], schema, batch_id=1)
+    assert sorted(map(tuple, read_partitioned(spark, table, schema, ["k", "v", "p"]).collect())) == expected
+    assert [r for r in expected if r[2] == 0] == [(k, -1, 0) for k in range(0, 40, 4)]
