@@ -24,17 +24,23 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 HOT_KEY_FRACTION = 0.01
 
 
-def hot_keys(facts: DataFrame, key: str, fraction: float = HOT_KEY_FRACTION) -> DataFrame | None:
-    """Keys holding more than ``fraction`` of the rows (materialized), or None.
+def hot_keys(facts: DataFrame, key: str, fraction: float = HOT_KEY_FRACTION) -> list:
+    """Non-NULL keys holding more than ``fraction`` of the rows (at most 1 / fraction of them).
 
-    The per-key counts combine partially on every task, so finding a key with
-    a third of all rows costs a pass over the key column, not a skewed shuffle.
+    One job: the per-key counts combine partially on every task, and the
+    largest 1 / fraction + 1 counts come back together with the total, so
+    finding a key with a third of all rows costs a pass over the key column
+    and returns at most a hundred or so small rows.
     """
     counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    stats = counts.agg(F.sum("_rows").alias("total"), F.max("_rows").alias("top")).first()
-    if not stats["total"] or stats["top"] <= fraction * stats["total"]:
-        return None
-    return counts.where(F.col("_rows") > F.lit(fraction * stats["total"])).select(key).checkpoint(eager=True)
+    key_type = facts.schema[key].dataType
+    top = (counts.where(F.col(key).isNotNull()).orderBy(F.desc("_rows")).limit(int(1 / fraction) + 1)
+           .select(F.col(key).alias("_key"), "_rows", F.lit(None).cast("long").alias("_total")))
+    total = counts.agg(F.sum("_rows").alias("_total")).select(
+        F.lit(None).cast(key_type).alias("_key"), F.lit(None).cast("long").alias("_rows"), "_total")
+    rows = top.unionByName(total).collect()
+    grand = next((r["_total"] for r in rows if r["_total"] is not None), None) or 0
+    return [r["_key"] for r in rows if r["_rows"] is not None and r["_rows"] > fraction * grand]
 
 
 def skew_safe_join(facts: DataFrame, per_key: DataFrame, key: str, salts: int | None = None,
@@ -47,16 +53,12 @@ def skew_safe_join(facts: DataFrame, per_key: DataFrame, key: str, salts: int |
     a hot key. With no hot key it is a plain join.
     """
     hot = hot_keys(facts, key, fraction)
-    if hot is None:
+    if not hot:
         return facts.join(per_key, key)
     salts = salts or int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
-    salted_facts = (facts.join(hot, key, "left")
-                    .withColumn("_salt", F.when(F.col("_hot"),
-                                                F.pmod(F.xxhash64(*facts.columns), F.lit(salts)).cast("int"))
-                                .otherwise(F.lit(0)))
-                    .drop("_hot"))
-    spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_keys = (per_key.join(hot, key, "left")
-                   .withColumn("_salt", F.explode(spread)).drop("_hot"))
+    is_hot = F.col(key).isin(hot)
+    salted_facts = facts.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*facts.columns), F.lit(salts)).cast("int")).otherwise(F.lit(0)))
+    spread = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_keys = per_key.withColumn("_salt", F.explode(spread))
     return salted_facts.join(salted_keys, [key, "_salt"]).drop("_salt")

@@ -166,12 +166,12 @@ def test_skew_safe_join_spreads_a_key_with_a_third_of_the_rows(spark):
         F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 997 + 2).cast("long").alias("k"),
         F.col("id").alias("v"))
     dim = spark.range(1, 1000).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
-    assert [r["k"] for r in hot_keys(facts, "k").collect()] == [1]
+    assert hot_keys(facts, "k") == [1]
     joined = skew_safe_join(facts, dim, "k", salts=8)
     plain = facts.join(dim, "k")
     assert sorted(map(tuple, joined.select("k", "v", "w").collect())) == \
         sorted(map(tuple, plain.select("k", "v", "w").collect()))
-    assert hot_keys(dim, "k") is None
+    assert hot_keys(dim, "k") == []
     saved = {k: spark.conf.get(k, None) for k in ("spark.sql.adaptive.coalescePartitions.enabled",
                                                   "spark.sql.autoBroadcastJoinThreshold",
                                                   "spark.sql.adaptive.autoBroadcastJoinThreshold")}
