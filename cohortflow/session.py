@@ -47,8 +47,16 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def use_configured_checkpoint_dir(spark: SparkSession) -> None:
+    """Points ``DataFrame.checkpoint`` at ``spark.checkpoint.dir`` when only the conf is set."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(configured)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared work folder."""
+    use_configured_checkpoint_dir(spark)
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{work_root(spark)}/cohortflow/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
