@@ -84,8 +84,8 @@ def _trimmed(c: str) -> Column:
 
 
 def _missing(c: str) -> Column:
-    t = _trimmed(c)
-    return F.col(c).isNull() | (t == "") | (t == F.lit(MISSING_TEXT))
+    """NULL, empty once trimmed, or exactly the missing marker as typed."""
+    return F.col(c).isNull() | (_trimmed(c) == "") | (F.col(c) == F.lit(MISSING_TEXT))
 
 
 def type_text_rows(rows: DataFrame) -> DataFrame:
@@ -263,7 +263,7 @@ def _text_sql() -> str:
         return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
 
     def missing(c):
-        return f"({c} IS NULL OR {trimmed(c)} = '' OR {trimmed(c)} = 'NA')"
+        return f"({c} IS NULL OR {trimmed(c)} = '' OR {c} = 'NA')"
 
     nums = [*schemas.HOURS_PER_DAY, "grades"]
     typed = [f"CASE WHEN {missing(c)} THEN NULL ELSE CAST({trimmed(c)} AS DOUBLE) END AS {c}" for c in nums]
