@@ -152,7 +152,7 @@ def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
 def following(codes: np.ndarray, offsets: np.ndarray, by: int) -> np.ndarray:
     """The code ``by`` places further on in the same text, 0 beyond its end."""
     out = np.zeros_like(codes)
-    out[:len(codes) - by] = codes[by:]
+    out[:max(len(codes) - by, 0)] = codes[by:]
     for i in range(1, by + 1):
         at = offsets[1:] - i
         out[at[at >= offsets[:-1]]] = 0
