@@ -24,7 +24,7 @@ from cohortflow.session import new_run_dir, shuffle_partitions
 from cohortflow.sources.tables import read_table
 
 #: Bytes of context.
-ORDER = 4
+ORDER = 5
 #: Leaves of the trie at most; rarer ones are left out until it fits, whatever the corpus.
 LEAVES = 1_000_000
 #: Bytes that UTF-8 never has stand before and after each text.
