@@ -7,7 +7,7 @@ from cohortflow.functions.columns import (
     lower_case_columns,
     nan_to_null,
     nans_to_null,
-    round_half_even,
+    mean_half_even,
     shortest_decimal,
 )
 
@@ -18,6 +18,6 @@ __all__ = [
     "lower_case_columns",
     "nan_to_null",
     "nans_to_null",
-    "round_half_even",
+    "mean_half_even",
     "shortest_decimal",
 ]

@@ -1,9 +1,10 @@
 """Column helpers: NaN handling, order-independent sums and means, rounding.
 
 Sums of doubles depend on the order of addition, so a plain ``avg`` can change
-in its last bits with the partitioning. The survey values carry at most a few
-decimals, so ``exact_sum`` adds them as scaled whole numbers (``long``), which
-is exact, fast and gives the same answer at any parallelism.
+in its last bits with the partitioning. ``exact_sum`` adds values as scaled whole
+numbers (``long``) instead: their first six decimals, and what is left beyond
+them, each exactly. Only values of a billion or more, and infinite ones, are
+added as doubles.
 """
 
 from __future__ import annotations
@@ -35,29 +36,46 @@ def is_true(predicate: Column) -> Column:
     return F.coalesce(predicate, F.lit(False))
 
 
-def _scaled(c: str | Column) -> Column:
-    return F.round(_col(c) * F.lit(10 ** SUM_DECIMALS)).cast("long")
+# The rest of a value beyond SUM_DECIMALS is added in multiples of 10**-REST_DECIMALS.
+REST_DECIMALS = 15
+# Values from here on are added as doubles.
+LARGE = 1e9
 
 
 def exact_sum(c: str | Column) -> Column:
-    """Sum of non-NULL values, exact to SUM_DECIMALS places, NULL if none."""
-    return (F.sum(_scaled(c)).cast("double") / F.lit(float(10 ** SUM_DECIMALS)))
+    """Sum of non-NULL values, the same whatever their order, NULL if none."""
+    x, scale = _col(c), float(10 ** SUM_DECIMALS)
+    small = F.when(F.abs(x) < LARGE, x)
+    whole = F.rint(small * scale)
+    rest = F.rint((small - whole / scale) * float(10 ** REST_DECIMALS))
+    total = F.coalesce(F.try_sum(whole.cast("long")).cast("double") / scale, F.sum(small), F.lit(0.0))
+    total += F.coalesce(F.try_sum(rest.cast("long")).cast("double") / float(10 ** REST_DECIMALS), F.lit(0.0))
+    total += F.coalesce(F.sum(F.when(~(F.abs(x) < LARGE), x)), F.lit(0.0))
+    return F.when(F.count(x) > 0, total)
 
 
 def exact_mean(c: str | Column) -> Column:
     """Mean of non-NULL values from the exact sum, NULL if none."""
-    return exact_sum(c) / F.count(_col(c))
+    return exact_sum(c) / F.nullif(F.count(_col(c)), F.lit(0))
 
 
-def round_half_even(sum_col: Column, count_col: Column, places: int = 2) -> Column:
-    """Rounds sum/count to ``places`` decimals, exact ties to the even digit.
+def mean_half_even(c: str | Column) -> Column:
+    """Mean of non-NULL values to two decimals, exact ties to the even digit, NULL if none.
 
-    The division runs on decimals, so 7.125 gives 7.12 and 8.345 gives 8.35
-    as written in decimal, whatever their nearest doubles are.
+    Values count as they are written in decimal, so 7.125 gives 7.12 and 8.345
+    gives 8.34. The remainder of the division decides ties, not a rounded
+    quotient. A mean with infinite values is infinite or NaN.
     """
-    num = sum_col.cast("decimal(22,2)")
-    den = count_col.cast("decimal(10,0)")
-    return F.bround(num / den, places).cast("double")
+    x = _col(c)
+    written = x.cast("string").try_cast("decimal(24,12)")
+    total = F.sum(written * F.lit(100)).cast("decimal(30,12)")  # leaves room, so that no step below cuts digits
+    n = F.count(x)
+    whole = F.call_function("div", F.abs(total), n)
+    rest = F.abs(total) - whole * n
+    rest = rest + rest
+    up = ((rest > n) | ((rest == n) & (whole % 2 == 1))).cast("int")
+    rounded = F.signum(total.cast("double")) * (whole + up).cast("double") / 100
+    return F.when(n == F.count(written), F.when(n > 0, rounded)).otherwise(F.avg(x))
 
 
 def shortest_decimal(c: str | Column) -> Column:

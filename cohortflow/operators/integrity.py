@@ -48,11 +48,3 @@ def orphans(child: DataFrame, parent: DataFrame, key: str,
     counts = (child.where(F.col(key).isNotNull())
               .groupBy(key).agg(F.count(F.lit(1)).alias("n_rows")))
     return counts.join(parents.distinct(), key, "left_anti")
-
-
-def non_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cond = None
-    for k in keys:
-        c = F.col(k).isNotNull()
-        cond = c if cond is None else cond & c
-    return df.where(cond)

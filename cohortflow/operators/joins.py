@@ -1,64 +1,38 @@
-"""Join helpers: broadcast only after the side's size has been checked."""
+"""A join that no single key can hold up."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is sent whole to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+from cohortflow.session import shuffle_partitions
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materializes a small side, counts it, and marks it for broadcast if it fits.
+def hot_keys(facts: DataFrame, key: str, parts: int) -> DataFrame:
+    """Non-NULL keys with more rows than an average one of ``parts`` partitions.
 
-    Beyond ``max_rows`` the side is returned unmarked, so the join shuffles on
-    its keys (sort-merge, with adaptive skew splitting) instead.
-    """
-    frozen = df.checkpoint(eager=True)
-    return F.broadcast(frozen) if frozen.count() <= max_rows else frozen
-
-
-# A key is hot when it carries more than this share of the fact rows; there
-# can be at most 1 / HOT_KEY_FRACTION hot keys, which bounds what is broadcast.
-HOT_KEY_FRACTION = 0.01
-
-
-def hot_keys(facts: DataFrame, key: str, fraction: float = HOT_KEY_FRACTION) -> list:
-    """Non-NULL keys holding more than ``fraction`` of the rows (at most 1 / fraction of them).
-
-    One job: the per-key counts combine partially on every task, and the
-    largest 1 / fraction + 1 counts come back together with the total, so
-    finding a key with a third of all rows costs a pass over the key column
-    and returns at most a hundred or so small rows.
+    Columns: the key and ``_salts``, how many average partitions its rows would
+    fill. There are fewer than ``parts`` such keys, so the result is small. The
+    counts combine partially on every task, so a hot key costs no more than others.
     """
     counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    key_type = facts.schema[key].dataType
-    top = (counts.where(F.col(key).isNotNull()).orderBy(F.desc("_rows")).limit(int(1 / fraction) + 1)
-           .select(F.col(key).alias("_key"), "_rows", F.lit(None).cast("long").alias("_total")))
-    total = counts.agg(F.sum("_rows").alias("_total")).select(
-        F.lit(None).cast(key_type).alias("_key"), F.lit(None).cast("long").alias("_rows"), "_total")
-    rows = top.unionByName(total).collect()
-    grand = next((r["_total"] for r in rows if r["_total"] is not None), None) or 0
-    return [r["_key"] for r in rows if r["_rows"] is not None and r["_rows"] > fraction * grand]
+    total = facts.select(F.count(F.lit(1)).alias("_total"))
+    share = F.col("_rows") * F.lit(parts) / F.col("_total")
+    return (counts.where(F.col(key).isNotNull()).join(F.broadcast(total), F.lit(True)).where(share > 1)
+            .select(key, F.ceil(share).cast("int").alias("_salts")))
 
 
-def skew_safe_join(facts: DataFrame, per_key: DataFrame, key: str, salts: int | None = None,
-                   fraction: float = HOT_KEY_FRACTION) -> DataFrame:
+def skew_safe_join(facts: DataFrame, per_key: DataFrame, key: str, parts: int | None = None) -> DataFrame:
     """Inner equi-join of a large fact table to a table with one row per key.
 
-    Fact rows of hot keys are spread over ``salts`` buckets by a hash of the
-    whole row (the same on every retry), and only the hot keys' rows of
-    ``per_key`` are repeated once per bucket, so no task receives all rows of
-    a hot key. With no hot key it is a plain join.
+    Fact rows of a hot key are spread over its salts by a hash of the whole row
+    (the same on every retry), and the key's row of ``per_key`` is repeated once
+    per salt, so each task gets about an average partition's rows.
     """
-    hot = hot_keys(facts, key, fraction)
-    if not hot:
-        return facts.join(per_key, key)
-    salts = salts or int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    is_hot = F.col(key).isin(hot)
-    salted_facts = facts.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*facts.columns), F.lit(salts)).cast("int")).otherwise(F.lit(0)))
-    spread = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_keys = per_key.withColumn("_salt", F.explode(spread))
-    return salted_facts.join(salted_keys, [key, "_salt"]).drop("_salt")
+    hot = F.broadcast(hot_keys(facts, key, parts or shuffle_partitions(facts.sparkSession)))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = facts.join(hot, key, "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(*facts.columns), salts).cast("int")).drop("_salts")
+    repeated = per_key.join(hot, key, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    return salted.join(repeated, [key, "_salt"]).drop("_salt")

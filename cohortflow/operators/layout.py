@@ -25,14 +25,17 @@ def files_for(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
     return max(1, math.ceil(size / target_bytes))
 
 
-def write_range_clustered(df: DataFrame, column: str, path: str, n_files: int,
-                          side_files: int = 1) -> str:
-    """Rewrites ``df`` to ``path`` clustered by ``column`` into about ``n_files`` files."""
+def write_range_clustered(df: DataFrame, column: str, path: str, n_files: int) -> str:
+    """Rewrites ``df`` to ``path`` clustered by ``column`` into about ``n_files`` files.
+
+    A value with more rows than a file holds gets several files: a hash of the
+    row is the second range column. NULL and NaN rows are dealt evenly.
+    """
     c = F.col(column)
     is_nan = F.isnan(c) if dict(df.dtypes)[column] in ("double", "float") else F.lit(False)
     regular = (df.where(c.isNotNull() & ~is_nan)
-               .repartitionByRange(n_files, c).sortWithinPartitions(c))
-    nulls = df.where(c.isNull()).repartition(side_files)
-    nans = df.where(c.isNotNull() & is_nan).repartition(side_files)
+               .repartitionByRange(n_files, c, F.xxhash64(*df.columns)).sortWithinPartitions(c))
+    nulls = df.where(c.isNull()).hint("rebalance")
+    nans = df.where(c.isNotNull() & is_nan).hint("rebalance")
     regular.unionByName(nulls).unionByName(nans).write.mode("overwrite").parquet(path)
     return path

@@ -39,12 +39,3 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
     return (tagged.join(F.broadcast(offsets), "_part")
             .withColumn(name, (first + F.col("_offset") + in_part).cast("long"))
             .drop("_part", "_tag", "_offset"))
-
-
-def number_small(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Numbers a dimension-sized frame (one row per distinct value) 1..k.
-
-    Meant for frames such as a dimension's distinct values, where a single
-    sorted partition is the cheapest plan; use ``with_position`` for facts.
-    """
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))

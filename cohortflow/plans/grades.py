@@ -52,15 +52,16 @@ def grade_trend_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Built on the term summary (one row per student and term), so the window
     per student spans only that student's terms. Terms not written as
-    '<year>-<season>' cannot be ordered and are left out.
+    '<year>-<season>' cannot be ordered: they stay, without a previous term.
     """
     terms = (term_grade_summary(spark, data_dir).where(F.col("avg_grade").isNotNull())
-             .withColumn("term_order", term_rank(F.col("term"))).where(F.col("term_order").isNotNull()))
-    w = Window.partitionBy("student_id").orderBy("term_order")
+             .withColumn("term_order", term_rank(F.col("term"))))
+    w = Window.partitionBy("student_id", F.col("term_order").isNull()).orderBy("term_order", "term")
+    ordered = F.col("term_order").isNotNull()
+    before = F.when(ordered, F.lag("avg_grade").over(w))
     return terms.select(
-        "student_id", "term", "avg_grade",
-        F.lag("term").over(w).alias("previous_term"), F.lag("avg_grade").over(w).alias("previous_avg_grade"),
-        (F.col("avg_grade") - F.lag("avg_grade").over(w)).alias("change"))
+        "student_id", "term", "avg_grade", F.when(ordered, F.lag("term").over(w)).alias("previous_term"),
+        before.alias("previous_avg_grade"), (F.col("avg_grade") - before).alias("change"))
 
 
 def distinct_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ WITH r AS (
   FROM grade_reports WHERE student_id IS NOT NULL
 ), t AS (
   SELECT student_id, term, """ + exact_avg_sql("g") + """ AS avg_grade,
-         CAST(regexp_extract(term, '^([0-9]{4})-', 1) AS INTEGER) * 10
+         TRY_CAST(regexp_extract(term, '^([0-9]{4})-', 1) AS INTEGER) * 10
            + CASE regexp_extract(term, '^[0-9]{4}-([a-z]+)$', 1)
                WHEN 'spring' THEN 1 WHEN 'summer' THEN 2 WHEN 'fall' THEN 3 END AS term_order
   FROM r GROUP BY student_id, term HAVING COUNT(g) > 0
@@ -111,6 +112,8 @@ SELECT student_id, term, avg_grade,
        avg_grade - lag(avg_grade) OVER w AS change
 FROM t WHERE term_order IS NOT NULL
 WINDOW w AS (PARTITION BY student_id ORDER BY term_order)
+UNION ALL
+SELECT student_id, term, avg_grade, NULL, NULL, NULL FROM t WHERE term_order IS NULL
 """
 
 # The jobs of this module, each a function of (spark, data_dir).

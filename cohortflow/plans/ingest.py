@@ -213,17 +213,16 @@ def current_student_rows(survey: DataFrame) -> DataFrame:
 def apply_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merges the record change feed into the current student rows as the next version.
 
-    Repeated deliveries of a change_id are dropped; changes with an unknown op
+    Repeated deliveries of a change_id change nothing; changes with an unknown op
     are quarantined. The new version is checked for a unique student_id before
     it replaces the old one. Applying a feed twice equals applying it once (the
     last insert or delete fixes each row, updates repeat their values), so a
     rerun into the same ``out_dir`` gives the same table.
     """
     out_dir = out_dir or new_run_dir(spark, "apply_change_feed")
-    changes = (read_table(spark, data_dir, "record_changes").dropDuplicates(["change_id"])
-               .withColumn("grades", nan_to_null("grades")))
+    changes = read_table(spark, data_dir, "record_changes").withColumn("grades", nan_to_null("grades"))
     known = normalized_op().isin(*OPS)
-    changes.where(~known).withColumn("reason", F.lit("unknown op")) \
+    changes.where(~known).dropDuplicates(["change_id"]).withColumn("reason", F.lit("unknown op")) \
         .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     start = read_current(spark, f"{out_dir}/students")
     if start is None:

@@ -20,22 +20,23 @@ from __future__ import annotations
 import json
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortflow import schemas
-from cohortflow.functions import exact_mean, is_true, round_half_even, shortest_decimal
+from cohortflow.functions import exact_mean, is_true, mean_half_even, shortest_decimal
 from cohortflow.operators.frames import union_by_name
 from cohortflow.operators.integrity import require_unique_key
 from cohortflow.operators.positions import with_position
-from cohortflow.plans.relational import Normalized, apply_changes, normalize
+from cohortflow.plans.relational import Normalized, apply_changes, normalize, normalize_tables
 from cohortflow.plans.survey_sql import RELATIONAL_CTES, exact_avg_sql
 from cohortflow.session import new_run_dir
 from cohortflow.sources.store import (
     publish_version,
     read_csv,
     read_csv_dirs,
+    read_current,
     read_json_lines,
     write_csv,
     write_json_lines,
@@ -48,17 +49,21 @@ GRADES_ONLY = T.StructType([T.StructField("student_id", T.LongType()),
                             T.StructField("grades", T.DoubleType())])
 
 
+def cohort_tests() -> dict[str, Column]:
+    """The condition of each cohort on the lower-case survey fields."""
+    return {
+        "scholarship": F.col("grades") >= F.lit(schemas.SCHOLARSHIP_MIN_GRADE),
+        "counseling": F.col("stress_level").isin(*schemas.COUNSELING_LEVELS),
+        "sports": F.col("physical_activity_hours_per_day") >= F.lit(schemas.SPORTS_MIN_HOURS),
+    }
+
+
 def cohort_rows(docs: DataFrame) -> DataFrame:
     """One row per (cohort, document) for the three cohorts; NULL passes no test.
 
     One pass: each document expands to the labels of the cohorts it passes.
     """
-    tests = {
-        "scholarship": F.col("grades") >= F.lit(schemas.SCHOLARSHIP_MIN_GRADE),
-        "counseling": F.col("stress_level").isin(*schemas.COUNSELING_LEVELS),
-        "sports": F.col("physical_activity_hours_per_day") >= F.lit(schemas.SPORTS_MIN_HOURS),
-    }
-    labels = F.array(*[F.when(is_true(test), F.lit(name)) for name, test in tests.items()])
+    labels = F.array(*[F.when(is_true(test), F.lit(name)) for name, test in cohort_tests().items()])
     return (docs.withColumn("cohort", F.explode(F.filter(labels, lambda x: x.isNotNull())))
             .select(*COHORT_COLUMNS))
 
@@ -79,8 +84,7 @@ def mean_grade_by_level(df: DataFrame, level: str, grade: str, rounded: bool) ->
     """Mean of non-NULL grades per non-NULL level; optionally to 2 places, ties to even."""
     grouped = df.where(F.col(level).isNotNull()).groupBy(F.col(level).alias("stress_level"))
     if rounded:
-        total = F.sum(F.col(grade).cast("decimal(20,2)"))
-        return grouped.agg(round_half_even(total, F.count(grade)).alias("average_grade"))
+        return grouped.agg(mean_half_even(grade).alias("average_grade"))
     return grouped.agg(exact_mean(grade).alias("average_grade"))
 
 
@@ -167,6 +171,11 @@ class StudentPipeline:
             {"loaded": self._loaded_count.get["n"], "purged": purged_count.get["n"]}))
         return read_json_lines(self.spark, path, schemas.STUDENT_DOCUMENT)
 
+    def purge(self) -> str:
+        """Writes the purged collection and the counts, and returns the folder of the collection."""
+        _ = self.purged_documents
+        return f"{self.out_dir}/documents/v-purged"
+
     # Phase 3 -------------------------------------------------------------
     @cached_property
     def _sorted(self) -> DataFrame:
@@ -245,7 +254,7 @@ class StudentPipeline:
                    "grades", "top_performer"]
         path = publish_version(flagged.select(*columns), f"{self.out_dir}/combined")
         combined = self.spark.read.parquet(path)
-        write_csv(combined, f"{self.out_dir}/combined_csv", single_file=True)
+        write_csv(combined, f"{self.out_dir}/combined_csv")
         publish_version(self.mean_grade_by_stress(combined), f"{self.out_dir}/mean_grade_by_stress")
         return combined
 
@@ -268,9 +277,16 @@ class StudentPipeline:
 
 
 def document_cohorts(spark: SparkSession, data_dir: str,
-                     purge_max_grade: float = schemas.PURGE_MAX_GRADE) -> DataFrame:
-    """Cohorts selected from the reloaded document collection, before the purge."""
-    return StudentPipeline(spark, data_dir, purge_max_grade=purge_max_grade).cohorts
+                     purge_max_grade: float = schemas.PURGE_MAX_GRADE, out_dir: str | None = None) -> DataFrame:
+    """Reloads the document collection, selects the cohorts, then purges low grades.
+
+    Returns the cohorts. The purged collection and the numbers of documents
+    before and after the purge are written beside them.
+    """
+    pipe = StudentPipeline(spark, data_dir, out_dir, purge_max_grade)
+    cohorts = pipe.cohorts
+    pipe.purge()
+    return cohorts
 
 
 def cohort_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,18 +329,30 @@ def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_all_phases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Runs every phase and returns, per output, its row count and a content checksum.
+    """Runs every job of the pipeline and returns, per output, its row count and a content checksum.
+
+    The jobs are: the keyed tables with their quarantine and orphan report, the
+    change list, the documents, the grade outputs, the integrated table and the
+    dashboard's datasets. All of them are written under ``out_dir``.
 
     The checksum is a sum of row hashes, independent of row order and
     partitioning, so two runs over the same input give the same table.
     """
     pipe = StudentPipeline(spark, data_dir, out_dir)
+    tables = f"{pipe.out_dir}/tables"
+    normalize_tables(spark, data_dir, tables)
+    dashboard = f"{pipe.out_dir}/dashboard"
+    for name, df in pipe.dashboard().items():
+        publish_version(df, f"{dashboard}/{name}")
     outputs = {
+        "quarantined_forms": spark.read.parquet(f"{tables}/quarantine"),
+        "orphans": spark.read.parquet(f"{tables}/orphans"),
+        "stacked_grade_outputs": read_current(spark, f"{dashboard}/grade_outputs"),
         "cleaned": pipe.cleaned,
-        "genders": pipe.genders,
+        "genders": read_current(spark, f"{tables}/genders"),
         "students": pipe.students,
-        "grades": pipe.grades,
-        "daily_activities": pipe.daily_activities,
+        "grades": read_current(spark, f"{tables}/grades"),
+        "daily_activities": read_current(spark, f"{tables}/daily_activities"),
         "cohorts": pipe.cohorts,
         "documents": pipe.purged_documents,
         "grade_output_top": pipe.grade_output("top"),
@@ -412,7 +440,8 @@ _COMBINED_CTE = _CURRENT_DOCS_CTE + """, combined AS (
 COMBINED_DATASET_SQL = _COMBINED_CTE + "\nSELECT * FROM combined\n"
 
 AVG_GRADE_BY_STRESS_SQL = _COMBINED_CTE + """, sums AS (
-  SELECT stress_level, SUM(CAST(round(grade_value * 100) AS HUGEINT)) AS num, COUNT(grade_value) AS den
+  SELECT stress_level, CAST(SUM(CAST(CAST(grade_value AS VARCHAR) AS DECIMAL(28, 12))) * 1000000000000 AS HUGEINT) AS num,
+         COUNT(grade_value) * 10000000000 AS den
   FROM combined WHERE stress_level IS NOT NULL GROUP BY stress_level
 ), halves AS (
   SELECT stress_level, num, den, num // den AS q, num - (num // den) * den AS r FROM sums WHERE den > 0

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from cohortflow import schemas
 from cohortflow.functions import exact_mean, exact_sum, nan_to_null
 from cohortflow.operators.integrity import key_violations, orphans, require_unique_key
-from cohortflow.operators.joins import BROADCAST_MAX_ROWS, skew_safe_join
+from cohortflow.operators.joins import skew_safe_join
 from cohortflow.operators.latest import first_seen
 from cohortflow.operators.mutations import delete_where, replace_by_key, update_where
-from cohortflow.operators.positions import number_small, with_position
+from cohortflow.operators.positions import with_position
 from cohortflow.plans.survey_sql import CURRENT_ROWS_CTE, RELATIONAL_CTES, exact_avg_sql, exact_sum_sql
 from cohortflow.session import new_run_dir
 from cohortflow.sources.store import publish_version, read_current
@@ -25,18 +25,9 @@ from cohortflow.sources.survey import current_rows, load_order, read_current_row
 from cohortflow.sources.tables import read_table
 
 
-def gender_dimension(current: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Distinct Gender values (NULL included) numbered 1..k by first row in load order.
-
-    The distinct values are materialized and counted once. Up to
-    ``max_broadcast_rows`` they are numbered in one sorted partition and
-    marked for broadcast to the joins that use them; beyond that they get
-    distributed gap-free ids and joins shuffle.
-    """
-    first = first_seen(current, ["Gender"], ["Received_At", "Source_File", "Student_ID"]).checkpoint(eager=True)
-    if first.count() <= max_broadcast_rows:
-        numbered = number_small(first, ["first_seen"], "gender_id")
-        return F.broadcast(numbered.select("gender_id", F.col("Gender").alias("gender_name")))
+def gender_dimension(current: DataFrame) -> DataFrame:
+    """Distinct Gender values (NULL included) numbered 1..k by first row in load order."""
+    first = first_seen(current, ["Gender"], ["Received_At", "Source_File", "Student_ID"])
     numbered = with_position(first, [F.col("first_seen")], "gender_id")
     return numbered.select("gender_id", F.col("Gender").alias("gender_name"))
 
@@ -64,7 +55,7 @@ class Normalized:
 
     @property
     def genders(self) -> DataFrame:
-        """gender_id, gender_name; broadcast to joins once its size is checked."""
+        """gender_id, gender_name."""
         if self._genders is None:
             self._genders = gender_dimension(self._materialized())
         return self._genders
@@ -130,7 +121,10 @@ CRUD_REPLACE_ROW = (2001, 2, "Medium")
 
 
 def apply_changes(students: DataFrame) -> DataFrame:
-    """Applies the fixed change list to a students table, folded into one plan."""
+    """Applies the fixed change list to a students table, folded into one plan.
+
+    Columns beyond student_id, gender_id and stress_level stay with their rows.
+    """
     spark = students.sparkSession
     sid = F.col("student_id")
     updated = update_where(students, sid == CRUD_UPDATE_ID, {"stress_level": CRUD_UPDATE_STRESS})
@@ -138,7 +132,8 @@ def apply_changes(students: DataFrame) -> DataFrame:
     row = spark.range(1).select(F.lit(sid_value).cast("long").alias("student_id"),
                                 F.lit(gid_value).cast("long").alias("gender_id"),
                                 F.lit(level).alias("stress_level"))
-    replaced = replace_by_key(updated, F.broadcast(row), ["student_id"])
+    row = row.withColumns({f.name: F.lit(None).cast(f.dataType) for f in students.schema if f.name not in row.columns})
+    replaced = replace_by_key(updated, F.broadcast(row.select(*students.columns)), ["student_id"])
     return delete_where(replaced, sid == CRUD_REPLACE_ROW[0])
 
 
@@ -260,8 +255,10 @@ def join_student_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summary(spark: SparkSession, data_dir: str, fan_out: bool) -> DataFrame:
-    norm, students = changed_students(spark, data_dir)
-    named = students.join(norm.genders, "gender_id")
+    current = read_current_rows(spark, data_dir)
+    named = apply_changes(current.select(
+        F.col("Student_ID").alias("student_id"), F.lit(None).cast("long").alias("gender_id"),
+        F.col("Stress_Level").alias("stress_level"), F.col("Gender").alias("gender_name")))
     acts = (_activity_log(spark, data_dir).groupBy("student_id")
             .agg(exact_sum("study_hours").alias("study_sum")))
     grades = (read_table(spark, data_dir, "grade_reports")

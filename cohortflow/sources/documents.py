@@ -14,38 +14,42 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortflow import schemas
-from cohortflow.functions import nan_to_null
 from cohortflow.sources.tables import read_table
 
 DOC_FIELDS = schemas.STUDENT_FIELDS
 DOC_NUMBERS = [*schemas.HOURS_PER_DAY, "grades"]
 TYPED_COLUMNS = ["doc_id", *DOC_FIELDS, "stored_at"]
 
-# Every field read as text (typing happens after), plus the parser's slot for
-# a body that is not a JSON object.
-_CORRUPT = "_not_an_object"
-_TEXT_FIELDS = T.StructType([T.StructField(f, T.StringType()) for f in DOC_FIELDS]
-                            + [T.StructField(_CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# Every field read as text (typing happens after).
+_TEXT_FIELDS = T.StructType([T.StructField(f, T.StringType()) for f in DOC_FIELDS])
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_NUMBER = r"^\s*[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
+
+
+def _number(text: Column) -> Column:
+    """The text if it is a decimal number, else NULL; a cast alone takes '7.5d' and 'Infinity' too."""
+    return F.when(text.rlike(_NUMBER), F.trim(text))
 
 
 def _whole_number(text: Column) -> Column:
     """A whole number written as digits (with an optional '.0...'), else NULL."""
-    dec = text.try_cast(T.DecimalType(38, 6))
+    dec = _number(text).try_cast(T.DecimalType(38, 18))
     return F.when(dec == F.floor(dec), dec.try_cast(T.LongType()))
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Adds the typed fields and ``reason`` (NULL for a well-formed document).
 
-    Each body is parsed once: the parser both extracts the fields and marks
-    bodies that are not a JSON object (truncated text, arrays, bare values).
+    Each body is parsed once, as the only element of a JSON array: the parser
+    ignores what follows a finished value, but not what follows an element.
     """
-    fields = F.from_json("body", _TEXT_FIELDS, _PARSE_OPTIONS)
-    parsed = docs.select("doc_id", "body", "stored_at", fields.alias("_f")).withColumn(
-        "_object", F.col("_f").isNotNull() & F.col(f"_f.{_CORRUPT}").isNull())
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(_TEXT_FIELDS), _PARSE_OPTIONS)
+    closed = F.col("body").rlike(r"(?s)^\s*\{.*\}\s*$")
+    parsed = docs.select("doc_id", "body", "stored_at", listed.alias("_l")).select(
+        "doc_id", "body", "stored_at", F.get("_l", F.lit(0)).alias("_f"),
+        F.coalesce(closed & (F.size("_l") == 1) & F.get("_l", F.lit(0)).isNotNull(), F.lit(False)).alias("_object"))
     typed = {"student_id": _whole_number(F.col("_f.student_id"))}
-    typed.update({c: nan_to_null(F.col(f"_f.{c}").try_cast(T.DoubleType())) for c in DOC_NUMBERS})
+    typed.update({c: _number(F.col(f"_f.{c}")).try_cast(T.DoubleType()) for c in DOC_NUMBERS})
     typed.update({c: F.col(f"_f.{c}") for c in ("stress_level", "gender")})
     reason = (F.when(~F.col("_object"), F.lit("body is not a JSON object"))
               .when(F.col("_f.student_id").isNull(), F.lit("student_id is missing"))

@@ -93,19 +93,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-# Values keep their leading and trailing spaces; timestamps keep microseconds.
-CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+# NULL is written as \N, so empty text stays empty text; quotes are doubled, so that
+# backslashes, line breaks and spaces come back unchanged; timestamps keep microseconds.
+CSV_OPTIONS = {"nullValue": "\\N", "escape": '"', "multiLine": "true",
+             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
              "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False) -> str:
-    """Replaces the CSV folder at ``path``, one part file per partition.
-
-    ``single_file`` funnels the rows through one task to produce one file;
-    it is meant for small exports only.
-    """
-    if single_file:
-        df = df.coalesce(1)
+def write_csv(df: DataFrame, path: str, header: bool = True) -> str:
+    """Replaces the CSV folder at ``path``, one part file per partition, each with its header."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path)
     return path
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow import schemas
-from cohortflow.functions import lower_case_columns, nans_to_null
+from cohortflow.functions import nans_to_null
 from cohortflow.operators.latest import latest_by
 from cohortflow.sources.tables import read_table
 
@@ -19,11 +19,6 @@ CURRENT_ORDER = ["Received_At", "Source_File", *schemas.SURVEY_HOURS,
                  "Stress_Level", "Gender", "Grades"]
 
 
-def read_survey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All survey rows with NaN turned into NULL."""
-    return clean_survey(read_table(spark, data_dir, "survey_records"))
-
-
 def clean_survey(df: DataFrame) -> DataFrame:
     return nans_to_null(df, schemas.SURVEY_DOUBLES)
 
@@ -38,11 +33,6 @@ def read_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(read_table(spark, data_dir, "survey_records"))
 
 
-def current_students(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current rows with the nine survey values under lower-case names."""
-    return lower_case_columns(read_current_rows(spark, data_dir).select(*schemas.SURVEY_VALUES))
-
-
 def load_order(df: DataFrame) -> list:
     """The order rows were loaded in: Received_At, Source_File, student id."""
     sid = "Student_ID" if "Student_ID" in df.columns else "student_id"

@@ -91,10 +91,11 @@ def stream_activity_daily_totals(spark: SparkSession, data_dir: str, out_dir: st
 def start_late_entries(spark: SparkSession, source_dir: str, out_dir: str,
                        pattern: str | None = None, days: int = schemas.LATE_ENTRY_DAYS) -> StreamingQuery:
     """Appends an alert for each distinct entry recorded more than ``days`` days late."""
-    log = table_stream(spark, source_dir, "activity_log", pattern).dropDuplicates(["entry_id"])
+    log = table_stream(spark, source_dir, "activity_log", pattern)
     days_late = F.datediff(F.to_date("recorded_at"), F.col("activity_date"))
     alerts = (log.select("entry_id", "student_id", "activity_date", "recorded_at",
-                         days_late.alias("days_late")).where(F.col("days_late") > days))
+                         days_late.alias("days_late")).where(F.col("days_late") > days)
+              .dropDuplicates(["entry_id"]))  # copies are equal, so only late ids need to be remembered
     return (alerts.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", f"{out_dir}/_checkpoints/late_entries")
             .trigger(availableNow=True).start(f"{out_dir}/late_entries"))

@@ -32,6 +32,7 @@ from cohortflow.session import new_run_dir
 from cohortflow.sources.store import path_exists, write_text_file
 from cohortflow.sources.tables import read_table
 from cohortflow.streaming.common import (
+    bucket_count,
     read_partitioned,
     rows_in_touched_partitions,
     run_until_caught_up,
@@ -46,11 +47,10 @@ STUDENTS = T.StructType([
 # partition never empties and a batch rewrites only the buckets it touches.
 STORED = T.StructType([*STUDENTS.fields, T.StructField("present", T.BooleanType()),
                        T.StructField("bucket", T.IntegerType())])
-BUCKETS = 64
 
 
-def _bucketed(df: DataFrame) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64("student_id"), F.lit(BUCKETS)).cast("int"))
+def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
+    return df.withColumn("bucket", F.pmod(F.xxhash64("student_id"), F.lit(buckets)).cast("int"))
 
 
 def start_change_feed(spark: SparkSession, source_dir: str, out_dir: str, starting_rows: DataFrame,
@@ -64,12 +64,13 @@ def start_change_feed(spark: SparkSession, source_dir: str, out_dir: str, starti
     start_path = f"{out_dir}/starting_summary"
     students_dir = f"{out_dir}/students"
     loaded_marker = f"{out_dir}/_starting_rows_loaded"
+    buckets = bucket_count(spark, students_dir)
     if not path_exists(spark, f"{start_path}/_SUCCESS"):
         start = _bucketed(summarize(starting_events(starting_rows, "student_id", STUDENT_FIELDS),
-                                    "student_id", STUDENT_FIELDS))
-        start.repartition("bucket").write.partitionBy("bucket").mode("overwrite").parquet(start_path)
+                                    "student_id", STUDENT_FIELDS), buckets)
+        start.hint("rebalance", "bucket").write.partitionBy("bucket").mode("overwrite").parquet(start_path)
     if not path_exists(spark, loaded_marker):
-        first = _bucketed(resolve(spark.read.parquet(start_path).drop("bucket"), "student_id", STUDENT_FIELDS))
+        first = _bucketed(resolve(spark.read.parquet(start_path).drop("bucket"), "student_id", STUDENT_FIELDS), buckets)
         upsert_partitions(first, ["student_id"], students_dir, ["bucket"], STORED, batch_id=-1)
         write_text_file(spark, loaded_marker, "starting rows loaded")
     changes = table_stream(spark, source_dir, "record_changes", pattern).withColumn(
@@ -79,13 +80,13 @@ def start_change_feed(spark: SparkSession, source_dir: str, out_dir: str, starti
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        changed = _bucketed(batch).checkpoint(eager=True)
+        changed = _bucketed(batch, buckets).checkpoint(eager=True)
         start = (rows_in_touched_partitions(s.read.parquet(start_path), changed, ["bucket"])
                  .join(changed.select("student_id", "bucket"), ["student_id", "bucket"], "left_semi")
                  .drop("bucket"))
         resolved = resolve(combine_summaries(start, changed.drop("bucket"), "student_id", STUDENT_FIELDS),
                            "student_id", STUDENT_FIELDS)
-        upsert_partitions(_bucketed(resolved), ["student_id"], students_dir, ["bucket"], STORED, batch_id)
+        upsert_partitions(_bucketed(resolved, buckets), ["student_id"], students_dir, ["bucket"], STORED, batch_id)
 
     merge = (summaries.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", f"{out_dir}/_checkpoints/change_feed")

@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow import schemas
-from cohortflow.sources.store import file_system, read_current, write_text_file
+from cohortflow.session import shuffle_partitions
+from cohortflow.sources.store import file_system, path_exists, read_current, read_text_file, write_text_file
 
 VERSION_PREFIX = "batch-"
 
@@ -30,11 +31,16 @@ def table_stream(spark: SparkSession, source_dir: str, table: str,
                  pattern: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams the Parquet files of ``table`` arriving in ``source_dir``.
 
-    By default the files matched are ``<table>.parquet`` (a table folder); a
-    folder of arriving part files passes ``pattern="*.parquet"``.
+    By default these are the single file or the folder of part files
+    ``<table>.parquet``; a folder of arriving part files passes
+    ``pattern="*.parquet"``. The table's own path is written as a glob because
+    a stream accepts a single file only that way.
     """
-    reader = (spark.readStream.schema(schemas.TABLES[table])
-              .option("pathGlobFilter", pattern or f"{table}.parquet"))
+    reader = spark.readStream.schema(schemas.TABLES[table])
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    else:
+        source_dir = f"{source_dir.rstrip('/')}/{table}.parque[t]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
@@ -105,15 +111,16 @@ def upsert_partitions(changed: DataFrame, keys: Sequence[str], table_dir: str,
     back with dynamic partition overwrite, so untouched partitions are neither
     read nor rewritten.
 
-    The merged rows are first written to a staging folder named by the batch
-    id. An overwrite replaces a partition folder by deleting it and moving the
+    The merged rows are first written to a staging folder named by the stream
+    and the batch id. An overwrite replaces a partition folder by deleting it and moving the
     new files in; if that is interrupted, the replayed batch finds its complete
     staging folder and writes it again rather than rebuilding from the
     half-replaced table. The staging folder is removed by the call that made it.
     """
     spark = changed.sparkSession
     columns = schema.fieldNames()
-    staging = f"{table_dir.rstrip('/')}_staging/batch={batch_id:012d}"
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "start"
+    staging = f"{table_dir.rstrip('/')}_staging/{stream}/batch={batch_id:012d}"
     fs, _ = file_system(spark, staging)
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     made_here = not fs.exists(jvm_path(f"{staging}/_SUCCESS"))
@@ -126,16 +133,19 @@ def upsert_partitions(changed: DataFrame, keys: Sequence[str], table_dir: str,
             merged = old.join(changed.select(*keys), list(keys), "left_anti").unionByName(merged)
         merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(schema).parquet(staging).select(*columns)
-    (staged.repartition(*partition_cols)
+    (staged.hint("rebalance", *partition_cols)  # large partitions go to several tasks
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(table_dir))
     if made_here:
         fs.delete(jvm_path(staging), True)
 
 
-# Above this many touched partitions the old rows are selected by a join
-# instead of a literal list of partition values.
-MAX_LISTED_PARTITIONS = 10_000
+def bucket_count(spark: SparkSession, table_dir: str) -> int:
+    """The number of buckets of an upserted table: the shuffle partitions when it was begun."""
+    path = f"{table_dir.rstrip('/')}_buckets"
+    if not path_exists(spark, path):
+        write_text_file(spark, path, str(shuffle_partitions(spark)))
+    return int(read_text_file(spark, path))
 
 
 def rows_in_touched_partitions(table: DataFrame, changed: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
@@ -143,12 +153,10 @@ def rows_in_touched_partitions(table: DataFrame, changed: DataFrame, partition_c
 
     A literal list of the touched values lets Spark skip every other partition
     folder when listing files (a join on the partition columns would not: the
-    batch side carries no filter to prune with). The list is bounded by the
-    number of partitions a batch can touch.
+    batch side carries no filter to prune with). The list is as long as the
+    list of folders that Spark makes for the table anyway.
     """
-    touched = changed.select(*partition_cols).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()
-    if len(touched) > MAX_LISTED_PARTITIONS:
-        return table.join(changed.select(*partition_cols).distinct(), list(partition_cols), "left_semi")
+    touched = changed.select(*partition_cols).distinct().collect()
     if not touched:
         return table.limit(0)
     if len(partition_cols) == 1:

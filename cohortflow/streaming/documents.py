@@ -10,6 +10,7 @@ from cohortflow.plans.documents import LOAD_STUDENT_DOCS_SQL
 from cohortflow.session import new_run_dir
 from cohortflow.sources.documents import TYPED_DOCUMENT, parse_documents, quarantined_documents, \
     typed_documents
+from cohortflow.sources.store import path_exists
 from cohortflow.streaming.common import run_until_caught_up, table_stream
 
 QUARANTINE = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("body", T.StringType()),
@@ -39,6 +40,9 @@ def start_document_intake(spark: SparkSession, source_dir: str, out_dir: str,
 
 
 def read_landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows landed so far; none before the first arrival."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 

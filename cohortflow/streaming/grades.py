@@ -11,7 +11,7 @@ from cohortflow.functions.columns import SUM_DECIMALS
 from cohortflow.plans.grades import valid_grade
 from cohortflow.plans.survey_sql import exact_avg_sql
 from cohortflow.session import new_run_dir
-from cohortflow.streaming.common import read_partitioned, run_until_caught_up, table_stream, \
+from cohortflow.streaming.common import bucket_count, read_partitioned, run_until_caught_up, table_stream, \
     upsert_partitions
 
 RUNNING = T.StructType([
@@ -19,8 +19,6 @@ RUNNING = T.StructType([
     T.StructField("n_valid", T.LongType()), T.StructField("grade_sum", T.LongType()),
     T.StructField("bucket", T.IntegerType())])
 RUNNING_COLUMNS = ["student_id", "n_reports", "n_valid", "grade_sum"]
-# Student buckets of the running table; a batch rewrites only the buckets it touches.
-BUCKETS = 64
 MEANS = T.StructType([
     T.StructField("student_id", T.LongType()), T.StructField("n_reports", T.LongType()),
     T.StructField("avg_grade", T.DoubleType())])
@@ -45,8 +43,10 @@ def start_grade_report_means(spark: SparkSession, source_dir: str, out_dir: str,
         F.count(F.lit(1)).alias("n_reports"), F.count(g).alias("n_valid"),
         F.sum(F.round(g * F.lit(float(_SCALE))).cast("long")).alias("grade_sum"))
 
+    buckets = bucket_count(spark, f"{out_dir}/running")
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("bucket", F.pmod(F.xxhash64("student_id"), F.lit(BUCKETS)).cast("int"))
+        rows = batch.withColumn("bucket", F.pmod(F.xxhash64("student_id"), F.lit(buckets)).cast("int"))
         upsert_partitions(rows, ["student_id"], f"{out_dir}/running", ["bucket"], RUNNING, batch_id)
 
     return (totals.writeStream.outputMode("update").foreachBatch(upsert)

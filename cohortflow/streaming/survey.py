@@ -8,13 +8,26 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow import schemas
-from cohortflow.functions import lower_case_columns, nan_to_null
+from cohortflow.functions import is_true, lower_case_columns, nan_to_null
 from cohortflow.operators.positions import with_position
+from cohortflow.plans.phases import cohort_tests
+from cohortflow.plans.survey_sql import CURRENT_ROWS_CTE
 from cohortflow.session import new_run_dir
-from cohortflow.sources.store import CSV_OPTIONS, current_version, read_csv, write_csv, write_text_file
-from cohortflow.streaming.common import run_until_caught_up, table_stream
+from cohortflow.sources.store import CSV_OPTIONS, current_version, read_csv, read_current, write_csv, write_text_file
+from cohortflow.sources.survey import current_rows
+from cohortflow.streaming.common import (
+    bucket_count,
+    read_partitioned,
+    run_until_caught_up,
+    table_stream,
+    upsert_partitions,
+    write_batch_version,
+)
 
 SURVEY_LOWER = T.StructType([T.StructField(f.name.lower(), f.dataType) for f in schemas.SURVEY_RECORDS.fields])
+MEMBERS = T.StructType([T.StructField("student_id", T.LongType()), T.StructField("scholarship", T.BooleanType()),
+                        T.StructField("counseling", T.BooleanType()), T.StructField("sports", T.BooleanType()),
+                        T.StructField("bucket", T.IntegerType())])
 GRADE_ROWS = T.StructType([T.StructField("student_id", T.LongType()), T.StructField("grades", T.DoubleType())])
 LANDED = T.StructType([T.StructField("student_id", T.LongType()), T.StructField("grades", T.DoubleType()),
                        T.StructField("received_at", T.TimestampNTZType())])
@@ -85,7 +98,7 @@ def start_sorted_snapshot(spark: SparkSession, source_dir: str, out_dir: str,
         landed = s.read.schema(LANDED).parquet(landing).select(*LANDED.fieldNames())
         ranked = with_position(landed, snapshot_order(), "position")
         path = f"{out_dir}/snapshot/batch-{batch_id:012d}"
-        write_csv(ranked.orderBy("position"), path)
+        write_csv(ranked, path)
         write_text_file(s, f"{out_dir}/snapshot/_current", path)
 
     return (rows.writeStream.foreachBatch(publish)
@@ -94,7 +107,9 @@ def start_sorted_snapshot(spark: SparkSession, source_dir: str, out_dir: str,
 
 
 def current_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_csv(spark, current_version(spark, f"{out_dir}/snapshot"), SNAPSHOT)
+    """The last published snapshot; empty before the first arrival."""
+    path = current_version(spark, f"{out_dir}/snapshot")
+    return read_csv(spark, path, SNAPSHOT) if path else spark.createDataFrame([], SNAPSHOT)
 
 
 def stream_sorted_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -104,6 +119,45 @@ def stream_sorted_snapshot(spark: SparkSession, data_dir: str, out_dir: str | No
     return current_snapshot(spark, out_dir)
 
 
+def start_cohort_counts(spark: SparkSession, source_dir: str, out_dir: str,
+                        pattern: str | None = None) -> StreamingQuery:
+    """Keeps each student's cohorts and publishes the cohort sizes after every batch.
+
+    The state store holds the last form of each student, so late, repeated and
+    replacing forms give the same cohorts in any order of arrival.
+    """
+    forms = lower_case_columns(current_rows(table_stream(spark, source_dir, "survey_records", pattern)))
+    members = forms.select("student_id", *[is_true(test).alias(name) for name, test in cohort_tests().items()])
+    table = f"{out_dir}/cohort_members"
+    buckets = bucket_count(spark, table)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("bucket", F.pmod(F.xxhash64("student_id"), F.lit(buckets)).cast("int"))
+        upsert_partitions(rows, ["student_id"], table, ["bucket"], MEMBERS, batch_id)
+        write_batch_version(cohort_sizes(read_partitioned(batch.sparkSession, table, MEMBERS, MEMBERS.fieldNames())),
+                            f"{out_dir}/cohort_counts", batch_id)
+
+    return (members.writeStream.outputMode("update").foreachBatch(publish)
+            .option("checkpointLocation", f"{out_dir}/_checkpoints/cohort_counts")
+            .trigger(availableNow=True).start())
+
+
+def cohort_sizes(members: DataFrame) -> DataFrame:
+    """Three rows, one for each cohort, with the number of students in it."""
+    names = list(cohort_tests())
+    sizes = members.agg(*[F.count_if(n).alias(n) for n in names])
+    pairs = [F.struct(F.lit(n).alias("cohort"), F.col(n).alias("n_students")) for n in names]
+    return sizes.select(F.inline(F.array(*pairs)))
+
+
+def stream_cohort_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sizes of the scholarship, counseling and sports cohorts after every form has arrived."""
+    out_dir = out_dir or new_run_dir(spark, "stream_cohort_counts")
+    run_until_caught_up(start_cohort_counts(spark, data_dir, out_dir))
+    counts = read_current(spark, f"{out_dir}/cohort_counts")
+    return counts if counts is not None else cohort_sizes(spark.createDataFrame([], MEMBERS))
+
+
 STREAM_TOP_PERFORMERS_SQL = """
 SELECT Student_ID AS student_id, Study_Hours_Per_Day AS study_hours_per_day,
        Extracurricular_Hours_Per_Day AS extracurricular_hours_per_day, Sleep_Hours_Per_Day AS sleep_hours_per_day,
@@ -124,8 +178,17 @@ SELECT *, row_number() OVER (ORDER BY grades DESC NULLS LAST, student_id NULLS L
 FROM s
 """
 
+STREAM_COHORT_COUNTS_SQL = CURRENT_ROWS_CTE + """
+SELECT 'scholarship' AS cohort, COUNT(*) FILTER (WHERE Grades >= 7) AS n_students FROM current_rows
+UNION ALL
+SELECT 'counseling', COUNT(*) FILTER (WHERE Stress_Level IN ('Moderate', 'High')) FROM current_rows
+UNION ALL
+SELECT 'sports', COUNT(*) FILTER (WHERE Physical_Activity_Hours_Per_Day >= 5) FROM current_rows
+"""
+
 # The jobs of this module, each a function of (spark, data_dir).
 JOBS = (
+    "stream_cohort_counts",
     "stream_top_performers",
     "stream_grades",
     "stream_sorted_snapshot",

@@ -36,7 +36,7 @@ def test_grade_ids_same_at_any_parallelism(spark, sf_small):
     assert a == b and sorted(a.values()) == list(range(1, len(a) + 1))
 
 
-def test_clustered_files_hold_disjoint_ranges(spark, sf_small, scratch):
+def test_clustered_files_share_at_most_one_value(spark, sf_small, scratch):
     df = activity.cluster_activities_by_study_hours(spark, sf_small, out_dir=scratch, n_files=6)
     assert df.count() == spark.read.parquet(f"{sf_small}/activity_log.parquet").count()
     ranges, special = [], 0
@@ -50,7 +50,7 @@ def test_clustered_files_hold_disjoint_ranges(spark, sf_small, scratch):
         if values:
             ranges.append((min(values), max(values)))
     ranges.sort()
-    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:])), ranges
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:])), ranges
     assert special >= 1
 
 
@@ -144,13 +144,12 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, sf_small):
     assert "ReadSchema: struct<entry_id:bigint,student_id:bigint,study_hours:double>" in scan
 
 
-def test_gender_ids_same_when_dimension_exceeds_broadcast_cap(spark, sf_small):
+def test_gender_ids_are_gap_free_at_any_partitioning(spark, sf_small):
     from cohortflow.sources.survey import read_current_rows
     current = read_current_rows(spark, sf_small)
-    small = {r["gender_name"]: r["gender_id"] for r in relational.gender_dimension(current).collect()}
-    large = {r["gender_name"]: r["gender_id"]
-             for r in relational.gender_dimension(current, max_broadcast_rows=1).collect()}
-    assert small == large and sorted(small.values()) == list(range(1, len(small) + 1))
+    one, many = ({r["gender_name"]: r["gender_id"] for r in relational.gender_dimension(current.repartition(n)).collect()}
+                 for n in (1, 7))
+    assert one == many and sorted(one.values()) == list(range(1, len(one) + 1))
 
 
 def test_file_count_follows_input_size(spark, sf_small):
@@ -166,12 +165,12 @@ def test_skew_safe_join_spreads_a_key_with_a_third_of_the_rows(spark):
         F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 997 + 2).cast("long").alias("k"),
         F.col("id").alias("v"))
     dim = spark.range(1, 1000).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
-    assert hot_keys(facts, "k") == [1]
-    joined = skew_safe_join(facts, dim, "k", salts=8)
+    assert [tuple(r) for r in hot_keys(facts, "k", 8).collect()] == [(1, 3)]
+    joined = skew_safe_join(facts, dim, "k", parts=8)
     plain = facts.join(dim, "k")
     assert sorted(map(tuple, joined.select("k", "v", "w").collect())) == \
         sorted(map(tuple, plain.select("k", "v", "w").collect()))
-    assert hot_keys(dim, "k") == []
+    assert hot_keys(dim, "k", 8).isEmpty()
     saved = {k: spark.conf.get(k, None) for k in ("spark.sql.adaptive.coalescePartitions.enabled",
                                                   "spark.sql.autoBroadcastJoinThreshold",
                                                   "spark.sql.adaptive.autoBroadcastJoinThreshold")}
@@ -179,9 +178,9 @@ def test_skew_safe_join_spreads_a_key_with_a_third_of_the_rows(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-        joined = skew_safe_join(facts, dim, "k", salts=8)
+        joined = skew_safe_join(facts, dim, "k", parts=8)
         plan = joined._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin [k" in plan and "_salt" in plan
+        assert "_salt" in plan
         spread = joined.where("k = 1").select(F.spark_partition_id().alias("p")).distinct().count()
         assert spread > 1
     finally:

@@ -7,7 +7,6 @@ from pyspark.sql import types as T
 
 from cohortflow import schemas
 from cohortflow.operators.frames import run_sql, union_by_name
-from cohortflow.operators.joins import checked_broadcast
 from cohortflow.operators.mutations import insert_rows
 from cohortflow.sources import store
 from cohortflow.sources.documents import document_text, to_documents
@@ -26,8 +25,6 @@ def test_csv_round_trip_keeps_spaces_commas_and_nulls(spark, scratch):
     store.write_csv(docs, f"{scratch}/with_header")
     back = store.read_csv(spark, f"{scratch}/with_header", schemas.STUDENT_DOCUMENT)
     expected = docs.collect()
-    # CSV cannot tell empty text from NULL on the way back: both read as NULL.
-    expected[2] = expected[2].asDict() | {"gender": None}
     assert [tuple(r) for r in sorted(back.collect(), key=lambda r: r[0])] == \
         [tuple(r.values()) if isinstance(r, dict) else tuple(r) for r in expected]
     store.write_csv(docs, f"{scratch}/no_header", header=False)
@@ -36,7 +33,7 @@ def test_csv_round_trip_keeps_spaces_commas_and_nulls(spark, scratch):
 
 
 def test_csv_inferred_and_string_scans(spark, scratch):
-    store.write_csv(_docs(spark), f"{scratch}/csv", single_file=True)
+    store.write_csv(_docs(spark).coalesce(1), f"{scratch}/csv")
     assert len([f for f in os.listdir(f"{scratch}/csv") if f.endswith(".csv")]) == 1
     inferred = store.read_csv_inferred(spark, f"{scratch}/csv")
     assert dict(inferred.dtypes)["grades"] == "double" and dict(inferred.dtypes)["student_id"] == "int"
@@ -54,7 +51,7 @@ def test_csv_folders_read_one_by_one_and_empty_ones_skipped(spark, scratch):
                                  {"ten": schemas.STUDENT_DOCUMENT, "two": narrow, "empty": narrow})
     assert set(frames) == {"ten", "two"}
     stacked = union_by_name(frames.values())
-    assert stacked.count() == 6 and stacked.where("gender IS NULL").count() == 4
+    assert stacked.count() == 6 and stacked.where("gender IS NULL").count() == 3
     assert union_by_name([], spark, narrow).count() == 0
 
 
@@ -99,18 +96,10 @@ def test_sql_over_named_frames_and_inserts(spark):
     assert out.first()["n"] == 3
 
 
-def test_checked_broadcast_marks_only_small_sides(spark):
-    small = checked_broadcast(spark.range(10), max_rows=100)
-    large = checked_broadcast(spark.range(10), max_rows=5)
-    joined_small = spark.range(1000).join(small, "id")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in joined_small
-    assert large.count() == 10
-
-
 def test_every_job_is_listed_once():
     from cohortflow.jobs import all_jobs
     jobs = all_jobs()
-    assert len(jobs) == 65 and all(callable(f) for f in jobs.values())
+    assert len(jobs) == 66 and all(callable(f) for f in jobs.values())
 
 
 def test_command_line_runs_a_job(spark, sf_tiny, scratch):
