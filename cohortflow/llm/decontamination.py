@@ -151,8 +151,9 @@ def _automata(items: DataFrame, window: int, block_bytes: int) -> list:
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(blocks)) == block).toArrow()
         words = split_words(*text_bytes(own["text"]), ALNUM)
-        parts = zip(own["name"].to_pylist(), np.split(words.hashes, words.offsets[1:-1]), strict=True)
-        out.append(spark.sparkContext.broadcast(Automaton([p for p in parts if len(p[1])], window)))
+        parts = [(name, words.hashes[a:b]) for name, a, b in
+                 zip(own["name"].to_pylist(), words.offsets[:-1], words.offsets[1:], strict=True) if b > a]
+        out.append(spark.sparkContext.broadcast(Automaton(parts, window)))
     return out
 
 

@@ -127,8 +127,9 @@ def build_index(labelled: DataFrame) -> Index:
     """
     sizes = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
     toxic, other = sizes.get(1, 0), sizes.get(0, 0)
-    share = (F.col("toxic") + 0.5) / (toxic + 1), (F.col("other") + 0.5) / (other + 1)
-    strong = _count_terms(labelled).where((F.col("toxic") >= max(3, toxic // 1000)) & (share[0] >= LIFT * share[1]))
+    sure = F.col("toxic") - 2 * F.sqrt("toxic")  # two deviations below what was seen, so that chance doesn't make terms
+    share = sure / (toxic + 1), (F.col("other") + 0.5) / (other + 1)
+    strong = _count_terms(labelled).where(share[0] >= LIFT * share[1])
     chosen = strong.orderBy(F.desc(share[0] - share[1]), "term").limit(TERMS).toArrow() if toxic and other else None
     terms = chosen["term"].to_numpy().view(np.uint64) if chosen else np.zeros(0, np.uint64)
     order = np.argsort(terms)
