@@ -35,6 +35,8 @@ COUNTS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 WIDTHS = np.array([64, *60 // COUNTS[1:]])
 #: Bit lengths of 16-bit numbers.
 _BITS = np.frexp(np.arange(1 << 16))[1].astype(np.uint8)
+#: Documents that are encoded at once and share a frame; it bounds the memory.
+SLICE = 2500
 #: Appended to every document.
 END = 0
 
@@ -143,7 +145,7 @@ _LETTER, _SIGN = _bytes((65, 91), (97, 123)), _bytes((33, 48), (58, 65), (91, 97
 class Encoder:
     """Encodes texts, each distinct part of them once, and remembers a bounded number of parts."""
 
-    def __init__(self, tokenizer_file: str, most: int = 2_000_000) -> None:
+    def __init__(self, tokenizer_file: str, most: int = 1_000_000) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
@@ -197,9 +199,7 @@ def write_ids(docs: DataFrame, tokenizer_file: str, folder: str) -> DataFrame:
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int]]:
         out, total = None, 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(lo, SLICE) for b in batches for lo in range(0, b.num_rows, SLICE)):
             if out is None:
                 first = batch.column(0)[0].as_py()
                 file, out = create(folder, "ids.s8b")
