@@ -31,7 +31,9 @@ LEAVES = 1_000_000
 START, END = 0xFE, 0xFF
 SYMBOLS = 255
 #: Positions that are looked up at once.
-BLOCK = 1 << 20
+BLOCK = 1 << 19
+#: Documents whose words are packed and scored at once; it bounds the memory.
+SLICE = 2000
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -72,7 +74,7 @@ class Table:
     """Finds the place of 64-bit keys in an array by open addressing."""
 
     def __init__(self, keys: np.ndarray) -> None:
-        bits = max(int(len(keys) * 3).bit_length(), 4)
+        bits = max(int(len(keys) * 2).bit_length(), 4)
         self.shift = np.uint64(64 - bits)
         self.mask = (1 << bits) - 1
         self.keys, self.places = np.full(1 << bits, _EMPTY), np.full(1 << bits, -1, np.int32)
@@ -238,7 +240,7 @@ def _pack_words(docs: DataFrame, levels: list[Level], parts: int) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        for number, batch in enumerate(batches):
+        for number, batch in enumerate(b.slice(lo, SLICE) for b in batches for lo in range(0, b.num_rows, SLICE)):
             words = split_words(*text_bytes(batch.column(1)), NOT_WHITE)
             held = batch.column(2).to_numpy(zero_copy_only=False)
             n = np.diff(words.offsets)
