@@ -33,7 +33,7 @@ SYMBOLS = 255
 #: Positions that are looked up at once.
 BLOCK = 1 << 19
 #: Documents whose words are packed and scored at once; it bounds the memory.
-SLICE = 2000
+SLICE = 1000
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -178,8 +178,8 @@ def learn(docs: DataFrame, leaves: int = LEAVES) -> list[Level]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             framed, _ = _framed(*text_bytes(batch.column(0)))
-            for lo in range(0, len(framed), 4 * BLOCK):
-                some, n = np.unique(_grams(framed, lo, min(lo + 4 * BLOCK, len(framed))), return_counts=True)
+            for lo in range(0, len(framed), 2 * BLOCK):
+                some, n = np.unique(_grams(framed, lo, min(lo + 2 * BLOCK, len(framed))), return_counts=True)
                 keys, counts = _merge(np.concatenate([keys, some]), np.concatenate([counts, n]))
         for lo in range(0, len(keys), 100_000):
             yield pa.RecordBatch.from_arrays([pa.array(a[lo:lo + 100_000]) for a in (keys.view(np.int64), counts)], ["gram", "n"])
