@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OPS = ("insert", "update", "delete")
@@ -29,11 +29,15 @@ def normalized_op(op: str | Column = "op") -> Column:
     return F.lower(F.trim(c))
 
 
-def change_events(changes: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
-    """Known-op changes as events: key, ord, op, fields (ord sorts after starting rows)."""
+def ordered_changes(changes: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """Changes of any op as events: key, ord, op, fields (ord sorts after starting rows)."""
     ord_ = F.struct(F.lit(1).alias("stage"), F.col("changed_at").alias("at"), F.col("change_id").alias("id"))
-    return changes.select(key, ord_.alias("ord"), normalized_op().alias("op"), *fields) \
-        .where(F.col("op").isin(*OPS))
+    return changes.select(key, ord_.alias("ord"), normalized_op().alias("op"), *fields)
+
+
+def change_events(changes: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """The events of known ops."""
+    return ordered_changes(changes, key, fields).where(F.col("op").isin(*OPS))
 
 
 def starting_events(rows: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
@@ -43,15 +47,18 @@ def starting_events(rows: DataFrame, key: str, fields: Sequence[str]) -> DataFra
     return rows.select(key, ord_.alias("ord"), F.lit("insert").alias("op"), *fields)
 
 
-def summary_columns(fields: Sequence[str]) -> list[Column]:
-    """Aggregates giving, per key, the base event and each field's last update."""
+def summary_maxima(fields: Sequence[str]) -> dict[str, Column]:
+    """Maxima giving, per key, the base event and each field's last update, by name."""
     op = F.col("op")
-    base = F.max(F.when(op.isin("insert", "delete"),
-                        F.struct("ord", "op", *fields))).alias("base")
-    lasts = [F.max(F.when((op == "update") & F.col(f).isNotNull(),
-                          F.struct(F.col("ord"), F.col(f).alias("v")))).alias(f"last_{f}")
-             for f in fields]
-    return [base, *lasts]
+    base = F.max(F.when(op.isin("insert", "delete"), F.struct("ord", "op", *fields)))
+    lasts = {f"last_{f}": F.max(F.when((op == "update") & F.col(f).isNotNull(),
+                                       F.struct(F.col("ord"), F.col(f).alias("v"))))
+             for f in fields}
+    return {"base": base, **lasts}
+
+
+def summary_columns(fields: Sequence[str]) -> list[Column]:
+    return [maximum.alias(name) for name, maximum in summary_maxima(fields).items()]
 
 
 def summarize(events: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
@@ -89,3 +96,39 @@ def merge_changes(rows: DataFrame, changes: DataFrame, key: str, fields: Sequenc
     """Applies every known-op change to ``rows``; unknown ops are ignored here."""
     events = starting_events(rows, key, fields).unionByName(change_events(changes, key, fields))
     return finalize(summarize(events, key, fields), key, fields)
+
+
+def trace_changes(rows: DataFrame, changes: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """Every change with its key's row just before and just after it.
+
+    Columns: key, ord (``ord.at`` and ``ord.id`` name the change), op, existed_before, old_* and
+    exists_after, new_* for each field; values are NULL without a row. Changes of other ops, and
+    updates or deletes without a row, are listed and change nothing. Each ``change_id`` must be
+    there once.
+
+    Events are sorted into ranges, so that a key with very many changes is spread over several
+    tasks. Each range keeps running summaries, to which those of the key's earlier ranges are added.
+    """
+    changed = rows.join(changes.select(key).distinct(), key, "left_semi")
+    events = starting_events(changed, key, fields).unionByName(ordered_changes(changes, key, fields))
+    ranges = events.orderBy(key, "ord").withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    names = list(summary_maxima(fields))
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranges.groupBy("_range", key).agg(*summary_columns(fields)).select(
+        "_range", key, *[F.max(n).over(earlier).alias(f"_carried_{n}") for n in names])
+    running = Window.partitionBy("_range", key).orderBy("ord")
+    frames = {"_before": running.rowsBetween(Window.unboundedPreceding, -1),
+              "_after": running.rowsBetween(Window.unboundedPreceding, Window.currentRow)}
+    traced = ranges.select("*", *[maximum.over(frame).alias(f"{side}_{n}") for side, frame in frames.items()
+                                  for n, maximum in summary_maxima(fields).items()])
+    traced = traced.join(carried, ["_range", key]).where("ord.stage = 1")
+
+    def state(side: str, exists: str, prefix: str) -> list[Column]:
+        base, *lasts = (F.greatest(f"{side}_{n}", f"_carried_{n}") for n in names)
+        present = F.coalesce(base["op"] == "insert", F.lit(False))
+        return [present.alias(exists),
+                *[F.when(present, F.when(last["ord"] > base["ord"], last["v"]).otherwise(base[f])).alias(prefix + f)
+                  for f, last in zip(fields, lasts, strict=True)]]
+
+    return traced.select(key, "ord", "op", *state("_before", "existed_before", "old_"),
+                         *state("_after", "exists_after", "new_"))

@@ -88,13 +88,17 @@ def _missing(c: str) -> Column:
     return F.col(c).isNull() | (_trimmed(c) == "") | (F.col(c) == F.lit(MISSING_TEXT))
 
 
+def typed_student_id() -> Column:
+    """The typed cell ``student_id`` as a whole number, NULL if it can't be read."""
+    sid = _trimmed("student_id")
+    return F.when(~_missing("student_id") & sid.rlike(WHOLE_NUMBER),
+                  F.regexp_extract(sid, r"^([+-]?[0-9]+)", 1).try_cast("long"))
+
+
 def type_text_rows(rows: DataFrame) -> DataFrame:
     """Adds typed values and ``failing_column`` (NULL when every cell reads)."""
-    sid = _trimmed("student_id")
-    sid_ok = ~_missing("student_id") & sid.rlike(WHOLE_NUMBER)
-    sid_value = F.regexp_extract(sid, r"^([+-]?[0-9]+)", 1).try_cast("long")
-    typed = {"student_id": F.when(sid_ok, sid_value)}
-    failing = F.when(~sid_ok | sid_value.isNull(), F.lit("student_id"))
+    typed = {"student_id": typed_student_id()}
+    failing = F.when(typed["student_id"].isNull(), F.lit("student_id"))
     for c in [*schemas.HOURS_PER_DAY, "grades"]:
         ok = _missing(c) | _trimmed(c).rlike(PLAIN_DECIMAL)
         failing = failing.when(~ok, F.lit(c))
