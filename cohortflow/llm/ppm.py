@@ -6,18 +6,23 @@ for after the next shorter one, where the bytes that the longer context has seen
 Counts come from all training documents. Since they are fixed while documents are scored, the
 cost of a byte depends only on its context, and is looked up for a whole batch at once.
 
-Beside it stands the score of a plain word model with exact counts. Words and counts travel
-in packed arrays, one row for each batch of documents and share of the words.
+Beside it stands the score of a plain word model with exact counts. Documents are dealt into
+batches of bounded size. Each batch asks once for each of its distinct words, so a frequent word
+has one row per batch and not one per document, and no task holds more than a batch's answers.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType, StructType
 
 from cohortflow.llm.text import LOWER, NOT_WHITE, part_of, split_words, text_bytes
 from cohortflow.session import new_run_dir, shuffle_partitions
@@ -32,7 +37,9 @@ START, END = 0xFE, 0xFF
 SYMBOLS = 255
 #: Positions that are looked up at once.
 BLOCK = 1 << 19
-#: Documents whose words are packed and scored at once; it bounds the memory.
+#: Bytes of text in a batch of documents.
+BATCH_BYTES = 1 << 25
+#: Rows that are read at once; it bounds the memory.
 SLICE = 1000
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -228,88 +235,84 @@ class _Top:
 
 
 _TOP = _Top()
-_PACKED = "part int, batch long, words binary, trained binary, spread binary, rows binary, times binary, docs binary"
-_SUMS = "batch long, sums binary, known binary, docs binary, vocabulary long, tokens long"
-_DOC = np.dtype([("doc_id", "<i8"), ("held_out", "?"), ("n_tokens", "<i8"), ("score", "<f8")])
+#: Set in the keys of words. The end of a text is the word 1.
+_WORD = np.uint64(1 << 63)
+_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, sums double, score double"
 
 
-def _pack_words(docs: DataFrame, levels: list[Level], parts: int) -> DataFrame:
-    """For each batch of documents and share of the words, which documents have which words."""
-    shared = docs.sparkSession.sparkContext.broadcast(levels)
+def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the number of the batch that each document belongs to."""
+    from pyspark import TaskContext
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
+    first, size = TaskContext.get().partitionId() << 32, 0
+    for rows in batches:
+        _, offsets = text_bytes(rows.column("text"))
+        number = first + (size + offsets[:-1]) // BATCH_BYTES
+        size += int(offsets[-1])
+        yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(number, pa.int64())], [*rows.schema.names, "batch"])
 
-        for number, batch in enumerate(b.slice(lo, SLICE) for b in batches for lo in range(0, b.num_rows, SLICE)):
-            words = split_words(*text_bytes(batch.column(1)), NOT_WHITE)
-            held = batch.column(2).to_numpy(zero_copy_only=False)
+
+def _by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """The rows of each batch of documents, a slice at a time."""
+    def slices() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for rows in batches:
+            names = rows.column("batch").to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(names)) + 1).tolist(), len(names)]
+            for a, b in itertools.pairwise(edges):
+                for lo in range(a, b, SLICE):
+                    yield int(names[lo]), rows.slice(lo, min(SLICE, b - lo))
+
+    for name, group in itertools.groupby(slices(), itemgetter(0)):
+        yield name, (rows for _, rows in group)
+
+
+def _keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of all texts and how often each occurs."""
+    hashes = split_words(*text_bytes(column), NOT_WHITE).hashes | _WORD
+    keys, counts = np.unique(hashes, return_counts=True)
+    return np.append(keys, _WORD | np.uint64(1)), np.append(counts, len(column))
+
+
+def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch of documents its distinct keys, and how often each occurs in training texts."""
+    for name, group in _by_batch(batches):
+        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for rows in group:
+            held = rows.column("held_out")
+            for texts, weight in ((rows.filter(pc.invert(held)), 1), (rows.filter(held), 0)):
+                if texts.num_rows:
+                    some, n = _keys(texts.column("text"))
+                    keys, counts = _merge(np.concatenate([keys, some]), np.concatenate([counts, n * weight]))
+        for lo in range(0, len(keys), 100_000):
+            own = keys[lo:lo + 100_000].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), name)), pa.array(own), pa.array(counts[lo:lo + 100_000])],
+                                             ["batch", "key", "n"])
+
+
+def _answer(batches: Iterator[pa.RecordBatch], levels: list[Level]) -> Iterator[pa.RecordBatch]:
+    """Scores each batch of documents; the values of its keys come before its texts."""
+    for _, group in _by_batch(batches):
+        keys, values, table = [], [], None
+        for rows in group:
+            is_text = pc.is_null(rows.column("key"))
+            if table is None:
+                known = rows.filter(pc.invert(is_text))
+                keys.append(known.column("key").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
+                values.append(known.column("value").to_numpy(zero_copy_only=False).astype(np.float64))
+            texts = rows.filter(is_text)
+            if not texts.num_rows:
+                continue
+            if table is None:
+                table, value = Table(np.concatenate(keys)), np.concatenate(values)
+            words = split_words(*text_bytes(texts.column("text")), NOT_WHITE)
             n = np.diff(words.offsets)
-            docs = np.zeros(len(n), _DOC)
-            docs["doc_id"], docs["held_out"], docs["n_tokens"] = batch.column(0).to_numpy(zero_copy_only=False), held, n + 1
-            docs["score"] = score_texts(shared.value, batch.column(1))
-            rows = np.concatenate([np.repeat(np.arange(len(n)), n), np.arange(len(n))]).astype(np.uint32)
-            keys = np.concatenate([words.hashes, np.ones(len(n), np.uint64)])  # the end of a text is the word 1
-            order = np.argsort(keys, kind="stable")
-            keys, rows = keys[order], rows[order]
-            pair = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])])[:len(keys)])
-            times, keys, rows = np.diff(pair, append=len(keys)).astype(np.uint32), keys[pair], rows[pair]
-            word = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
-            trained = np.add.reduceat(np.where(held[rows], 0, times), word) if len(word) else times
-            spread = np.diff(word, append=len(keys)).astype(np.uint32)
-            cuts = np.searchsorted(keys[word], np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts))
-            edges = [0, *cuts.tolist(), len(word)]
-            out = []
-            for part, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-                x, y = (word[i] if i < len(word) else len(keys) for i in (a, b))
-                arrays = keys[word[a:b]], trained[a:b].astype(np.int64), spread[a:b], rows[x:y], times[x:y]
-                out.append((part, TaskContext.get().partitionId() << 32 | number, *(v.tobytes() for v in arrays),
-                            docs.tobytes() if part == 0 else None))
+            own, end = value[table.find(words.hashes | _WORD)], value[table.find(np.array([_WORD | np.uint64(1)]))]
+            text = np.repeat(np.arange(len(n)), n)  # a word that was seen in training has a value over 0
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*out, strict=True), [pa.int32(), pa.int64(), *[pa.binary()] * 6], strict=True)],
-                names=_PACKED.replace(",", "").split()[::2])
-
-    return docs.mapInArrow(work, _PACKED)
-
-
-def _add_up_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts the words of a share over all batches, and gives each document the sum of their logarithms."""
-    held = [row for batch in batches for row in batch.to_pylist()]
-    if not held:
-        return
-    words = [np.frombuffer(r["words"], np.uint64) for r in held]
-    keys, counts = _merge(np.concatenate(words), np.concatenate([np.frombuffer(r["trained"], np.int64) for r in held]))
-    totals = int(np.count_nonzero(counts)), int(counts.sum())
-    for row, own in zip(held, words, strict=True):
-        count = np.repeat(counts[np.searchsorted(keys, own)], np.frombuffer(row["spread"], np.uint32))
-        rows, times = (np.frombuffer(row[c], np.uint32) for c in ("rows", "times"))
-        sums = np.bincount(rows, np.log10(count + 0.5) * times)
-        known = np.bincount(rows, times * (count > 0)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([row["batch"]]), pa.array([sums.tobytes()], pa.binary()), pa.array([known.tobytes()], pa.binary()),
-             pa.array([row["docs"]], pa.binary()), *(pa.array([t]) for t in totals)], _SUMS.replace(",", "").split()[::2])
-        totals = 0, 0
-
-
-def _per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds up the shares of each batch of documents."""
-    docs, sums = {}, {}
-    for batch in batches:
-        for row in batch.to_pylist():
-            if row["docs"] is not None:
-                docs[row["batch"]] = np.frombuffer(row["docs"], _DOC)
-            new = np.frombuffer(row["sums"], np.float64), np.frombuffer(row["known"], np.int64)
-            old = sums.get(row["batch"], new)
-            if old is not new:
-                long, short = (old, new) if len(old[0]) >= len(new[0]) else (new, old)
-                long = tuple(a.copy() for a in long)
-                for a, b in zip(long, short, strict=True):
-                    a[:len(b)] += b
-                new = long
-            sums[row["batch"]] = new
-    for name, own in docs.items():
-        yield pa.RecordBatch.from_arrays(
-            [*(pa.array(own[c]) for c in _DOC.names), *map(pa.array, sums[name])],
-            ["doc_id", "held_out", "n_tokens", "score", "sums", "n_known"])
+                [texts.column("doc_id"), texts.column("held_out"), pa.array(n + 1),
+                 pa.array(np.bincount(text, own > 0, len(n)).astype(np.int64) + (end > 0)),
+                 pa.array(np.bincount(text, own, len(n)) + end), pa.array(score_texts(levels, texts.column("text")))],
+                _SCORES.replace(",", "").split()[::2])
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -319,16 +322,23 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     train_tokens, base_score (log10 probability under the word counts), score (that under the
     trie). A null text is empty and has its end alone. Case of A-Z doesn't matter.
     """
-    spark, parts = docs.sparkSession, shuffle_partitions(docs.sparkSession)
-    docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    levels = learn(docs.where("not held_out"))
-    folder = new_run_dir(spark, "word_sums")
-    packed = _pack_words(docs, levels, parts).repartition(parts, "part")
-    packed.mapInArrow(_add_up_words, _SUMS).write.parquet(folder)
-    sums = spark.read.parquet(folder)
-    total = sums.agg(F.coalesce(F.sum("vocabulary"), F.lit(0)).alias("v"), F.coalesce(F.sum("tokens"), F.lit(0)).alias("n")).first()
-    rows = sums.select("batch", "sums", "known", "docs").repartition(parts, "batch").mapInArrow(
-        _per_document, "doc_id long, held_out boolean, n_tokens long, score double, sums double, n_known long")
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "code_lengths")
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    levels = spark.sparkContext.broadcast(learn(docs.where("not held_out")))
+    docs = stored("texts", docs.mapInArrow(_deal, StructType([*docs.schema]).add("batch", LongType())))
+    asked = stored("asked", docs.mapInArrow(_ask, "batch long, key long, n long"))
+    counts = stored("counts", asked.groupBy("key").agg(F.sum("n").alias("n")))
+    total = counts.agg(F.count_if(F.col("n") > 0).alias("v"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
+    values = counts.select("key", F.log10(F.col("n") + 0.5).alias("value"))
+    answers = asked.select("batch", "key").join(values, "key")
+    rows = answers.unionByName(docs, allowMissingColumns=True).repartition(shuffle_partitions(spark), "batch")
+    rows = rows.sortWithinPartitions("batch", F.col("key").asc_nulls_last())
+    rows = rows.mapInArrow(lambda batches: _answer(batches, levels.value), _SCORES)
     below = float(np.log10(total["n"] + 0.5 * (total["v"] + 1)))
     return rows.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total["n"]).cast("long").alias("train_tokens"),
                        (F.col("sums") - F.col("n_tokens") * below).alias("base_score"), "score")

@@ -107,6 +107,15 @@ def test_partial_matching_equals_a_plain_version(spark, prose):
         assert rows[i]["train_tokens"] == total
 
 
+def test_a_frequent_word_has_one_row_per_batch_of_documents():
+    texts = ["the cat", "the the", None, "the end"] * 500
+    rows = pa.RecordBatch.from_pydict({"doc_id": range(2000), "text": texts, "held_out": [False, True, False, False] * 500,
+                                       "batch": [7] * 1000 + [8] * 1000})
+    asked = [r for batch in ppm._ask(iter([rows])) for r in batch.to_pylist() if r["key"] < 0]
+    assert len(asked) == 2 * 4  # the, cat, end and the end of a text
+    assert sorted(r["n"] for r in asked if r["batch"] == 7) == [250, 250, 500, 750]
+
+
 @pytest.mark.parametrize("top", [1, 2, 50_000, 2**40, 2**63])
 def test_packed_blocks_give_back_every_id(top):
     draw = np.random.default_rng(top % 97)
