@@ -3,12 +3,14 @@
 The model is a trie of byte contexts: how often each byte follows the up to ``ORDER`` bytes
 before it. A byte that was never seen after the longest context costs an escape and is looked
 for after the next shorter one, where the bytes that the longer context has seen are excluded.
-Counts come from all training documents. Since they are fixed while documents are scored, the
-cost of a byte depends only on its context, and is looked up for a whole batch at once.
+Counts come from all training documents, and none is left out. Since they are fixed while
+documents are scored, the cost of a byte depends only on its context. The trie is never in one
+place: each task builds the branches for its share of the last ``SHARED`` + 1 bytes of context.
 
 Beside it stands the score of a plain word model with exact counts. Documents are dealt into
-batches of bounded size. Each batch asks once for each of its distinct words, so a frequent word
-has one row per batch and not one per document, and no task holds more than a batch's answers.
+batches of bounded size. Each batch asks once for each of its distinct words and contexts, so a
+frequent one has one row per batch and not one per document, and no task holds more than a
+batch's answers.
 """
 
 from __future__ import annotations
@@ -30,15 +32,17 @@ from cohortflow.sources.tables import read_table
 
 #: Bytes of context.
 ORDER = 5
-#: Leaves of the trie at most; rarer ones are left out until it fits, whatever the corpus.
-LEAVES = 1_000_000
+#: Contexts of up to so many bytes are known to all tasks; there are at most 256 ** SHARED.
+SHARED = 2
+#: Bytes in context that one task looks at, about.
+BRANCHES = 1_000_000
 #: Bytes that UTF-8 never has stand before and after each text.
 START, END = 0xFE, 0xFF
 SYMBOLS = 255
 #: Positions that are looked up at once.
 BLOCK = 1 << 19
 #: Bytes of text in a batch of documents.
-BATCH_BYTES = 1 << 25
+BATCH_BYTES = 1 << 26
 #: Rows that are read at once; it bounds the memory.
 SLICE = 1000
 
@@ -130,10 +134,16 @@ def _log(x: np.ndarray) -> np.ndarray:
     return np.log10(np.maximum(x, 1e-300))
 
 
-def build(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
-    """The trie from the counts of bytes with ORDER bytes of context, longest contexts first."""
+def build(grams: np.ndarray, counts: np.ndarray, shared: tuple[np.ndarray, np.ndarray]) -> list[Level]:
+    """Branches of the trie, longest contexts first.
+
+    ``grams`` are bytes with ORDER bytes of context, all there are for some last SHARED + 1 bytes
+    of context; ``shared`` are all bytes with SHARED bytes of context.
+    """
     known = []
     for order in range(ORDER, -1, -1):
+        if order == SHARED:
+            grams, counts = shared
         grams, counts = _merge(grams & np.uint64((1 << 8 * (order + 1)) - 1), counts)
         contexts, first = np.unique(grams >> np.uint64(8), return_index=True)
         total = np.add.reduceat(counts, first) if len(first) else counts
@@ -175,66 +185,43 @@ def costs(levels: list[Level], grams: np.ndarray) -> np.ndarray:
     return out
 
 
-def learn(docs: DataFrame, leaves: int = LEAVES) -> list[Level]:
-    """Counts all texts and returns the trie.
+def _branch_costs(batches: Iterator[pa.RecordBatch], shared: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The cost of every byte in context, of those that only texts to be scored have too."""
+    held = list(batches)
+    if not held:
+        return
+    grams, counts = (np.concatenate([rows.column(c).to_numpy() for rows in held]) for c in ("key", "n"))
+    seen = counts > 0
+    levels = build(grams[seen].view(np.uint64), counts[seen], shared)
+    for lo in range(0, len(grams), BLOCK):
+        own = grams[lo:lo + BLOCK]
+        yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(costs(levels, own.view(np.uint64)))], ["key", "value"])
 
-    Each task adds up its own counts first. The least count that a leaf needs is the smallest
-    power of two with which ``leaves`` suffice, so what reaches the Spark driver is bounded.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
-            framed, _ = _framed(*text_bytes(batch.column(0)))
-            for lo in range(0, len(framed), 2 * BLOCK):
-                some, n = np.unique(_grams(framed, lo, min(lo + 2 * BLOCK, len(framed))), return_counts=True)
-                keys, counts = _merge(np.concatenate([keys, some]), np.concatenate([counts, n]))
-        for lo in range(0, len(keys), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(a[lo:lo + 100_000]) for a in (keys.view(np.int64), counts)], ["gram", "n"])
 
-    folder = new_run_dir(docs.sparkSession, "ppm_counts")
-    counted = docs.select("text").mapInArrow(count, "gram long, n long").where("gram != 0")
-    counted.groupBy("gram").agg(F.sum("n").alias("n")).write.parquet(folder)
-    grams = docs.sparkSession.read.parquet(folder)
-    sizes = grams.agg(*(F.count_if(F.col("n") >= 1 << i).alias(str(i)) for i in range(48))).first()
-    least = next(i for i in range(48) if sizes[i] <= leaves)
-    chosen = grams.where(F.col("n") >= 1 << least).toArrow()
-    return build(chosen["gram"].to_numpy().view(np.uint64), chosen["n"].to_numpy())
+def _gram_costs(grams: DataFrame) -> DataFrame:
+    """Columns key and value, the log10 probability of each byte in context, from their counts ``n``."""
+    spark = grams.sparkSession
+    short = grams.where("n > 0").groupBy(F.col("key").bitwiseAND((1 << 8 * (SHARED + 1)) - 1).alias("key")).agg(
+        F.sum("n").alias("n")).toArrow()
+    shared = spark.sparkContext.broadcast((short["key"].to_numpy().view(np.uint64), short["n"].to_numpy()))
+    parts = max(shuffle_partitions(spark), -(-grams.count() // BRANCHES))
+    branch = F.shiftright("key", 8).bitwiseAND((1 << 8 * (SHARED + 1)) - 1)
+    return grams.repartition(parts, branch).mapInArrow(lambda batches: _branch_costs(batches, shared.value), "key long, value double")
 
 
-def score_texts(levels: list[Level], column: pa.Array) -> np.ndarray:
+def _score_texts(table: Table, value: np.ndarray, column: pa.Array) -> np.ndarray:
     """The log10 probability of each text, its end included."""
     framed, offsets = _framed(*text_bytes(column))
     out, at = np.zeros(len(column)), offsets[:-1]
     for lo in range(0, len(framed), BLOCK):
         hi = min(lo + BLOCK, len(framed))
         grams = _grams(framed, lo, hi)
-        place = levels[0].grams.find(grams)
-        context = np.flatnonzero((place < 0) & (grams > 0))
-        value = np.where(grams > 0, _TOP.of(levels)[place], 0.0)
-        value[context] = costs(levels, grams[context])
+        cost = np.where(grams > 0, value[table.find(grams)], 0.0)
         first, last = np.searchsorted(at, lo, "right") - 1, np.searchsorted(at, hi, "left")
-        out[first:last] += np.add.reduceat(value, np.maximum(at[first:last], lo) - lo)
+        out[first:last] += np.add.reduceat(cost, np.maximum(at[first:last], lo) - lo)
     return out
 
 
-class _Top:
-    """The final cost of every byte that its longest context has seen, kept for one model at a time."""
-
-    def __init__(self) -> None:
-        self.levels, self.values = None, np.zeros(1)
-
-    def of(self, levels: list[Level]) -> np.ndarray:
-        if self.levels is not levels:
-            table = levels[0].grams
-            full = table.places >= 0
-            values = np.zeros(int(full.sum()) + 1)
-            context = levels[0].contexts.find(table.keys[full] >> np.uint64(8))
-            values[table.places[full]] = levels[0].count[table.places[full]] - levels[0].total[context]
-            self.levels, self.values = levels, values
-        return self.values
-
-
-_TOP = _Top()
 #: Set in the keys of words. The end of a text is the word 1.
 _WORD = np.uint64(1 << 63)
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, sums double, score double"
@@ -267,10 +254,13 @@ def _by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator
 
 
 def _keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words of all texts and how often each occurs."""
+    """The distinct words and bytes in context of all texts, and how often each occurs."""
     hashes = split_words(*text_bytes(column), NOT_WHITE).hashes | _WORD
-    keys, counts = np.unique(hashes, return_counts=True)
-    return np.append(keys, _WORD | np.uint64(1)), np.append(counts, len(column))
+    framed, _ = _framed(*text_bytes(column))
+    found = [np.unique(hashes, return_counts=True), (np.array([_WORD | np.uint64(1)]), np.array([len(column)]))]
+    found += [np.unique(_grams(framed, lo, min(lo + BLOCK, len(framed))), return_counts=True) for lo in range(0, len(framed), BLOCK)]
+    keys, counts = (np.concatenate(c) for c in zip(*found, strict=True))
+    return keys[keys > 0], counts[keys > 0]
 
 
 def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,7 +279,7 @@ def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["batch", "key", "n"])
 
 
-def _answer(batches: Iterator[pa.RecordBatch], levels: list[Level]) -> Iterator[pa.RecordBatch]:
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Scores each batch of documents; the values of its keys come before its texts."""
     for _, group in _by_batch(batches):
         keys, values, table = [], [], None
@@ -311,7 +301,7 @@ def _answer(batches: Iterator[pa.RecordBatch], levels: list[Level]) -> Iterator[
             yield pa.RecordBatch.from_arrays(
                 [texts.column("doc_id"), texts.column("held_out"), pa.array(n + 1),
                  pa.array(np.bincount(text, own > 0, len(n)).astype(np.int64) + (end > 0)),
-                 pa.array(np.bincount(text, own, len(n)) + end), pa.array(score_texts(levels, texts.column("text")))],
+                 pa.array(np.bincount(text, own, len(n)) + end), pa.array(_score_texts(table, value, texts.column("text")))],
                 _SCORES.replace(",", "").split()[::2])
 
 
@@ -329,16 +319,16 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    levels = spark.sparkContext.broadcast(learn(docs.where("not held_out")))
     docs = stored("texts", docs.mapInArrow(_deal, StructType([*docs.schema]).add("batch", LongType())))
     asked = stored("asked", docs.mapInArrow(_ask, "batch long, key long, n long"))
     counts = stored("counts", asked.groupBy("key").agg(F.sum("n").alias("n")))
-    total = counts.agg(F.count_if(F.col("n") > 0).alias("v"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
-    values = counts.select("key", F.log10(F.col("n") + 0.5).alias("value"))
+    words, grams = counts.where("key < 0"), counts.where("key > 0")
+    total = words.agg(F.count_if(F.col("n") > 0).alias("v"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
+    values = words.select("key", F.log10(F.col("n") + 0.5).alias("value")).union(_gram_costs(grams))
     answers = asked.select("batch", "key").join(values, "key")
     rows = answers.unionByName(docs, allowMissingColumns=True).repartition(shuffle_partitions(spark), "batch")
     rows = rows.sortWithinPartitions("batch", F.col("key").asc_nulls_last())
-    rows = rows.mapInArrow(lambda batches: _answer(batches, levels.value), _SCORES)
+    rows = rows.mapInArrow(_answer, _SCORES)
     below = float(np.log10(total["n"] + 0.5 * (total["v"] + 1)))
     return rows.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total["n"]).cast("long").alias("train_tokens"),
                        (F.col("sums") - F.col("n_tokens") * below).alias("base_score"), "score")

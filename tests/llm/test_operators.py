@@ -107,6 +107,14 @@ def test_partial_matching_equals_a_plain_version(spark, prose):
         assert rows[i]["train_tokens"] == total
 
 
+def test_sequences_seen_once_count_in_a_large_corpus(spark):
+    rare, rng = "ßþð ðþß", random.Random(4)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=1_100_000)), rare, rare]
+    rows = {r["doc_id"]: r["score"] for r in ppm.score_documents(_docs(spark, texts), F.col("doc_id") == 2).collect()}
+    # the first byte is one of two that began a text, each later one the only one after its context
+    assert rows[2] == pytest.approx(math.log10(1 / 4) + len(rare.encode()) * math.log10(1 / 2))
+
+
 def test_a_frequent_word_has_one_row_per_batch_of_documents():
     texts = ["the cat", "the the", None, "the end"] * 500
     rows = pa.RecordBatch.from_pydict({"doc_id": range(2000), "text": texts, "held_out": [False, True, False, False] * 500,
