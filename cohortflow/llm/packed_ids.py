@@ -15,6 +15,7 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -113,12 +114,13 @@ def unpack(words: np.ndarray, firsts: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _cuts(data: np.ndarray, offsets: np.ndarray, whole: list[bytes]) -> np.ndarray:
     """Where texts can be cut so that encoding the parts gives the ids of the whole.
 
     The tokenizer never joins what stands before a single space between two other characters
     with what stands after it, nor a letter with a sign that follows. Bytes that may belong to
-    other white space of Unicode are left alone.
+    other white space of Unicode are left alone, and so are the texts in ``whole``, which are
+    tokens of their own.
     """
     at = np.flatnonzero(data == 0x20)
     at = at[(at > 2) & (at < len(data) - 1)]
@@ -127,6 +129,9 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = _LETTER[data[:-1]] & _SIGN[data[1:]]
     cut[at] = ~(_WHITE[before] | _WHITE[after] | unsure)
+    for token in whole:
+        for found in re.finditer(re.escape(token), data):
+            cut[found.start() + 1:found.end()] = False
     cut[offsets] = True
     return np.flatnonzero(cut)
 
@@ -150,7 +155,7 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.whole = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.most = most
         self._forget()
 
@@ -168,7 +173,7 @@ class Encoder:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by ``END``, and the number of ids of each text."""
         data, offsets = text_bytes(column)
-        cuts = _cuts(data, offsets)
+        cuts = _cuts(data, offsets, self.whole)
         parts = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
         if len(self.parts) + len(parts.dictionary) > self.most:

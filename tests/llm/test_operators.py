@@ -138,7 +138,8 @@ def test_packed_files_hold_the_tokenizers_ids(spark):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(file)
-    texts = [*ODD, "it's 's  x,y .a b   c  ", "a  b , c"]
+    texts = [*ODD, "it's 's  x,y .a b   c  ", "a  b , c",
+             "a <|endoftext|> b", "x<|endoftext|>  <|endoftext|>y <|endo", "ftext|>"]
     found = packed_ids.read_ids(packed_ids.write_ids(_docs(spark, texts), file, new_run_dir(spark, "ids"))).collect()
     start = 0
     for row in sorted(found, key=lambda r: r["doc_id"]):
