@@ -32,6 +32,7 @@ BANDS, ROWS = 42, 6
 BASE = 1.02
 #: Documents that one task compares with each other.
 BLOCK_ROWS = 3000
+_ROW = "_row_number"
 
 _FACTORS = (seeded(BANDS * ROWS, 31) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (seeded(BANDS * ROWS, 37) >> np.uint64(32)).astype(np.uint32)
@@ -220,6 +221,15 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = SIMILARITY) -> DataFrame:
-    """One document of each group of near copies, with all its columns unchanged."""
-    kept = group_similar(docs, width, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of each group of near copies, that with the smallest doc_id, with all its columns unchanged.
+
+    Every row takes part on its own, also one that repeats a doc_id or has none; one without is
+    kept only if its whole group has none. A null or blank text is a group of its own.
+    """
+    folder = new_run_dir(docs.sparkSession, "numbered_rows")
+    docs.withColumn(_ROW, F.monotonically_increasing_id()).write.parquet(folder)  # stored, so that numbers never change
+    rows = docs.sparkSession.read.parquet(folder)
+    groups = group_similar(rows.select(F.col(_ROW).alias("doc_id"), "text"), width, percent)
+    named = groups.select(F.col("doc_id").alias(_ROW), "component_id").join(rows.select(_ROW, "doc_id"), _ROW)
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", _ROW)).alias("first"))
+    return rows.join(first.select(f"first.{_ROW}"), _ROW, "left_semi").drop(_ROW)

@@ -208,6 +208,14 @@ def test_near_duplicates_equal_a_plain_comparison(spark, monkeypatch):
         assert {r["doc_id"]: r["n_shingles"] for r in found} == {i: len(sets.get(i, ())) for i in group}
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    one, two, three, four = ("".join(f"{c}{i} " for i in range(30)) for c in "abcd")
+    rows = [(None, one), (None, two), (7, two), (5, two), (3, three), (3, three), (3, four), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = near_duplicates.keep_one_of_each(docs).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == [(one, None), (two, 5), (three, 3), (four, 3)]
+
+
 def test_pieces_equal_the_library_and_restore_texts():
     from sentencepiece import SentencePieceProcessor
     codec = merge_dropout.Codec(merge_dropout.piece_model())
