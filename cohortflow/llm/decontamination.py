@@ -3,27 +3,38 @@
 The words of all items form one automaton whose states are classes of word sequences that
 occur in the items. Streaming a document's words through it keeps the length of the longest
 suffix that is also in an item; a length of ``window`` words or more is contamination, and so
-is a whole item that is shorter than a window. Items are read in blocks of bounded size, each
-block is one automaton that is broadcast, and documents pass all blocks without a shuffle.
+is a whole item that is shorter than a window. Items are dealt into blocks of bounded size, and
+tasks build and store an automaton for each. Documents pass all blocks without a shuffle, and a
+worker process holds one automaton at a time.
 """
 
 from __future__ import annotations
 
+import functools
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from cohortflow.llm.files import create, open_file
 from cohortflow.llm.text import ALNUM, Words, split_words, text_bytes
+from cohortflow.session import new_run_dir
 from cohortflow.sources.tables import read_table
 
 #: Words of an item that must follow each other in a document.
 WINDOW = 13
 #: A document is contaminated if at least one in so many of its words is hit.
 COVERAGE = 20
-#: Bytes of item texts in one automaton; it bounds what is broadcast.
+#: Bytes of item texts in one automaton; it bounds what a worker process holds.
 BLOCK_BYTES = 8_000_000
+#: Bytes of documents that pass an automaton before the next one is loaded.
+CHUNK_BYTES = 1 << 25
+
+
+#: Per text with a hit: which of its words are hit, and the items.
+Hits = dict[int, tuple[np.ndarray, set[str]]]
 
 
 class Automaton:
@@ -141,30 +152,58 @@ class Automaton:
             yield current, hit, items
 
 
-def _automata(items: DataFrame, window: int, block_bytes: int) -> list:
-    """Broadcast automata over all items with words, each over a bounded share of their text."""
-    spark = items.sparkSession
+def _store_automaton(items: pa.Table, window: int, folder: str) -> pa.Table:
+    words = split_words(*text_bytes(items["text"]), ALNUM)
+    parts = [(name, words.hashes[a:b]) for name, a, b in
+             zip(items["name"].to_pylist(), words.offsets[:-1], words.offsets[1:], strict=True) if b > a]
+    file, out = create(folder, "automaton")
+    with out:
+        pickle.dump(Automaton(parts, window), out)
+    return pa.table({"file": [file]})
+
+
+@functools.lru_cache(1)
+def _load_automaton(file: str) -> Automaton:
+    _load_automaton.cache_clear()  # the one before goes first
+    with open_file(file) as source:
+        return pickle.load(source)
+
+
+def _automata(items: DataFrame, window: int, block_bytes: int) -> list[str]:
+    """Files of automata over all items with words, each over a bounded share of their text."""
+    folder = new_run_dir(items.sparkSession, "automata")
     items = items.select(F.col("item_id").cast("string").alias("name"), "text").where("text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // block_bytes) or 1
-    out = []
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(blocks)) == block).toArrow()
-        words = split_words(*text_bytes(own["text"]), ALNUM)
-        parts = [(name, words.hashes[a:b]) for name, a, b in
-                 zip(own["name"].to_pylist(), words.offsets[:-1], words.offsets[1:], strict=True) if b > a]
-        out.append(spark.sparkContext.broadcast(Automaton(parts, window)))
-    return out
-
-
-def _hits(column: pa.Array, automata: list) -> tuple[Words, dict[int, tuple[np.ndarray, set[str]]]]:
-    words = split_words(*text_bytes(column), ALNUM)
-    hits: dict[int, tuple[np.ndarray, set[str]]] = {}
-    for automaton in automata:
-        for text, hit, items in automaton.value.scan(words):
-            old = hits.get(text)
-            hits[text] = (hit | old[0], items | old[1]) if old else (hit, items)
-    return words, hits
+    dealt = items.distinct().withColumn("block", F.pmod(F.xxhash64("name", "text"), F.lit(blocks)))
+    files = dealt.groupBy("block").applyInArrow(lambda own: _store_automaton(own, window, folder), "file string")
+    return sorted(r["file"] for r in files.collect())
+
+
+def _scan(batches: Iterator[pa.RecordBatch], files: list[str]) -> Iterator[tuple[pa.RecordBatch, Words, Hits]]:
+    """Every batch with its words and, per text with a hit, which words are hit and the items.
+
+    If there are several automata, batches wait for others, so that each is loaded once for all.
+    """
+    def passed() -> list[tuple[pa.RecordBatch, Words, Hits]]:
+        for file in files:
+            automaton = _load_automaton(file)
+            for _, words, hits in held:
+                for text, hit, items in automaton.scan(words):
+                    old = hits.get(text)
+                    hits[text] = (hit | old[0], items | old[1]) if old else (hit, items)
+        files.reverse()  # the last one is still there
+        return held
+
+    files, held, size = list(files), [], 0
+    for batch in batches:
+        held.append((batch, split_words(*text_bytes(batch.column("text")), ALNUM), {}))
+        size += batch.nbytes
+        if len(files) < 2 or size >= CHUNK_BYTES:
+            yield from passed()
+            held, size = [], 0
+    if held:
+        yield from passed()
 
 
 def _without(text: str, words: Words, at: int, hit: np.ndarray) -> str:
@@ -190,8 +229,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     automata = _automata(items, window, block_bytes)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, hits = _hits(batch.column(1), automata)
+        for batch, words, hits in _scan(batches, automata):
             n = np.diff(words.offsets)
             n_hit = np.zeros(len(n), np.int64)
             names: list[list[str]] = [[]] * len(n)
@@ -224,8 +262,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, c
     automata = _automata(items, window, BLOCK_BYTES)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, hits = _hits(batch.column("text"), automata)
+        for batch, _, hits in _scan(batches, automata):
             keep = np.ones(batch.num_rows, bool)
             for at, (hit, _) in hits.items():
                 keep[at] = coverage * hit.sum() < len(hit)

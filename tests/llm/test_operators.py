@@ -171,6 +171,13 @@ def test_contamination_equals_a_plain_search(spark):
             assert row["clean_text"].split() == [w for i, w in enumerate(words) if i not in hit]
 
 
+def test_automata_are_built_in_tasks(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "Automaton", None)  # this process can't build any
+    items = spark.createDataFrame([(i, f"w{i} x y z") for i in range(9)], "item_id long, text string")
+    found = decontamination.find_contamination(_docs(spark, ["a w3 x y z b w7 x y z"]), items, window=4, block_bytes=20).first()
+    assert (found["n_hit"], found["items"]) == (8, ["3", "7"])
+
+
 def test_toxicity_learns_insults_and_searches_exactly(spark, prose):
     texts = [prose("aa", ["scoundrel", "nitwit"] if i % 4 == 0 else ()) for i in range(240)]
     docs = _docs(spark, texts)
