@@ -1,8 +1,8 @@
 """SentencePiece encoding with seeded merge-dropout, and the decoding that restores every text.
 
 A word is encoded by merging pairs of neighbouring pieces, the best merge first. With dropout,
-a keyed hash of the merge and its place skips some merges for good, so the same word falls into
-different pieces in different documents, and into the same ones whenever a job is repeated.
+a hash of the document, the place in it and the merge skips some merges for good, so a word falls
+into different pieces each time it occurs, and into the same ones whenever a job is repeated.
 Without dropout the ids are those of the SentencePiece library. Words of a batch are merged
 side by side: all of one length form a matrix that loses a column with each merge.
 """
@@ -24,16 +24,26 @@ from cohortflow.sources.tables import read_table
 
 #: Share of merges that are skipped.
 DROPOUT = 0.1
-#: Documents are dealt into so many ways to skip merges.
-VARIANTS = 4
 #: Longer words are merged one by one.
 LONG = 64
 #: Texts that are encoded at once.
-SLICE = 4000
+SLICE = 1000
+#: Words that are searched for skipped merges at once.
+BLOCK = 1 << 17
 _NONE = np.int32(2**31 - 1)
 _SPACE = "▁"
 
 
+def _merge_code(start: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """A merge and its place in a word in one number."""
+    return start.astype(np.uint64) << np.uint64(32) | rank.astype(np.uint64)
+
+
+def _skipped(key: np.ndarray, code: np.ndarray, dropout: float) -> np.ndarray:
+    """Whether the words with these keys skip these merges."""
+    return mix(key ^ code) < np.uint64(dropout * 2**63) * np.uint64(2)
+
+
 class Codec:
     """Encodes and decodes with the pieces of a BPE model of SentencePiece."""
 
@@ -62,17 +72,15 @@ class Codec:
         self.merges = Table(np.array(list(merges), np.uint64))
         self.merged = self.rank[np.array(list(merges.values()))]
 
-    def _ranks(self, left: np.ndarray, right: np.ndarray, start: np.ndarray, variant: np.ndarray, seed: int,
-               dropout: float) -> np.ndarray:
+    def _ranks(self, left: np.ndarray, right: np.ndarray, start: np.ndarray, key: np.ndarray, dropout: float) -> np.ndarray:
         """The rank of merging each pair, ``_NONE`` if the pair doesn't merge or is skipped."""
         place = self.merges.find(left.astype(np.int64).view(np.uint64) << np.uint64(32) | right.astype(np.int64).view(np.uint64))
         out = np.where((place >= 0) & (left >= 0) & (right >= 0), self.merged[place], _NONE).astype(np.int32)
         if dropout > 0:
-            key = (variant.astype(np.uint64) << np.uint64(56)) ^ (start.astype(np.uint64) << np.uint64(32)) ^ out.astype(np.uint64)
-            out[mix(key + np.uint64(seed)) < np.uint64(dropout * 2**63) * np.uint64(2)] = _NONE
+            out[_skipped(key, _merge_code(start, out), dropout)] = _NONE
         return out
 
-    def _agenda(self, symbols: np.ndarray, variant: int, seed: int, dropout: float) -> np.ndarray:
+    def _agenda(self, symbols: np.ndarray, key: np.ndarray, dropout: float) -> np.ndarray:
         """Merges one long word with a heap of candidates."""
         pieces, after = symbols.tolist(), [*range(1, len(symbols)), -1]
         before = [*range(-1, len(symbols) - 1)]
@@ -80,7 +88,7 @@ class Codec:
         def offer(at: list[int]) -> None:
             right = [after[i] for i in at]
             ranks = self._ranks(np.array([pieces[i] for i in at]), np.array([pieces[i] for i in right]), np.array(at),
-                                np.full(len(at), variant), seed, dropout)
+                                np.repeat(key, len(at)), dropout)
             for rank, i, j in zip(ranks.tolist(), at, right, strict=True):
                 if rank != _NONE:
                     heapq.heappush(heap, (rank, i, j, pieces[i], pieces[j]))
@@ -98,20 +106,27 @@ class Codec:
             offer([k for k in (before[i], i) if k >= 0 and after[k] >= 0])
         return np.array([p for p, g in zip(pieces, gone, strict=True) if not g], np.int32)
 
-    def _together(self, symbols: np.ndarray, variant: np.ndarray, seed: int, dropout: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Merges words of equal length; yields rows and their final pieces."""
+    def _together(self, symbols: np.ndarray, key: np.ndarray, dropout: float,
+                  tried: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Merges words of equal length; yields rows and their final pieces.
+
+        Without dropout, ``tried`` gets the rows and codes of all merges that came into question.
+        """
         rows, width = np.arange(len(symbols)), symbols.shape[1]
         start = np.broadcast_to(np.arange(width), symbols.shape)
-        spread = np.repeat(variant, max(width - 1, 0))
-        ranks = self._ranks(symbols[:, :-1].ravel(), symbols[:, 1:].ravel(), start[:, :-1].ravel(), spread, seed, dropout).reshape(
+        spread = np.repeat(key, max(width - 1, 0))
+        ranks = self._ranks(symbols[:, :-1].ravel(), symbols[:, 1:].ravel(), start[:, :-1].ravel(), spread, dropout).reshape(
             len(symbols), width - 1)
+        if not dropout:
+            i, j = np.nonzero(ranks != _NONE)
+            tried.append((i, _merge_code(j, ranks[i, j])))
         while symbols.shape[1] > 1 and len(rows):
             at = ranks.argmin(1)
             best = ranks[np.arange(len(rows)), at]
             more = best != _NONE
             if not more.all():
                 yield rows[~more], symbols[~more]
-                rows, symbols, start, ranks, at, best, variant = (a[more] for a in (rows, symbols, start, ranks, at, best, variant))
+                rows, symbols, start, ranks, at, best, key = (a[more] for a in (rows, symbols, start, ranks, at, best, key))
             line = np.arange(len(rows))
             symbols[line, at] = self.by_rank[best]
             keep = np.ones(symbols.shape, bool)
@@ -124,26 +139,33 @@ class Codec:
             for shift in (-1, 0):
                 own = (at + shift >= 0) & (at + shift < width - 1)
                 i, j = line[own], at[own] + shift
-                ranks[i, j] = self._ranks(symbols[i, j], symbols[i, j + 1], start[i, j], variant[own], seed, dropout)
+                new = ranks[i, j] = self._ranks(symbols[i, j], symbols[i, j + 1], start[i, j], key[own], dropout)
+                if not dropout:
+                    real = new != _NONE
+                    tried.append((rows[i[real]], _merge_code(start[i, j][real], new[real])))
         if len(rows):
             yield rows, symbols
 
-    def _words(self, words: list[str], variant: np.ndarray, seed: int, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words and where each word's ids begin."""
+    def _words(self, words: list[str], key: np.ndarray,
+               dropout: float) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """Ids of all words, where each word's ids begin, and the merges tried without dropout."""
         points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
         symbols = self.character[points]
         symbols = np.where(symbols < 0, -1 - points.astype(np.int32), symbols)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         first = np.cumsum(sizes) - sizes
         done: list[tuple[np.ndarray, np.ndarray]] = []
+        tried: list[tuple[np.ndarray, np.ndarray]] = []
         for size in np.unique(sizes).tolist():
             own = np.flatnonzero(sizes == size)
             if size > LONG:
-                done += [(own[k:k + 1], self._agenda(symbols[first[i]:first[i] + size], int(variant[i]), seed, dropout)[None])
+                done += [(own[k:k + 1], self._agenda(symbols[first[i]:first[i] + size], key[i], dropout)[None])
                          for k, i in enumerate(own)]
             elif size:
                 matrix = symbols[first[own][:, None] + np.arange(size)]
-                done += [(own[rows], ids) for rows, ids in self._together(matrix, variant[own], seed, dropout)]
+                merges: list[tuple[np.ndarray, np.ndarray]] = []
+                done += [(own[rows], ids) for rows, ids in self._together(matrix, key[own], dropout, merges)]
+                tried += [(own[rows], codes) for rows, codes in merges]
         counts = np.zeros(len(words), np.int64)
         for rows, ids in done:
             counts[rows] = ids.shape[1]
@@ -160,7 +182,21 @@ class Codec:
             grown = np.repeat(out, room)
             grown[np.repeat(room > 1, room) | (grown < 0)] = [i for c in codes for i in c]
             out, offsets = grown, place[offsets]
-        return out.astype(np.int32), offsets
+        return out.astype(np.int32), offsets, tried
+
+    def _changed(self, which: np.ndarray, key: np.ndarray, tried: list[tuple[np.ndarray, np.ndarray]], n: int,
+                 dropout: float) -> np.ndarray:
+        """Whether a merge is skipped in each occurrence of the ``n`` distinct words."""
+        word, codes = (np.concatenate(c) for c in zip((np.zeros(0, np.int64), np.zeros(0, np.uint64)), *tried, strict=True))
+        codes, sizes = codes[np.argsort(word, kind="stable")], np.bincount(word, minlength=n)
+        first, out = np.cumsum(sizes) - sizes, np.zeros(len(which), bool)
+        for lo in range(0, len(which), BLOCK):
+            own = which[lo:lo + BLOCK]
+            count = sizes[own]
+            at = np.repeat(np.arange(len(own)), count)
+            place = np.arange(len(at)) + np.repeat(first[own] - np.cumsum(count) + count, count)
+            out[lo + at[_skipped(key[lo + at], codes[place], dropout)]] = True
+        return out
 
     def encode(self, column: pa.Array, keys: np.ndarray, seed: int = 0, dropout: float = DROPOUT) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts and each text's offsets in them; ``keys`` tells texts apart for dropout."""
@@ -177,16 +213,20 @@ class Codec:
         cuts = np.flatnonzero(cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(text)).dictionary_encode()
         place = np.searchsorted(cuts, new)
-        variant = mix(keys.astype(np.int64).view(np.uint64) ^ mix(np.array([seed], np.uint64))) % np.uint64(VARIANTS)
-        if dropout <= 0:
-            variant[:] = 0
-        both = words.indices.to_numpy(zero_copy_only=False) * VARIANTS + np.repeat(variant.astype(np.int64), np.diff(place))
-        marked = np.zeros(len(words.dictionary) * VARIANTS, bool)
-        marked[both] = True
-        known = np.flatnonzero(marked)
-        strings = words.dictionary.take(pa.array(known // VARIANTS)).to_pylist()
-        ids, starts = self._words(strings, known % VARIANTS, seed, dropout)
-        which = (np.cumsum(marked) - 1)[both] if len(both) else both
+        which, n = words.indices.to_numpy(zero_copy_only=False).astype(np.int64), len(words.dictionary)
+        strings = words.dictionary.to_pylist()
+        if dropout > 0:  # long words are seldom repeated
+            long = np.fromiter((len(w) > LONG for w in strings), bool, n)
+            ids, starts, tried = self._words(["" if x else w for w, x in zip(strings, long, strict=True)], np.zeros(n, np.uint64), 0)
+            own = mix(keys.astype(np.int64).view(np.uint64) ^ mix(np.array([seed], np.uint64)))
+            counts = np.diff(place)
+            key = mix(np.repeat(own, counts) + (np.arange(len(which)) - np.repeat(place[:-1], counts)).astype(np.uint64))
+            changed = np.flatnonzero(self._changed(which, key, tried, n, dropout) | long[which])
+            more, ends, _ = self._words([strings[i] for i in which[changed].tolist()], key[changed], dropout)
+            which[changed] = n + np.arange(len(changed))
+            ids, starts = np.concatenate([ids, more]), np.concatenate([starts, starts[-1] + ends[1:]])
+        else:
+            ids, starts, _ = self._words(strings, np.zeros(n, np.uint64), 0)
         sizes = np.diff(starts)[which]
         total = np.concatenate([[0], np.cumsum(sizes)])
         return ids[np.arange(total[-1]) + np.repeat(starts[which] - total[:-1], sizes)], total[place]

@@ -239,6 +239,17 @@ def test_pieces_equal_the_library_and_restore_texts():
     assert len(seen) == 3  # other seeds, other pieces; the same seed, the same pieces
 
 
+def test_a_word_falls_into_many_pieces_within_a_document(monkeypatch):
+    codec = merge_dropout.Codec(merge_dropout.piece_model())
+    texts = pa.array(["tokenizer " * 300, "merges of 日本 pieces " * 30 + "ab" * 40])
+    ids, at = codec.encode(texts, np.arange(2), 0, 0.1)
+    assert len({p for p in codec.decode(ids[:at[1]]).split()}) == 1
+    begins = [i for i in range(at[1]) if codec.decoded[ids[i]].startswith(b" ")] + [at[1]]
+    assert len({tuple(ids[a:b]) for a, b in zip(begins, begins[1:])}) > 4
+    monkeypatch.setattr(codec, "_changed", lambda which, *_: np.ones(len(which), bool))
+    assert (codec.encode(texts, np.arange(2), 0, 0.1)[0] == ids).all()  # the same with no word reused
+
+
 def test_languages_are_told_apart(spark, prose):
     texts = [prose("aa" if i % 2 else "bb") for i in range(80)] + ["123 !", None, "¿¡"]
     docs = _docs(spark, texts).withColumn("lang", F.when(F.col("doc_id") % 2 == 1, "aa").otherwise("bb"))
