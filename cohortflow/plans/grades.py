@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow import schemas
-from cohortflow.functions import exact_mean, nan_to_null
-from cohortflow.plans.survey_sql import exact_avg_sql
+from cohortflow.functions import exact_mean, exact_sum, nan_to_null
+from cohortflow.plans.survey_sql import CURRENT_ROWS_CTE, exact_avg_sql
 from cohortflow.operators.positions import with_position
+from cohortflow.operators.ranks import value_ranks
+from cohortflow.sources.survey import read_current_rows
 from cohortflow.sources.tables import read_table
 
 
@@ -77,6 +79,42 @@ def assign_grade_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("grade_id", "report_id", "student_id", "grade_value")
 
 
+def course_grade_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid report with its rank and percentile in its course, over all terms.
+
+    The best grade of a course has rank 1 and percentile 100, and equal grades share both.
+    """
+    reports = distinct_reports(spark, data_dir).withColumn("_grade", valid_grade()).where(
+        F.col("_grade").isNotNull()).drop("_grade", "reported_at").checkpoint()
+    ranks = value_ranks(reports, "course_code", "grade_value").select(
+        F.col("course_code").alias("_course"), F.col("grade_value").alias("_grade"), "n_group", "n_above")
+    ranked = reports.join(ranks, F.col("course_code").eqNullSafe(F.col("_course")) & (F.col("grade_value") == F.col("_grade")))
+    return ranked.select("report_id", "student_id", "course_code", "term", "grade_value", F.col("n_group").alias("n_reports"),
+                         (F.col("n_above") + 1).alias("course_rank"),
+                         (100 * (F.col("n_group") - F.col("n_above")) / F.col("n_group")).alias("percentile"))
+
+
+CUBE = ("gender", "stress_level", "term")
+
+
+def grade_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean course grades by gender, stress level and term, with every subtotal and the grand total.
+
+    ``by_gender``, ``by_stress`` and ``by_term`` say what a row is grouped by, so a subtotal differs
+    from a missing label. Reports are added up per student and term first, so the eight groupings
+    work on few rows; those of students without a survey form are left out.
+    """
+    reports = distinct_reports(spark, data_dir).withColumn("grade", valid_grade()).where("grade IS NOT NULL")
+    sums = reports.groupBy("student_id", "term").agg(F.count(F.lit(1)).alias("n"), exact_sum("grade").alias("total"))
+    people = read_current_rows(spark, data_dir).select(
+        F.col("Student_ID").alias("student_id"), F.col("Gender").alias("gender"), F.col("Stress_Level").alias("stress_level"))
+    by = [(F.grouping(c) == 0).alias(name) for c, name in zip(CUBE, ("by_gender", "by_stress", "by_term"), strict=True)]
+    cube = sums.join(people, "student_id").cube(*CUBE).agg(
+        *by, F.count_distinct("student_id").alias("n_students"), F.sum("n").alias("n_reports"),
+        (exact_sum("total") / F.sum("n")).alias("avg_grade"))
+    return cube.where("n_reports > 0").select("by_gender", "by_stress", "by_term", *CUBE, "n_students", "n_reports", "avg_grade")
+
+
 TERM_GRADE_SUMMARY_SQL = """
 WITH r AS (
   SELECT DISTINCT report_id, student_id, term,
@@ -116,8 +154,30 @@ UNION ALL
 SELECT student_id, term, avg_grade, NULL, NULL, NULL FROM t WHERE term_order IS NULL
 """
 
+_VALID_REPORTS = """r AS (
+  SELECT DISTINCT report_id, student_id, course_code, term, grade_value FROM grade_reports
+  WHERE NOT isnan(grade_value) AND grade_value BETWEEN 0 AND 10
+)"""
+
+COURSE_GRADE_RANKS_SQL = "WITH " + _VALID_REPORTS + """
+SELECT *, COUNT(*) OVER (PARTITION BY course_code) AS n_reports,
+       rank() OVER (PARTITION BY course_code ORDER BY grade_value DESC) AS course_rank,
+       100 * cume_dist() OVER (PARTITION BY course_code ORDER BY grade_value) AS percentile
+FROM r
+"""
+
+GRADE_CUBE_SQL = CURRENT_ROWS_CTE + ", " + _VALID_REPORTS + """
+SELECT GROUPING(gender) = 0 AS by_gender, GROUPING(stress_level) = 0 AS by_stress, GROUPING(term) = 0 AS by_term,
+       gender, stress_level, term, COUNT(DISTINCT student_id) AS n_students, COUNT(*) AS n_reports,
+       """ + exact_avg_sql("grade_value") + """ AS avg_grade
+FROM (SELECT r.*, c.Gender AS gender, c.Stress_Level AS stress_level FROM r JOIN current_rows c ON r.student_id = c.Student_ID)
+GROUP BY CUBE (gender, stress_level, term)
+"""
+
 # The jobs of this module, each a function of (spark, data_dir).
 JOBS = (
+    "course_grade_ranks",
+    "grade_cube",
     "term_grade_summary",
     "assign_grade_ids",
     "grade_trend_by_term",

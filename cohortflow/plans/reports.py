@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortflow import schemas
 from cohortflow.functions import exact_mean, is_true
+from cohortflow.operators.ranks import exact_median, value_ranks
 from cohortflow.plans.survey_sql import CURRENT_ROWS_CTE, exact_avg_sql
 from cohortflow.sources.survey import read_current_rows
 from cohortflow.sources.tables import read_table
@@ -76,14 +77,9 @@ def _graded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grade_median_by_stress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact median, minimum and maximum of current grades per stress level.
-
-    ``median`` keeps a count per distinct grade, not per row, and combines
-    partial counts from every task, so a large group stays small in memory.
-    """
-    return (_graded(spark, data_dir).groupBy(F.col("Stress_Level").alias("stress_level"))
-            .agg(F.count(F.lit(1)).alias("n_students"), F.median("Grades").alias("median_grade"),
-                 F.min("Grades").alias("min_grade"), F.max("Grades").alias("max_grade")))
+    """Exact median, minimum and maximum of current grades per stress level."""
+    ranks = value_ranks(_graded(spark, data_dir), "Stress_Level", "Grades")
+    return exact_median(ranks, "Stress_Level", "Grades").toDF("stress_level", "n_students", "median_grade", "min_grade", "max_grade")
 
 
 # Rank accuracy of the quantile sketch: relative rank error about 1/QUANTILE_ACCURACY.

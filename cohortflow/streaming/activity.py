@@ -20,6 +20,7 @@ from cohortflow.operators.latest import latest_by
 from cohortflow.plans import activity as _batch
 from cohortflow.plans.activity import daily_totals
 from cohortflow.session import new_run_dir
+from cohortflow.sources.appended import append_rows, newest_rows
 from cohortflow.streaming.common import (
     read_partitioned,
     read_versioned,
@@ -107,6 +108,59 @@ def stream_late_entries(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.schema(LATE_ALERTS).parquet(f"{out_dir}/late_entries")
 
 
+#: Days without an entry after which a student counts as silent.
+SILENT_DAYS = 14
+_BREAK = T.StructType([T.StructField("last_active", T.DateType()), T.StructField("alert_date", T.DateType()),
+                       T.StructField("resumed_on", T.DateType())])
+SILENCES = T.StructType([T.StructField("student_id", T.LongType()), T.StructField("breaks", T.ArrayType(_BREAK))])
+
+
+def start_silent_students(spark: SparkSession, source_dir: str, out_dir: str, pattern: str | None = None,
+                          days: int = SILENT_DAYS) -> StreamingQuery:
+    """Keeps, for each student, the breaks of ``days`` or more days between entries.
+
+    The state store holds every student's active days, a date each, without a watermark: an entry
+    counts however late it arrives. Each micro-batch appends all breaks of the students it brings
+    entries of, which withdraws or moves what was published before. The last active day always
+    stands there, as a break without an end.
+    """
+    log = table_stream(spark, source_dir, "activity_log", pattern)
+    active = log.groupBy("student_id").agg(F.sort_array(F.collect_set("activity_date")).alias("days"))
+    ends = F.transform("days", lambda day, i: F.struct(
+        day.alias("last_active"), F.date_add(day, days).alias("alert_date"), F.get("days", i + 1).alias("resumed_on")))
+    breaks = F.filter(ends, lambda b: b["resumed_on"].isNull() | (b["resumed_on"] > b["alert_date"]))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        append_rows(batch, f"{out_dir}/silences", ["student_id"], SILENCES, batch_id)
+
+    return (active.select("student_id", breaks.alias("breaks")).writeStream.outputMode("update").foreachBatch(publish)
+            .option("checkpointLocation", f"{out_dir}/_checkpoints/silent_students")
+            .trigger(availableNow=True).start())
+
+
+def read_silent_students(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The alerts as of the last micro-batch; a break that lasts counts up to the newest day in the log."""
+    silences = newest_rows(spark, f"{out_dir}/silences", ["student_id"], SILENCES)
+    newest = silences.agg(F.max(F.element_at("breaks", -1)["last_active"])).first()[0]
+    alerts = silences.where(F.col("student_id").isNotNull()).select("student_id", F.inline("breaks"))
+    return alerts.where(F.col("resumed_on").isNotNull() | (F.col("alert_date") <= F.lit(newest)))
+
+
+def stream_silent_students(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A row for each time a student logged nothing for 14 days or more, after every entry has arrived."""
+    out_dir = out_dir or new_run_dir(spark, "stream_silent_students")
+    run_until_caught_up(start_silent_students(spark, data_dir, out_dir))
+    return read_silent_students(spark, out_dir)
+
+
+STREAM_SILENT_STUDENTS_SQL = """
+WITH d AS (SELECT DISTINCT student_id, activity_date AS last_active FROM activity_log), g AS (
+  SELECT *, last_active + 14 AS alert_date, lead(last_active) OVER (PARTITION BY student_id ORDER BY last_active) AS resumed_on FROM d
+)
+SELECT student_id, last_active, alert_date, resumed_on FROM g
+WHERE resumed_on > alert_date OR (resumed_on IS NULL AND alert_date <= (SELECT MAX(activity_date) FROM activity_log))
+"""
+
 STREAM_LATE_ENTRIES_SQL = """
 SELECT DISTINCT entry_id, student_id, activity_date, recorded_at,
        CAST(CAST(recorded_at AS DATE) - activity_date AS INTEGER) AS days_late
@@ -122,4 +176,5 @@ JOBS = (
     "stream_latest_activity",
     "stream_activity_daily_totals",
     "stream_late_entries",
+    "stream_silent_students",
 )
