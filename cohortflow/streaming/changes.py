@@ -4,9 +4,8 @@ Per student, the state store keeps the change summary of ``operators.changes``
 (the last insert or delete, and each field's last non-NULL update). Those are
 running maxima, so changes arriving late or twice fold in exactly as if they
 had come in order. Each batch combines the changed students' summaries with
-the starting survey rows and upserts the result by student bucket; students
-whose last change is a delete are kept as rows marked absent, and readers see
-only present ones.
+the starting survey rows and appends the result; students whose last change is
+a delete are kept as rows marked absent, and readers see only present ones.
 """
 
 from __future__ import annotations
@@ -29,66 +28,45 @@ from cohortflow.operators.changes import (
 )
 from cohortflow.plans.ingest import APPLY_CHANGE_FEED_SQL, STUDENT_FIELDS, current_student_rows
 from cohortflow.session import new_run_dir
-from cohortflow.sources.store import path_exists, write_text_file
+from cohortflow.sources.appended import append_rows, newest_rows, next_number
+from cohortflow.sources.store import path_exists
 from cohortflow.sources.tables import read_table
-from cohortflow.streaming.common import (
-    bucket_count,
-    read_partitioned,
-    rows_in_touched_partitions,
-    run_until_caught_up,
-    table_stream,
-    upsert_partitions,
-)
+from cohortflow.streaming.common import run_until_caught_up, table_stream
 
 STUDENTS = T.StructType([
     T.StructField("student_id", T.LongType()), T.StructField("stress_level", T.StringType()),
     T.StructField("gender", T.StringType()), T.StructField("grades", T.DoubleType())])
-# The stored table keeps deleted students as rows with present = false, so a
-# partition never empties and a batch rewrites only the buckets it touches.
-STORED = T.StructType([*STUDENTS.fields, T.StructField("present", T.BooleanType()),
-                       T.StructField("bucket", T.IntegerType())])
-
-
-def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64("student_id"), F.lit(buckets)).cast("int"))
+# The stored table keeps deleted students as rows with present = false.
+STORED = T.StructType([*STUDENTS.fields, T.StructField("present", T.BooleanType())])
 
 
 def start_change_feed(spark: SparkSession, source_dir: str, out_dir: str, starting_rows: DataFrame,
                       pattern: str | None = None) -> list[StreamingQuery]:
     """Starts the merge stream and the quarantine stream for unknown ops.
 
-    On first start the starting rows are summarized and stored by student
-    bucket; each batch combines the changed students' running summaries with
-    their starting summary and upserts the resolved rows.
+    On first start the starting rows are summarized and stored; each batch
+    combines the changed students' running summaries with their starting
+    summary and appends the resolved rows.
     """
     start_path = f"{out_dir}/starting_summary"
     students_dir = f"{out_dir}/students"
-    loaded_marker = f"{out_dir}/_starting_rows_loaded"
-    buckets = bucket_count(spark, students_dir)
     if not path_exists(spark, f"{start_path}/_SUCCESS"):
-        start = _bucketed(summarize(starting_events(starting_rows, "student_id", STUDENT_FIELDS),
-                                    "student_id", STUDENT_FIELDS), buckets)
-        start.hint("rebalance", "bucket").write.partitionBy("bucket").mode("overwrite").parquet(start_path)
-    if not path_exists(spark, loaded_marker):
-        first = _bucketed(resolve(spark.read.parquet(start_path).drop("bucket"), "student_id", STUDENT_FIELDS), buckets)
-        upsert_partitions(first, ["student_id"], students_dir, ["bucket"], STORED, batch_id=-1)
-        write_text_file(spark, loaded_marker, "starting rows loaded")
+        summarize(starting_events(starting_rows, "student_id", STUDENT_FIELDS), "student_id", STUDENT_FIELDS).write.mode(
+            "overwrite").parquet(start_path)
+    if not next_number(spark, students_dir):  # the starting rows are write 0, batch n is write n + 1
+        append_rows(resolve(spark.read.parquet(start_path), "student_id", STUDENT_FIELDS), students_dir, ["student_id"], STORED, 0)
     changes = table_stream(spark, source_dir, "record_changes", pattern).withColumn(
         "grades", nan_to_null("grades"))
     summaries = (change_events(changes, "student_id", STUDENT_FIELDS)
                  .groupBy("student_id").agg(*summary_columns(STUDENT_FIELDS)))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        changed = _bucketed(batch, buckets).checkpoint(eager=True)
-        start = (rows_in_touched_partitions(s.read.parquet(start_path), changed, ["bucket"])
-                 .join(changed.select("student_id", "bucket"), ["student_id", "bucket"], "left_semi")
-                 .drop("bucket"))
-        resolved = resolve(combine_summaries(start, changed.drop("bucket"), "student_id", STUDENT_FIELDS),
-                           "student_id", STUDENT_FIELDS)
-        upsert_partitions(_bucketed(resolved, buckets), ["student_id"], students_dir, ["bucket"], STORED, batch_id)
-
-    merge = (summaries.writeStream.outputMode("update").foreachBatch(upsert)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.checkpoint(eager=True)
+        start = batch.sparkSession.read.parquet(start_path).join(changed.select("student_id"), "student_id", "left_semi")
+        resolved = resolve(combine_summaries(start, changed, "student_id", STUDENT_FIELDS), "student_id", STUDENT_FIELDS)
+        append_rows(resolved, students_dir, ["student_id"], STORED, batch_id + 1)
+
+    merge = (summaries.writeStream.outputMode("update").foreachBatch(publish)
              .option("checkpointLocation", f"{out_dir}/_checkpoints/change_feed")
              .trigger(availableNow=True).start())
     unknown = (changes.where(~normalized_op().isin(*OPS)).withColumn("reason", F.lit("unknown op"))
@@ -100,7 +78,7 @@ def start_change_feed(spark: SparkSession, source_dir: str, out_dir: str, starti
 
 def read_students(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current student table kept by the change-feed stream."""
-    stored = read_partitioned(spark, f"{out_dir}/students", STORED, STORED.fieldNames())
+    stored = newest_rows(spark, f"{out_dir}/students", ["student_id"], STORED)
     return stored.where(F.col("present")).select(*STUDENTS.fieldNames())
 
 

@@ -1,6 +1,8 @@
 """Shared pieces of the streaming jobs: sources, the runner and upsert sinks.
 
-Two upsert sinks, both safe when Spark replays a micro-batch after a failure:
+Tables with a row per student append what a batch changes (``sources.appended``).
+The two sinks here are for tables by day; like that one, they are safe when Spark
+replays a micro-batch after a failure:
 
 * ``upsert_partitions`` for large keyed tables: only the partitions a batch
   touches are rewritten (dynamic partition overwrite). The batch carries
@@ -21,8 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow import schemas
-from cohortflow.session import shuffle_partitions
-from cohortflow.sources.store import file_system, path_exists, read_current, read_text_file, write_text_file
+from cohortflow.sources.store import file_system, read_current, write_text_file
 
 VERSION_PREFIX = "batch-"
 
@@ -140,14 +141,6 @@ def upsert_partitions(changed: DataFrame, keys: Sequence[str], table_dir: str,
         fs.delete(jvm_path(staging), True)
 
 
-def bucket_count(spark: SparkSession, table_dir: str) -> int:
-    """The number of buckets of an upserted table: the shuffle partitions when it was begun."""
-    path = f"{table_dir.rstrip('/')}_buckets"
-    if not path_exists(spark, path):
-        write_text_file(spark, path, str(shuffle_partitions(spark)))
-    return int(read_text_file(spark, path))
-
-
 def rows_in_touched_partitions(table: DataFrame, changed: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
     """Rows of ``table`` in the partitions ``changed`` touches.
 

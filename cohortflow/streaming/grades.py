@@ -11,14 +11,12 @@ from cohortflow.functions.columns import SUM_DECIMALS
 from cohortflow.plans.grades import valid_grade
 from cohortflow.plans.survey_sql import exact_avg_sql
 from cohortflow.session import new_run_dir
-from cohortflow.streaming.common import bucket_count, read_partitioned, run_until_caught_up, table_stream, \
-    upsert_partitions
+from cohortflow.sources.appended import append_rows, newest_rows
+from cohortflow.streaming.common import run_until_caught_up, table_stream
 
 RUNNING = T.StructType([
     T.StructField("student_id", T.LongType()), T.StructField("n_reports", T.LongType()),
-    T.StructField("n_valid", T.LongType()), T.StructField("grade_sum", T.LongType()),
-    T.StructField("bucket", T.IntegerType())])
-RUNNING_COLUMNS = ["student_id", "n_reports", "n_valid", "grade_sum"]
+    T.StructField("n_valid", T.LongType()), T.StructField("grade_sum", T.LongType())])
 MEANS = T.StructType([
     T.StructField("student_id", T.LongType()), T.StructField("n_reports", T.LongType()),
     T.StructField("avg_grade", T.DoubleType())])
@@ -33,8 +31,8 @@ def start_grade_report_means(spark: SparkSession, source_dir: str, out_dir: str,
     state, so a copy arriving in any later batch, or after a restart, is
     dropped. The per-student counts and exact scaled sums are running
     aggregates in the state store too; each batch emits the new totals of the
-    students it touched, and those absolute values are upserted into the
-    running table (by student bucket), so a replayed batch writes the same rows.
+    students it touched, and those absolute values are appended to the running
+    table, so a replayed batch writes the same rows.
     """
     reports = (table_stream(spark, source_dir, "grade_reports", pattern)
                .where(F.col("student_id").isNotNull()).dropDuplicates(["report_id"]))
@@ -43,25 +41,27 @@ def start_grade_report_means(spark: SparkSession, source_dir: str, out_dir: str,
         F.count(F.lit(1)).alias("n_reports"), F.count(g).alias("n_valid"),
         F.sum(F.round(g * F.lit(float(_SCALE))).cast("long")).alias("grade_sum"))
 
-    buckets = bucket_count(spark, f"{out_dir}/running")
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        append_rows(batch, f"{out_dir}/running", ["student_id"], RUNNING, batch_id)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("bucket", F.pmod(F.xxhash64("student_id"), F.lit(buckets)).cast("int"))
-        upsert_partitions(rows, ["student_id"], f"{out_dir}/running", ["bucket"], RUNNING, batch_id)
-
-    return (totals.writeStream.outputMode("update").foreachBatch(upsert)
+    return (totals.writeStream.outputMode("update").foreachBatch(publish)
             .option("checkpointLocation", f"{out_dir}/_checkpoints/grade_report_means")
             .trigger(availableNow=True).start())
 
 
+def read_grade_report_means(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each student's count of reports and mean valid grade as of the last micro-batch."""
+    running = newest_rows(spark, f"{out_dir}/running", ["student_id"], RUNNING)
+    avg = F.when(F.col("n_valid") > 0, F.col("grade_sum").cast("double") / F.lit(float(_SCALE))
+                 / F.col("n_valid"))
+    return running.select("student_id", "n_reports", avg.alias("avg_grade"))
+
+
 def stream_grade_report_means(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per student: distinct reports and mean valid grade, after every report arrived."""
     out_dir = out_dir or new_run_dir(spark, "stream_grade_report_means")
     run_until_caught_up(start_grade_report_means(spark, data_dir, out_dir))
-    running = read_partitioned(spark, f"{out_dir}/running", RUNNING, RUNNING_COLUMNS)
-    avg = F.when(F.col("n_valid") > 0, F.col("grade_sum").cast("double") / F.lit(float(_SCALE))
-                 / F.col("n_valid"))
-    return running.select("student_id", "n_reports", avg.alias("avg_grade"))
+    return read_grade_report_means(spark, out_dir)
 
 
 STREAM_GRADE_REPORT_MEANS_SQL = """

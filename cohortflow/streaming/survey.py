@@ -13,21 +13,14 @@ from cohortflow.operators.positions import with_position
 from cohortflow.plans.phases import cohort_tests
 from cohortflow.plans.survey_sql import CURRENT_ROWS_CTE
 from cohortflow.session import new_run_dir
+from cohortflow.sources.appended import append_rows, newest_rows
 from cohortflow.sources.store import CSV_OPTIONS, current_version, read_csv, read_current, write_csv, write_text_file
 from cohortflow.sources.survey import current_rows
-from cohortflow.streaming.common import (
-    bucket_count,
-    read_partitioned,
-    run_until_caught_up,
-    table_stream,
-    upsert_partitions,
-    write_batch_version,
-)
+from cohortflow.streaming.common import run_until_caught_up, table_stream, write_batch_version
 
 SURVEY_LOWER = T.StructType([T.StructField(f.name.lower(), f.dataType) for f in schemas.SURVEY_RECORDS.fields])
 MEMBERS = T.StructType([T.StructField("student_id", T.LongType()), T.StructField("scholarship", T.BooleanType()),
-                        T.StructField("counseling", T.BooleanType()), T.StructField("sports", T.BooleanType()),
-                        T.StructField("bucket", T.IntegerType())])
+                        T.StructField("counseling", T.BooleanType()), T.StructField("sports", T.BooleanType())])
 GRADE_ROWS = T.StructType([T.StructField("student_id", T.LongType()), T.StructField("grades", T.DoubleType())])
 LANDED = T.StructType([T.StructField("student_id", T.LongType()), T.StructField("grades", T.DoubleType()),
                        T.StructField("received_at", T.TimestampNTZType())])
@@ -129,12 +122,10 @@ def start_cohort_counts(spark: SparkSession, source_dir: str, out_dir: str,
     forms = lower_case_columns(current_rows(table_stream(spark, source_dir, "survey_records", pattern)))
     members = forms.select("student_id", *[is_true(test).alias(name) for name, test in cohort_tests().items()])
     table = f"{out_dir}/cohort_members"
-    buckets = bucket_count(spark, table)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("bucket", F.pmod(F.xxhash64("student_id"), F.lit(buckets)).cast("int"))
-        upsert_partitions(rows, ["student_id"], table, ["bucket"], MEMBERS, batch_id)
-        write_batch_version(cohort_sizes(read_partitioned(batch.sparkSession, table, MEMBERS, MEMBERS.fieldNames())),
+        append_rows(batch, table, ["student_id"], MEMBERS, batch_id)
+        write_batch_version(cohort_sizes(newest_rows(batch.sparkSession, table, ["student_id"], MEMBERS)),
                             f"{out_dir}/cohort_counts", batch_id)
 
     return (members.writeStream.outputMode("update").foreachBatch(publish)

@@ -97,9 +97,9 @@ def test_sql_over_named_frames_and_inserts(spark):
 
 
 def test_every_job_is_listed_once():
-    from cohortflow.jobs import all_jobs
-    jobs = all_jobs()
-    assert len(jobs) == 66 and all(callable(f) for f in jobs.values())
+    from cohortflow import jobs
+    listed = [name for module in jobs._MODULES for name in module.JOBS]
+    assert sorted(listed) == sorted(jobs.all_jobs()) and all(callable(f) for f in jobs.all_jobs().values())
 
 
 def test_command_line_runs_a_job(spark, sf_tiny, scratch):

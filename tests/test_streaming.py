@@ -1,5 +1,6 @@
 """Streams fed in several arrivals, with a restart, end equal to their batch jobs."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from cohortflow.streaming import grades as s_grades
 from cohortflow.streaming import survey as s_survey
 from cohortflow.streaming.common import run_until_caught_up
 from tests.oracle import assert_same_rows, duckdb_result
+from tests.tables import write_table
 
 
 def _arrivals(src: str, dest: str, parts: int, shuffle: bool = False):
@@ -80,14 +82,34 @@ def test_late_entries_alert_once(spark, sf_tiny, scratch):
 
 def test_grade_report_means_drop_repeats(spark, sf_tiny, scratch):
     _drive(s_grades.start_grade_report_means, spark, _table(sf_tiny, "grade_reports"), scratch, shuffle=True)
-    from cohortflow.streaming.common import read_partitioned
-    from pyspark.sql import functions as F
-    running = read_partitioned(spark, f"{scratch}/running", s_grades.RUNNING, s_grades.RUNNING_COLUMNS)
-    means = running.select("student_id", "n_reports", F.when(
-        F.col("n_valid") > 0, F.col("grade_sum") / 1e6 / F.col("n_valid")).alias("avg_grade"))
+    means = s_grades.read_grade_report_means(spark, scratch)
     assert_same_rows(means, duckdb_result(sf_tiny, s_grades.STREAM_GRADE_REPORT_MEANS_SQL), list(means.columns))
 
 
+@pytest.mark.parametrize("shuffle", [False, True])
+def test_silent_students_in_any_order_of_arrival(spark, sf_tiny, scratch, shuffle):
+    _drive(s_activity.start_silent_students, spark, _table(sf_tiny, "activity_log"), scratch, shuffle=shuffle)
+    alerts = s_activity.read_silent_students(spark, scratch)
+    assert_same_rows(alerts, duckdb_result(sf_tiny, s_activity.STREAM_SILENT_STUDENTS_SQL), list(alerts.columns))
+
+
+def test_late_entries_withdraw_and_move_alerts(spark, scratch):
+    def arrive(name, *entries):
+        rows = [{"entry_id": i, "student_id": s, "activity_date": dt.date(2026, 1, 1) + dt.timedelta(d)} for i, (s, d) in enumerate(entries)]
+        folder = write_table(f"{scratch}/{name}", "activity_log", rows)
+        os.makedirs(f"{scratch}/arrivals", exist_ok=True)
+        os.link(f"{folder}/activity_log.parquet", f"{scratch}/arrivals/{name}.parquet")
+        run_until_caught_up(s_activity.start_silent_students(spark, f"{scratch}/arrivals", scratch, pattern="*.parquet"))
+        day = dt.date(2026, 1, 1)
+        return sorted((r["student_id"], (r["last_active"] - day).days, (r["alert_date"] - day).days, r["resumed_on"] and (r["resumed_on"] - day).days)
+                      for r in s_activity.read_silent_students(spark, scratch).collect())
+
+    assert arrive("a", (1, 0), (1, 14), (2, 0), (2, 15)) == [(2, 0, 14, 15)]  # 13 days between entries are no silence
+    assert arrive("b", (3, 28)) == [(1, 14, 28, None), (2, 0, 14, 15)]  # student 1 has been silent since
+    assert arrive("c", (2, 9), (1, 40)) == [(1, 14, 28, 40), (2, 15, 29, None)]  # a late entry ends student 2's first silence
+    assert arrive("d", (3, 28), (2, 9)) == [(1, 14, 28, 40), (2, 15, 29, None)]
+
+
 def test_document_intake_equals_batch(spark, sf_tiny, scratch):
     _drive(s_documents.start_document_intake, spark, _table(sf_tiny, "student_docs"), scratch)
     typed = s_documents.read_landed(spark, f"{scratch}/documents", s_documents.TYPED_DOCUMENT)
@@ -131,16 +153,16 @@ def test_interrupted_partition_replacement_is_repaired_on_replay(spark, scratch)
     table = f"{scratch}/table"
     first = spark.range(0, 40).select("id", (F.col("id") * 10).alias("v"), (F.col("id") % 4).cast("int"))
     upsert_partitions(first.toDF("k", "v", "p"), ["k"], table, ["p"], schema, batch_id=0)
-    change = spark.range(0, 40, 4).select(F.col("id").alias("k"), F.lit(-1).cast("long").alias("v"),
+    change = spark.range(0, 40, 8).select(F.col("id").alias("k"), F.lit(-1).cast("long").alias("v"),
                                           F.lit(0).alias("p"))
     # A replay of batch 1 after its overwrite removed partition p=0 but before the new files
     # arrived: the staging copy left by the first attempt must restore the partition.
     upsert_partitions(change, ["k"], table, ["p"], schema, batch_id=1)
     expected = sorted(map(tuple, read_partitioned(spark, table, schema, ["k", "v", "p"]).collect()))
-    staging = f"{table}_staging/batch={1:012d}"
+    staging = f"{table}_staging/start/batch={1:012d}"
     spark.read.schema(schema).parquet(table).where("p = 0").write.parquet(staging)
     import shutil
     shutil.rmtree(f"{table}/p=0")
     upsert_partitions(change, ["k"], table, ["p"], schema, batch_id=1)
     assert sorted(map(tuple, read_partitioned(spark, table, schema, ["k", "v", "p"]).collect())) == expected
-    assert [r for r in expected if r[2] == 0] == [(k, -1, 0) for k in range(0, 40, 4)]
+    assert [r for r in expected if r[2] == 0] == [(k, 10 * k if k % 8 else -1, 0) for k in range(0, 40, 4)]
