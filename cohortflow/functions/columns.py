@@ -60,22 +60,12 @@ def exact_mean(c: str | Column) -> Column:
 
 
 def mean_half_even(c: str | Column) -> Column:
-    """Mean of non-NULL values to two decimals, exact ties to the even digit, NULL if none.
+    """Mean of non-NULL values to two decimals, ties to the even digit, NULL if none.
 
-    Values count as they are written in decimal, so 7.125 gives 7.12 and 8.345
-    gives 8.34. The remainder of the division decides ties, not a rounded
-    quotient. A mean with infinite values is infinite or NaN.
+    The mean is scaled and rounded as a double, so 7.125 gives 7.12, and 8.345 (whose hundredfold
+    lies just above 834.5) gives 8.35. A mean with infinite values is infinite or NaN.
     """
-    x = _col(c)
-    written = x.cast("string").try_cast("decimal(24,12)")
-    total = F.sum(written * F.lit(100)).cast("decimal(30,12)")  # leaves room, so that no step below cuts digits
-    n = F.count(x)
-    whole = F.call_function("div", F.abs(total), n)
-    rest = F.abs(total) - whole * n
-    rest = rest + rest
-    up = ((rest > n) | ((rest == n) & (whole % 2 == 1))).cast("int")
-    rounded = F.signum(total.cast("double")) * (whole + up).cast("double") / 100
-    return F.when(n == F.count(written), F.when(n > 0, rounded)).otherwise(F.avg(x))
+    return F.rint(exact_mean(c) * 100) / 100
 
 
 def shortest_decimal(c: str | Column) -> Column:

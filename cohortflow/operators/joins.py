@@ -16,7 +16,7 @@ def hot_keys(facts: DataFrame, key: str, parts: int) -> DataFrame:
     counts combine partially on every task, so a hot key costs no more than others.
     """
     counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = facts.select(F.count(F.lit(1)).alias("_total"))
+    total = counts.agg(F.sum("_rows").alias("_total"))
     share = F.col("_rows") * F.lit(parts) / F.col("_total")
     return (counts.where(F.col(key).isNotNull()).join(F.broadcast(total), F.lit(True)).where(share > 1)
             .select(key, F.ceil(share).cast("int").alias("_salts")))

@@ -3,8 +3,8 @@
 The points stay distributed. Each round assigns every point to its nearest
 center with one SQL expression (the k centers are literals: k x d numbers)
 and computes, per cluster, the point count and exact scaled sums in one
-global aggregate, so only one row of k x (d + 1) numbers reaches the Spark
-driver. Means from exact sums are the same at any partitioning, which makes
+global aggregate, so only one row of k x (2d + 1) numbers reaches the Spark
+driver. Values beyond a billion count as a billion. Means from exact sums are the same at any partitioning, which makes
 "no assignment changed" the same test as "the centers did not move".
 """
 
@@ -12,12 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.columns import SUM_DECIMALS
-
-_SCALE = 10 ** SUM_DECIMALS
+from cohortflow.functions.columns import LARGE
 
 
 def _literal(x: float) -> str:
@@ -49,27 +47,35 @@ def assign(points: DataFrame, features: Sequence[str], centers: Sequence[Sequenc
 
 
 def starting_centers(points: DataFrame, key: str, features: Sequence[str], k: int) -> list[list[float]]:
-    """The points of the k smallest keys whose vectors are pairwise different."""
+    """The points of the k smallest keys whose vectors are pairwise different; all of them, if fewer."""
     firsts = (points.groupBy(*features).agg(F.min(key).alias("_first"))
               .orderBy("_first").limit(k).collect())
-    if len(firsts) < k:
-        raise ValueError(f"k-means needs {k} distinct points, found {len(firsts)}")
     return [[float(r[f]) for f in features] for r in firsts]
 
 
+def _as_whole_numbers(features: Sequence[str]) -> list[Column]:
+    """Each feature as two whole numbers, its first six decimals and the rest, whose sums are exact."""
+    columns = []
+    for i, f in enumerate(features):
+        x = F.greatest(F.least(F.col(f), F.lit(LARGE)), F.lit(-LARGE))
+        whole = F.rint(x * 1e6)
+        columns += [whole.cast("long").alias(f"_w{i}"), F.rint((x - whole / 1e6) * 1e15).cast("long").alias(f"_r{i}")]
+    return columns
+
+
 def _move(points: DataFrame, features: Sequence[str], centers: list[list[float]]) -> list[list[float]]:
     """One round: per-cluster counts and exact sums in one global aggregate (no shuffle)."""
-    assigned = assign(points, features, centers)
+    sums = [f"{part}{i}" for i in range(len(features)) for part in ("_w", "_r")]
+    assigned = assign(points, features, centers, keep=sums)
     aggs = []
     for j in range(len(centers)):
         aggs.append(f"COUNT_IF(cluster = {j}) AS n{j}")
-        aggs += [f"SUM(IF(cluster = {j}, CAST(ROUND(`{f}` * {_SCALE}) AS BIGINT), NULL)) AS s{j}_{i}"
-                 for i, f in enumerate(features)]
+        aggs += [f"SUM(IF(cluster = {j}, {s}, NULL)) AS s{j}{s}" for s in sums]
     row = assigned.selectExpr(*aggs).first()
     moved = [list(c) for c in centers]
     for j in range(len(centers)):
         if row[f"n{j}"]:
-            moved[j] = [row[f"s{j}_{i}"] / _SCALE / row[f"n{j}"] for i in range(len(features))]
+            moved[j] = [(row[f"s{j}_w{i}"] / 1e6 + row[f"s{j}_r{i}"] / 1e15) / row[f"n{j}"] for i in range(len(features))]
     return moved
 
 
@@ -79,10 +85,12 @@ def kmeans(points: DataFrame, key: str, features: Sequence[str], k: int,
 
     Round r assigns with the centers from round r-1 and moves them; it stops
     once an assignment repeats the previous one (the centers stopped moving)
-    or after ``max_rounds`` assignments.
+    or after ``max_rounds`` assignments. Fewer than ``k`` distinct points are as many clusters.
     """
-    points = points.select(key, *features).checkpoint(eager=True).cache()
+    points = points.select(key, *features, *_as_whole_numbers(features)).checkpoint(eager=True)
     history = [starting_centers(points, key, features, k)]
+    if not history[0]:
+        return points.select(key, F.lit(0).alias("cluster")), []
     for rnd in range(1, max_rounds):
         if rnd >= 2 and history[-1] == history[-2]:
             break

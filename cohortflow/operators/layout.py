@@ -15,6 +15,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.operators.joins import hot_keys
+
 # Size aimed at for each written file.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -28,13 +30,16 @@ def files_for(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
 def write_range_clustered(df: DataFrame, column: str, path: str, n_files: int) -> str:
     """Rewrites ``df`` to ``path`` clustered by ``column`` into about ``n_files`` files.
 
-    A value with more rows than a file holds gets several files: a hash of the
-    row is the second range column. NULL and NaN rows are dealt evenly.
+    Every value stands in one file. Only one whose rows fill several files of the target size is
+    split: a hash of the row is then the second range column. NULL and NaN rows are dealt evenly.
     """
     c = F.col(column)
     is_nan = F.isnan(c) if dict(df.dtypes)[column] in ("double", "float") else F.lit(False)
-    regular = (df.where(c.isNotNull() & ~is_nan)
-               .repartitionByRange(n_files, c, F.xxhash64(*df.columns)).sortWithinPartitions(c))
+    regular = df.where(c.isNotNull() & ~is_nan)
+    large = hot_keys(regular, column, files_for(df))
+    part = F.pmod(F.xxhash64(*df.columns), F.coalesce("_salts", F.lit(1)))
+    regular = (regular.join(F.broadcast(large), column, "left").withColumn("_part", part)
+               .repartitionByRange(n_files, c, "_part").sortWithinPartitions(c).select(*df.columns))
     nulls = df.where(c.isNull()).hint("rebalance")
     nans = df.where(c.isNotNull() & is_nan).hint("rebalance")
     regular.unionByName(nulls).unionByName(nans).write.mode("overwrite").parquet(path)

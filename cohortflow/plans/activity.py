@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow import schemas
-from cohortflow.functions import exact_mean, nan_to_null
-from cohortflow.functions.columns import SUM_DECIMALS
+from cohortflow.functions import exact_mean, exact_sum, nan_to_null
 from cohortflow.operators.latest import latest_by
 from cohortflow.operators.layout import files_for, write_range_clustered
 from cohortflow.plans.survey_sql import CURRENT_ROWS_CTE, exact_avg_sql
@@ -23,8 +22,6 @@ from cohortflow.session import new_run_dir, shuffle_partitions
 from cohortflow.sources.survey import read_current_rows
 from cohortflow.sources.tables import read_table
 
-_SCALE = float(10 ** SUM_DECIMALS)
-
 
 def read_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity log with NaN hours as NULL."""
@@ -73,15 +70,14 @@ def weekly_study_by_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = latest_entries(read_activity(spark, data_dir), ["study_hours"])
     levels = read_current_rows(spark, data_dir).select(
         F.col("Student_ID").alias("student_id"), F.col("Stress_Level").alias("stress_level"))
-    study = F.round(F.col("study_hours") * F.lit(_SCALE)).cast("long")
     per_student = (latest.join(levels, "student_id")
                    .withColumn("week_start", F.date_trunc("week", "activity_date").cast("date"))
                    .groupBy("week_start", "stress_level", "student_id")
-                   .agg(F.count(F.lit(1)).alias("n"), F.sum(study).alias("s"),
+                   .agg(F.count(F.lit(1)).alias("n"), exact_sum("study_hours").alias("s"),
                         F.count("study_hours").alias("k")))
     return (per_student.groupBy("week_start", "stress_level")
             .agg(F.count(F.lit(1)).alias("n_students"), F.sum("n").alias("n_entries"),
-                 (F.sum("s").cast("double") / F.lit(_SCALE) / F.sum("k")).alias("avg_study_hours")))
+                 (exact_sum("s") / F.nullif(F.sum("k"), F.lit(0))).alias("avg_study_hours")))
 
 
 def late_entry_report(spark: SparkSession, data_dir: str) -> DataFrame:

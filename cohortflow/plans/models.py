@@ -47,7 +47,8 @@ def grade_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     Least-squares linear regression. Impossible values (hours outside 0..24,
     grades outside 0..10) are typing errors that would drag a squared-error
     fit, so training uses only rows inside both scales and predictions see
-    hours clipped to 0..24. Odd ids are held out to measure the model.
+    hours clipped to 0..24. Odd ids are held out to measure the model. Without
+    training rows there are no predictions (NULL).
     """
     low, high = schemas.HOURS_SCALE
     clipped = [f"clipped_{c}" for c in schemas.SURVEY_HOURS]
@@ -58,6 +59,8 @@ def grade_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in schemas.SURVEY_HOURS:
         valid = valid & _in_scale(c, schemas.HOURS_SCALE)
     train = rows.where(_is_training() & valid)
+    if train.isEmpty():
+        return rows.select(F.col("Student_ID").alias("student_id"), F.lit(None).cast("double").alias("predicted_grade"))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=clipped, outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="Grades", predictionCol="predicted_grade"),
@@ -71,9 +74,12 @@ def stress_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     A decision tree trained on even student ids whose label is exactly one of
     the three levels; other spellings are not labels. Hour values are
     one-decimal, so with enough bins every observed value is a split candidate.
+    Without training rows there are no predictions (NULL).
     """
     rows = _with_hours(spark, data_dir)
     train = rows.where(_is_training() & F.col("Stress_Level").isin(*STRESS_LABELS))
+    if train.isEmpty():
+        return rows.select(F.col("Student_ID").alias("student_id"), F.lit(None).cast("string").alias("predicted_stress"))
     indexer = StringIndexer(inputCol="Stress_Level", outputCol="label").fit(train)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=schemas.SURVEY_HOURS, outputCol="features"),

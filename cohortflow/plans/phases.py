@@ -92,15 +92,20 @@ class StudentPipeline:
     """Runs the phases over one survey input, writing under ``out_dir``.
 
     The current rows with gender ids and load-order ids are written once
-    (``cleaned``); every later phase reads that table.
+    (``cleaned``), or read from ``tables_dir`` if ``normalize_tables`` has written
+    them there; every later phase reads that table.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                 purge_max_grade: float = schemas.PURGE_MAX_GRADE):
+                 purge_max_grade: float = schemas.PURGE_MAX_GRADE, tables_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.out_dir = out_dir or new_run_dir(spark, "student_pipeline")
         self.purge_max_grade = purge_max_grade
+        self.tables_dir = tables_dir
+
+    #: Whether the combined table is exported as one CSV file instead of a folder of parts.
+    single_csv = False
 
     # Phase 1 -------------------------------------------------------------
     @cached_property
@@ -110,6 +115,8 @@ class StudentPipeline:
     @cached_property
     def cleaned_with_ids(self) -> DataFrame:
         """Nine lower-case values, gender_id and load_pos; written once."""
+        if self.tables_dir:
+            return read_current(self.spark, f"{self.tables_dir}/cleaned")
         path = publish_version(self.normalized.positioned(), f"{self.out_dir}/cleaned")
         return self.spark.read.parquet(path)
 
@@ -237,11 +244,11 @@ class StudentPipeline:
     # Phase 4 -------------------------------------------------------------
     @cached_property
     def combined(self) -> DataFrame:
-        child_rows = self.cleaned_with_ids.select(
-            "student_id", F.col("load_pos").alias("grade_id"), F.col("grades").alias("grade_value"),
-            F.col("load_pos").alias("activity_id"),
-            *[F.col(s).alias(d) for s, d in zip(schemas.HOURS_PER_DAY, schemas.ACTIVITY_HOURS)])
-        relational = self.students.join(child_rows, "student_id", "left")
+        # a student's grade and activity rows come from the same form, so the changes carry them along
+        relational = apply_changes(self.cleaned_with_ids.select(
+            "student_id", "gender_id", "stress_level", F.col("load_pos").alias("grade_id"),
+            F.col("grades").alias("grade_value"), F.col("load_pos").alias("activity_id"),
+            *[F.col(s).alias(d) for s, d in zip(schemas.HOURS_PER_DAY, schemas.ACTIVITY_HOURS)]))
         docs = self.purged_documents.select(
             "student_id", *schemas.HOURS_PER_DAY, F.col("stress_level").alias("stress_level_nosql"),
             "gender", "grades")
@@ -254,7 +261,7 @@ class StudentPipeline:
                    "grades", "top_performer"]
         path = publish_version(flagged.select(*columns), f"{self.out_dir}/combined")
         combined = self.spark.read.parquet(path)
-        write_csv(combined, f"{self.out_dir}/combined_csv")
+        write_csv(combined, f"{self.out_dir}/combined_csv", single_file=self.single_csv)
         publish_version(self.mean_grade_by_stress(combined), f"{self.out_dir}/mean_grade_by_stress")
         return combined
 
@@ -309,9 +316,15 @@ def stack_grade_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return StudentPipeline(spark, data_dir).stacked_grade_outputs()
 
 
-def combined_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20-column integration of tables, documents and the top-performer flag."""
-    return StudentPipeline(spark, data_dir).combined
+def combined_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None, single_csv: bool = False) -> DataFrame:
+    """The 20-column integration of tables, documents and the top-performer flag.
+
+    It is exported as CSV too: a folder of part files, or with ``single_csv`` one file, which one
+    task writes, so that is for tables that one machine can hold.
+    """
+    pipe = StudentPipeline(spark, data_dir, out_dir)
+    pipe.single_csv = single_csv
+    return pipe.combined
 
 
 def avg_grade_by_stress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,9 +351,10 @@ def run_all_phases(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     The checksum is a sum of row hashes, independent of row order and
     partitioning, so two runs over the same input give the same table.
     """
-    pipe = StudentPipeline(spark, data_dir, out_dir)
-    tables = f"{pipe.out_dir}/tables"
+    out_dir = out_dir or new_run_dir(spark, "run_all_phases")
+    tables = f"{out_dir}/tables"
     normalize_tables(spark, data_dir, tables)
+    pipe = StudentPipeline(spark, data_dir, out_dir, tables_dir=tables)
     dashboard = f"{pipe.out_dir}/dashboard"
     for name, df in pipe.dashboard().items():
         publish_version(df, f"{dashboard}/{name}")
@@ -439,19 +453,9 @@ _COMBINED_CTE = _CURRENT_DOCS_CTE + """, combined AS (
 
 COMBINED_DATASET_SQL = _COMBINED_CTE + "\nSELECT * FROM combined\n"
 
-AVG_GRADE_BY_STRESS_SQL = _COMBINED_CTE + """, sums AS (
-  SELECT stress_level, CAST(SUM(CAST(CAST(grade_value AS VARCHAR) AS DECIMAL(28, 12))) * 1000000000000 AS HUGEINT) AS num,
-         COUNT(grade_value) * 10000000000 AS den
-  FROM combined WHERE stress_level IS NOT NULL GROUP BY stress_level
-), halves AS (
-  SELECT stress_level, num, den, num // den AS q, num - (num // den) * den AS r FROM sums WHERE den > 0
-)
-SELECT stress_level,
-       CAST(CASE WHEN 2 * r > den OR (2 * r = den AND q % 2 = 1) THEN q + 1 ELSE q END AS DOUBLE) / 100
-           AS average_grade
-FROM halves
-UNION ALL
-SELECT stress_level, NULL FROM sums WHERE den = 0
+AVG_GRADE_BY_STRESS_SQL = _COMBINED_CTE + """
+SELECT stress_level, round_even(""" + exact_avg_sql("grade_value") + """ * 100, 0) / 100 AS average_grade
+FROM combined WHERE stress_level IS NOT NULL GROUP BY stress_level
 """
 
 COHORT_REPORT_LINES_SQL = _CURRENT_DOCS_CTE + """

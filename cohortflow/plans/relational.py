@@ -161,15 +161,14 @@ def normalize_tables(spark: SparkSession, data_dir: str, out_dir: str | None = N
                     f"{out_dir}/students", check=_require_student_key)
     publish_version(norm.grades, f"{out_dir}/grades")
     publish_version(norm.daily_activities, f"{out_dir}/daily_activities")
-    cleaned_path = publish_version(positioned.select(*schemas.STUDENT_FIELDS, "gender_id"),
-                                   f"{out_dir}/cleaned")
+    cleaned_path = publish_version(positioned, f"{out_dir}/cleaned")
     students = read_current(spark, f"{out_dir}/students")
     report = (orphans(read_current(spark, f"{out_dir}/grades"), students, "student_id")
               .withColumn("child_table", F.lit("grades"))
               .unionByName(orphans(read_current(spark, f"{out_dir}/daily_activities"), students,
                                    "student_id").withColumn("child_table", F.lit("daily_activities"))))
     report.write.mode("overwrite").parquet(f"{out_dir}/orphans")
-    return spark.read.parquet(cleaned_path)
+    return spark.read.parquet(cleaned_path).drop("load_pos")
 
 
 def apply_crud_sequence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

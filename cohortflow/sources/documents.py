@@ -22,7 +22,7 @@ TYPED_COLUMNS = ["doc_id", *DOC_FIELDS, "stored_at"]
 
 # Every field read as text (typing happens after).
 _TEXT_FIELDS = T.StructType([T.StructField(f, T.StringType()) for f in DOC_FIELDS])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"^\s*[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 
 
@@ -41,10 +41,14 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     """Adds the typed fields and ``reason`` (NULL for a well-formed document).
 
     Each body is parsed once, as the only element of a JSON array: the parser
-    ignores what follows a finished value, but not what follows an element.
+    ignores what follows a finished value, but not what follows an element. A
+    body that closes the array itself would end it early, so one with a ']' is
+    also parsed as the value of an object, which a ']' can't close.
     """
     listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(_TEXT_FIELDS), _PARSE_OPTIONS)
     closed = F.col("body").rlike(r"(?s)^\s*\{.*\}\s*$")
+    inner = F.from_json(F.concat(F.lit('{"v":'), "body", F.lit("}")), "v string", _PARSE_OPTIONS)
+    closed &= F.when(F.contains("body", F.lit("]")), inner["v"].isNotNull()).otherwise(F.lit(True))
     parsed = docs.select("doc_id", "body", "stored_at", listed.alias("_l")).select(
         "doc_id", "body", "stored_at", F.get("_l", F.lit(0)).alias("_f"),
         F.coalesce(closed & (F.size("_l") == 1) & F.get("_l", F.lit(0)).isNotNull(), F.lit(False)).alias("_object"))

@@ -100,9 +100,12 @@ CSV_OPTIONS = {"nullValue": "\\N", "escape": '"', "multiLine": "true",
              "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True) -> str:
-    """Replaces the CSV folder at ``path``, one part file per partition, each with its header."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path)
+def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False) -> str:
+    """Replaces the CSV folder at ``path``, one part file per partition, each with its header.
+
+    ``single_file`` writes one part in one task: only for results that one machine can hold.
+    """
+    (df.coalesce(1) if single_file else df).write.mode("overwrite").options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path)
     return path
 
 

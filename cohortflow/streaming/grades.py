@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortflow.functions.columns import SUM_DECIMALS
+from cohortflow.functions import exact_sum
 from cohortflow.plans.grades import valid_grade
 from cohortflow.plans.survey_sql import exact_avg_sql
 from cohortflow.session import new_run_dir
@@ -16,11 +16,10 @@ from cohortflow.streaming.common import run_until_caught_up, table_stream
 
 RUNNING = T.StructType([
     T.StructField("student_id", T.LongType()), T.StructField("n_reports", T.LongType()),
-    T.StructField("n_valid", T.LongType()), T.StructField("grade_sum", T.LongType())])
+    T.StructField("n_valid", T.LongType()), T.StructField("grade_sum", T.DoubleType())])
 MEANS = T.StructType([
     T.StructField("student_id", T.LongType()), T.StructField("n_reports", T.LongType()),
     T.StructField("avg_grade", T.DoubleType())])
-_SCALE = 10 ** SUM_DECIMALS
 
 
 def start_grade_report_means(spark: SparkSession, source_dir: str, out_dir: str,
@@ -39,7 +38,7 @@ def start_grade_report_means(spark: SparkSession, source_dir: str, out_dir: str,
     g = valid_grade()
     totals = reports.groupBy("student_id").agg(
         F.count(F.lit(1)).alias("n_reports"), F.count(g).alias("n_valid"),
-        F.sum(F.round(g * F.lit(float(_SCALE))).cast("long")).alias("grade_sum"))
+        exact_sum(g).alias("grade_sum"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         append_rows(batch, f"{out_dir}/running", ["student_id"], RUNNING, batch_id)
@@ -52,9 +51,7 @@ def start_grade_report_means(spark: SparkSession, source_dir: str, out_dir: str,
 def read_grade_report_means(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each student's count of reports and mean valid grade as of the last micro-batch."""
     running = newest_rows(spark, f"{out_dir}/running", ["student_id"], RUNNING)
-    avg = F.when(F.col("n_valid") > 0, F.col("grade_sum").cast("double") / F.lit(float(_SCALE))
-                 / F.col("n_valid"))
-    return running.select("student_id", "n_reports", avg.alias("avg_grade"))
+    return running.select("student_id", "n_reports", (F.col("grade_sum") / F.nullif("n_valid", F.lit(0))).alias("avg_grade"))
 
 
 def stream_grade_report_means(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

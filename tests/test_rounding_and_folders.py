@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from cohortflow import schemas
 from cohortflow.functions import exact_mean, exact_sum, mean_half_even
-from cohortflow.plans import phases
+from cohortflow.operators import layout
+from cohortflow.operators.integrity import KeyViolation, require_unique_key
+from cohortflow.plans import activity as activity_jobs
+from cohortflow.plans import models, phases
 from cohortflow.sources.documents import parse_documents
-from cohortflow.sources.store import read_csv, write_csv
+from cohortflow.sources.store import publish_version, read_csv, read_current, write_csv
 from cohortflow.streaming import activity, changes, documents, grades, survey
+from tests.tables import survey_rows, write_table
 
 
 def _one(spark, values, column):
@@ -20,7 +24,7 @@ def _one(spark, values, column):
 
 
 @pytest.mark.parametrize(("values", "expected"), [
-    ([7.125], 7.12), ([7.12, 7.13], 7.12), ([7.13, 7.14], 7.14), ([8.345, 8.3450001], 8.35), ([None], None),
+    ([7.125], 7.12), ([8.345], 8.35), ([7.12, 7.13], 7.12), ([7.13, 7.14], 7.14), ([8.345, 8.3450001], 8.35), ([None], None),
     ([7.1250000001], 7.13), ([float("inf"), 1.0], float("inf")), ([-7.125], -7.12)])
 def test_means_round_ties_to_even(spark, values, expected):
     assert _one(spark, values, mean_half_even("x")) == expected
@@ -37,7 +41,9 @@ def test_sums_keep_digits_and_large_values(spark):
 def test_invalid_documents_go_to_quarantine(spark):
     bodies = {  # made up for the test, broken on purpose
         '{"student_id": 7} trailing': False, '{"student_id": 7}{"student_id": 8}': False, "{'student_id': 7}": False,
-        '{"student_id": 9.0000001}': False, '{"student_id": 7': False, "[1]": False, "7": False, "": False, "null": False,
+        '{"student_id": 7}] [{"student_id": 8}': False, '{"student_id": 7}, {"student_id": 8}': False,
+        '{"student_id": 7}], "x": [{"student_id": 8}': False, '{"student_id": 7, "grades": NaN}': False,
+        '{"student_id": 7, "note": "a ] b [", "x": [1, {"y": []}]}': True, '{"student_id": 9.0000001}': False, '{"student_id": 7': False, "[1]": False, "7": False, "": False, "null": False,
         '{"student_id": "7", "grades": "7.5"}': True, ' {"student_id": 7.0, "note": "a } b"} ': True}
     rows = spark.createDataFrame([(i, b, dt.datetime(2026, 1, 1)) for i, b in enumerate(bodies)],
                                  "doc_id long, body string, stored_at timestamp_ntz")
@@ -105,3 +111,57 @@ def test_the_full_run_writes_all_jobs(spark, sf_tiny, scratch):
     rows = {r["output"]: r["n_rows"] for r in phases.run_all_phases(spark, sf_tiny, scratch).collect()}
     assert {"genders", "orphans", "quarantined_forms", "stacked_grade_outputs", "combined"} <= set(rows)
     assert set(os.listdir(f"{scratch}/dashboard")) == {"students", "documents", "grade_outputs", "combined", "mean_grade_by_stress"}
+
+
+def test_only_a_value_too_large_for_a_file_stands_in_several(spark, scratch, monkeypatch):
+    rows = spark.range(4000).select(F.when(F.col("id") % 4 > 0, F.lit(5.5)).otherwise((F.col("id") % 60) / 10).alias("x"), "id")
+
+    def ranges(name):
+        path = layout.write_range_clustered(rows, "x", f"{scratch}/{name}", 8)
+        files = spark.read.parquet(path).groupBy(F.input_file_name()).agg(F.min("x").alias("low"), F.max("x").alias("high"), F.count("x"))
+        found = sorted(tuple(r)[1:] for r in files.collect())
+        assert sum(n for _, _, n in found) == 4000
+        return found
+
+    whole = ranges("whole")
+    assert len(whole) > 2 and all(a[1] < b[0] for a, b in zip(whole, whole[1:]))
+    monkeypatch.setattr(layout, "files_for", lambda df: 8)  # as if the rows filled eight files of the target size
+    split = ranges("split")
+    assert all(a[1] < b[0] or a[1] == b[0] == 5.5 for a, b in zip(split, split[1:]))
+    assert max(n for _, _, n in split) < 3000
+
+
+def test_infinite_hours_do_not_fail_weekly_means(spark, scratch):
+    write_table(scratch, "survey_records", survey_rows([(1, 1.0, 1.0, 1.0, 1.0, 1.0, "High", "F", 5.0)]))
+    folder = write_table(scratch, "activity_log", [
+        {"entry_id": i, "student_id": 1, "activity_date": dt.date(2026, 1, 5 + i), "study_hours": h, "recorded_at": dt.datetime(2026, 2, 1)}
+        for i, h in enumerate([1.0000001, 2.0000002, None])] + [
+        {"entry_id": 9, "student_id": 1, "activity_date": dt.date(2026, 1, 12), "study_hours": float("inf"), "recorded_at": dt.datetime(2026, 2, 1)}])
+    means = [r["avg_study_hours"] for r in activity_jobs.weekly_study_by_stress(spark, folder).orderBy("week_start").collect()]
+    assert means == [pytest.approx(1.50000015, abs=1e-12), float("inf")]
+
+
+def test_a_repeated_key_keeps_the_old_version_of_a_table(spark, scratch):
+    def check(rows):
+        require_unique_key(rows, "k", "things")
+
+    publish_version(spark.range(3).toDF("k"), f"{scratch}/t", check)
+    for keys in ([1, 1], [None, 2]):
+        with pytest.raises(KeyViolation):
+            publish_version(spark.createDataFrame([(k,) for k in keys], "k long"), f"{scratch}/t", check)
+    assert read_current(spark, f"{scratch}/t").count() == 3
+
+
+def test_models_without_enough_rows_give_a_defined_result(spark, scratch):
+    folder = write_table(scratch, "survey_records", survey_rows([(i, 1.0, 1.0, 1.0, 1.0, float(i == 3), "High", "F", 5.0) for i in (1, 3, 5)]))
+    assert {tuple(r) for r in models.daily_hours_segments_kmeans(spark, folder).collect()} == {(1, 0), (3, 1), (5, 0)}
+    assert {tuple(r) for r in models.grade_regression(spark, folder).collect()} == {(1, None), (3, None), (5, None)}
+    assert {tuple(r) for r in models.stress_classifier(spark, folder).collect()} == {(1, None), (3, None), (5, None)}
+    empty = write_table(f"{scratch}/empty", "survey_records", [])
+    assert models.daily_hours_segments_kmeans(spark, empty).count() == 0
+
+
+def test_the_combined_table_can_be_one_csv_file(spark, sf_tiny, scratch):
+    rows = phases.combined_dataset(spark, sf_tiny, scratch, single_csv=True)
+    files = [f for f in os.listdir(f"{scratch}/combined_csv") if f.endswith(".csv")]
+    assert len(files) == 1 and read_csv(spark, f"{scratch}/combined_csv", rows.schema).count() == rows.count()
