@@ -21,6 +21,8 @@ from cohortflow.sources.tables import read_table
 
 #: Three letters of six bits each.
 GRAMS = 1 << 18
+#: Bytes whose n-grams are counted at once.
+COUNTED = 1 << 20
 #: Added to every count of an n-gram.
 SMOOTHING = 0.5
 #: Answers below this score are ambiguous.
@@ -57,10 +59,11 @@ def codebook(n: int, seed: int = 7) -> np.ndarray:
     return np.array(sorted(columns), np.int8).T
 
 
-def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """At each byte, the number of the n-gram that begins there."""
-    letters = _LETTERS[data]
-    return (letters << 12) | (following(letters, offsets, 1) << 6) | following(letters, offsets, 2)
+def _grams(data: np.ndarray, offsets: np.ndarray, lo: int, hi: int) -> np.ndarray:
+    """At each byte from ``lo`` to ``hi``, the number of the n-gram that begins there."""
+    letters = _LETTERS[data[lo:hi + 2]]
+    inside = np.clip(offsets[np.searchsorted(offsets, lo, "right") - 1:np.searchsorted(offsets, hi, "left") + 1] - lo, 0, len(letters))
+    return ((letters << 12) | (following(letters, inside, 1) << 6) | following(letters, inside, 2))[:hi - lo]
 
 
 def learn(labelled: DataFrame, smoothing: float = SMOOTHING) -> Model:
@@ -74,10 +77,11 @@ def learn(labelled: DataFrame, smoothing: float = SMOOTHING) -> Model:
         for batch in batches:
             data, offsets = text_bytes(batch.column(0))
             names = batch.column(1).dictionary_encode()
-            which, grams = names.indices.to_numpy(zero_copy_only=False), _grams(data, offsets)
-            for i, name in enumerate(names.dictionary.to_pylist()):
-                own = totals.setdefault(name, np.zeros(GRAMS, np.int64))
-                own += np.bincount(grams[np.repeat(which == i, np.diff(offsets))], minlength=GRAMS)
+            which, languages = names.indices.to_numpy(zero_copy_only=False), names.dictionary.to_pylist()
+            for lo, hi, texts, starts in pieces(offsets, COUNTED):
+                grams, own = _grams(data, offsets, lo, hi), np.repeat(which[texts], np.diff(np.append(starts, hi - lo)))
+                for i in np.unique(which[texts]).tolist():
+                    totals.setdefault(languages[i], np.zeros(GRAMS, np.int64))[:] += np.bincount(grams[own == i], minlength=GRAMS)
         for name, own in totals.items():
             full = np.flatnonzero(own)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(full), pa.string()), pa.array(full),
@@ -105,10 +109,10 @@ def decide(model: Model, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The language and the score of each text; ``und`` and 0 for null and texts without letters."""
     data, offsets = text_bytes(column)
     sums, letters = np.zeros((len(column), len(model.trust))), np.zeros(len(column))
-    grams = _grams(data, offsets)
     for lo, hi, texts, starts in pieces(offsets):
-        sums[texts] += np.add.reduceat(model.weights[grams[lo:hi]], starts, axis=0)
-        letters[texts] += np.add.reduceat(grams[lo:hi] > 0, starts, dtype=np.int64)
+        grams = _grams(data, offsets, lo, hi)
+        sums[texts] += np.add.reduceat(model.weights[grams], starts, axis=0)
+        letters[texts] += np.add.reduceat(grams > 0, starts, dtype=np.int64)
     has = letters > 0
     for i in np.flatnonzero(has):  # bytes beyond ASCII alone may be signs only
         part = data[offsets[i]:offsets[i + 1]]
@@ -124,7 +128,10 @@ def decide(model: Model, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
-    """Columns doc_id, lang_pred, score (0 to 1) and ambiguous, one row for each document."""
+    """Columns doc_id, lang_pred, score (0 to 1) and ambiguous, one row for each document.
+
+    Null texts and those without letters get ``und`` and the score 0.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +145,10 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: Model) -> DataFrame:
-    """The documents whose language can be told, with all their columns unchanged."""
+    """The documents whose language can be told, with all their columns unchanged.
+
+    Null texts, those without letters and ambiguous ones go.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -193,7 +193,7 @@ def bounded_labels(labels: DataFrame, column: str, most: int) -> DataFrame:
     known = labels.where(F.col(column).isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
         F.max(column).cast("int").alias("label"))
     rows = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    share = F.lit(0.0)
+    share = F.lit(1.0)
     for label, n in rows.items():
         share = F.when(F.col("label") == label, F.lit(min(1.0, most / n))).otherwise(share)
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
