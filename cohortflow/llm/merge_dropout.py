@@ -19,18 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.llm.ppm import Table
-from cohortflow.llm.text import mix, text_bytes
+from cohortflow.llm.text import byte_slices, mix, text_bytes
 from cohortflow.sources.tables import read_table
 
 #: Share of merges that are skipped.
 DROPOUT = 0.1
 #: Longer words are merged one by one.
 LONG = 64
-#: Texts that are encoded at once.
-SLICE = 1000
+#: Bytes of texts that are encoded at once: more repeat fewer words, and need more memory.
+SLICE = 10 << 20
 #: Words that are searched for skipped merges at once.
 BLOCK = 1 << 17
 _NONE = np.int32(2**31 - 1)
+_ALL = 2**64 - 1
 _SPACE = "▁"
 
 
@@ -44,6 +45,13 @@ def _skipped(key: np.ndarray, code: np.ndarray, dropout: float) -> np.ndarray:
     return mix(key ^ code) < np.uint64(dropout * 2**63) * np.uint64(2)
 
 
+def _mix_one(x: int) -> int:
+    """``mix`` of a single number, without numpy's cost for each call."""
+    x = (x ^ (x >> 30)) * 0xBF58476D1CE4E5B9 & _ALL
+    x = (x ^ (x >> 27)) * 0x94D049BB133111EB & _ALL
+    return x ^ (x >> 31)
+
+
 class Codec:
     """Encodes and decodes with the pieces of a BPE model of SentencePiece."""
 
@@ -69,9 +77,15 @@ class Codec:
         self.rank[best] = np.arange(len(best))
         merges = {plain[p[:k]] << 32 | plain[p[k:]]: i for p, i in plain.items() for k in range(1, len(p))
                   if p[:k] in plain and p[k:] in plain}
-        self.merges = Table(np.array(list(merges), np.uint64))
+        self.pairs = np.array(list(merges), np.uint64)
+        self.merges = Table(self.pairs)
         self.merged = self.rank[np.array(list(merges.values()))]
 
+    @functools.cached_property
+    def rank_of(self) -> dict[int, int]:
+        """The rank of each merge by its pair, for words that are merged one by one."""
+        return dict(zip(self.pairs.tolist(), self.merged.tolist(), strict=True))
+
     def _ranks(self, left: np.ndarray, right: np.ndarray, start: np.ndarray, key: np.ndarray, dropout: float) -> np.ndarray:
         """The rank of merging each pair, ``_NONE`` if the pair doesn't merge or is skipped."""
         place = self.merges.find(left.astype(np.int64).view(np.uint64) << np.uint64(32) | right.astype(np.int64).view(np.uint64))
@@ -83,14 +97,13 @@ class Codec:
     def _agenda(self, symbols: np.ndarray, key: np.ndarray, dropout: float) -> np.ndarray:
         """Merges one long word with a heap of candidates."""
         pieces, after = symbols.tolist(), [*range(1, len(symbols)), -1]
-        before = [*range(-1, len(symbols) - 1)]
+        before, ranks, own, limit = [*range(-1, len(symbols) - 1)], self.rank_of, int(key), int(dropout * 2**63) * 2
 
         def offer(at: list[int]) -> None:
-            right = [after[i] for i in at]
-            ranks = self._ranks(np.array([pieces[i] for i in at]), np.array([pieces[i] for i in right]), np.array(at),
-                                np.repeat(key, len(at)), dropout)
-            for rank, i, j in zip(ranks.tolist(), at, right, strict=True):
-                if rank != _NONE:
+            for i in at:
+                j = after[i]
+                rank = ranks.get(pieces[i] << 32 | pieces[j]) if pieces[i] >= 0 and pieces[j] >= 0 else None
+                if rank is not None and not _mix_one(own ^ (i << 32 | rank)) < limit:
                     heapq.heappush(heap, (rank, i, j, pieces[i], pieces[j]))
 
         heap: list[tuple[int, int, int, int, int]] = []
@@ -250,14 +263,13 @@ def encode_documents(docs: DataFrame, model_file: str, seed: int = 0, dropout: f
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model_file)
         for batch in batches:
-            keys = batch.column(0).fill_null(-1).to_numpy()
-            for lo in range(0, batch.num_rows, SLICE):
-                texts = batch.column(1).slice(lo, SLICE)
-                ids, offsets = own.encode(texts, keys[lo:lo + SLICE], seed, dropout)
+            for rows in byte_slices(batch, 1, SLICE):
+                texts = rows.column(1)
+                ids, offsets = own.encode(texts, rows.column(0).fill_null(-1).to_numpy(), seed, dropout)
                 restored = [own.decode(ids[a:b]) == (text or "")
                             for a, b, text in zip(offsets[:-1], offsets[1:], texts.to_pylist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(lo, SLICE), pa.array(np.diff(offsets)),
+                    [rows.column(0), pa.array(np.diff(offsets)),
                      pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)), pa.array(restored)],
                     ["doc_id", "n_pieces", "ids", "restored"])
 

@@ -72,6 +72,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def byte_slices(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about ``size`` bytes of text; a longer text is a slice of its own."""
+    offsets, lo = text_bytes(batch.column(column))[1], 0
+    while lo < batch.num_rows:
+        hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + size, "right")) - 1)
+        yield batch.slice(lo, hi - lo)
+        lo = hi
+
+
 class Words(NamedTuple):
     """Words of a batch of texts; ``offsets[i]:offsets[i + 1]`` are those of text i.
 

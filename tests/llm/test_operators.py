@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortflow.llm import (decontamination, language_id, merge_dropout, near_duplicates, nearest_vectors, packed_ids, ppm,
-                            quality, toxicity, warc)
+                            quality, text, toxicity, warc)
 from cohortflow.session import new_run_dir
 
 DOCS = "doc_id long, text string, lang string, score double, contaminated string, ids string"
@@ -307,3 +307,22 @@ def test_archives_give_back_every_page_in_chunks(spark):
         assert (own[0]["record_type"], own[0]["refers_to"]) == (("revisit", later) if later else ("response", None))
         assert later or b"".join(r["payload"] for r in own) == payload
     assert warc.mark_revisits(table, min_bytes=10).where("refers_to is not null").count() == 1
+
+
+def test_long_words_fall_into_the_same_pieces_merged_together_or_one_by_one(monkeypatch):
+    codec, rng = merge_dropout.codec(merge_dropout.piece_model()), random.Random(9)
+    texts = pa.array(["".join(rng.choices("etaoinshrdlu0123456789é", k=rng.randint(1, 60))) for _ in range(200)] + ["the", None])
+    keys = np.arange(len(texts))
+    for dropout in (0.0, 0.3):
+        together = codec.encode(texts, keys, 5, dropout)
+        monkeypatch.setattr(merge_dropout, "LONG", 0)
+        alone = codec.encode(texts, keys, 5, dropout)
+        monkeypatch.undo()
+        assert (together[0] == alone[0]).all() and (together[1] == alone[1]).all()
+
+
+def test_slices_hold_all_rows():
+    batch = pa.RecordBatch.from_pydict({"i": range(8), "t": ["aa", None, "", "b" * 30, "c", "dd", "", "e" * 5]})
+    cut = list(text.byte_slices(batch, 1, 5))
+    assert [s.column(0).to_pylist() for s in cut] == [[0, 1, 2], [3], [4, 5, 6], [7]]
+    assert list(text.byte_slices(batch.slice(0, 0), 1, 5)) == []
