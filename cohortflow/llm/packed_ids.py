@@ -38,6 +38,8 @@ WIDTHS = np.array([64, *60 // COUNTS[1:]])
 _BITS = np.frexp(np.arange(1 << 16))[1].astype(np.uint8)
 #: Documents that are encoded at once and share a frame; it bounds the memory.
 SLICE = 2500
+#: New parts of texts that are handed to the tokenizer at once.
+LEARNED = 20_000
 #: Appended to every document.
 END = 0
 
@@ -150,7 +152,7 @@ _LETTER, _SIGN = _bytes((65, 91), (97, 123)), _bytes((33, 48), (58, 65), (91, 97
 class Encoder:
     """Encodes texts, each distinct part of them once, and remembers a bounded number of parts."""
 
-    def __init__(self, tokenizer_file: str, most: int = 1_000_000) -> None:
+    def __init__(self, tokenizer_file: str, most: int = 2_000_000) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
@@ -164,11 +166,13 @@ class Encoder:
         self.ids, self.offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _learn(self, parts: pa.Array) -> None:
-        codes = [e.ids for e in self.tokenizer.encode_batch_fast(parts.to_pylist(), add_special_tokens=False)]
-        sizes = np.fromiter(map(len, codes), np.int64, len(codes))
-        self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(codes), np.uint32, sizes.sum())])
-        self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(sizes)])
-        self.parts = pa.concat_arrays([self.parts, parts])
+        ids, sizes = [self.ids], [np.diff(self.offsets)]
+        for lo in range(0, len(parts), LEARNED):
+            codes = [e.ids for e in self.tokenizer.encode_batch_fast(parts[lo:lo + LEARNED].to_pylist(), add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, codes), np.int64, len(codes)))
+            ids.append(np.fromiter(itertools.chain.from_iterable(codes), np.uint32, sizes[-1].sum()))
+        self.ids, self.parts = np.concatenate(ids), pa.concat_arrays([self.parts, parts])
+        self.offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by ``END``, and the number of ids of each text."""
@@ -178,8 +182,10 @@ class Encoder:
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
         if len(self.parts) + len(parts.dictionary) > self.most:
             self._forget()
-        self._learn(parts.dictionary.filter(pc.invert(pc.is_in(parts.dictionary, self.parts))))
-        place = pc.index_in(parts.dictionary, self.parts).to_numpy(zero_copy_only=False)
+        place = pc.fill_null(pc.index_in(parts.dictionary, self.parts), -1).to_numpy(zero_copy_only=False).copy()
+        new = place < 0
+        place[new] = len(self.parts) + np.arange(new.sum())
+        self._learn(parts.dictionary.filter(pa.array(new)))
         place = place[parts.indices.to_numpy(zero_copy_only=False)]
         first, sizes = self.offsets[place], np.diff(self.offsets)[place]
         total = np.concatenate([[0], np.cumsum(sizes)])
