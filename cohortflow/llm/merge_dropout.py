@@ -27,7 +27,7 @@ DROPOUT = 0.1
 #: Longer words are merged one by one.
 LONG = 64
 #: Bytes of texts that are encoded at once: more repeat fewer words, and need more memory.
-SLICE = 10 << 20
+SLICE = 5 << 20
 #: Words that are searched for skipped merges at once.
 BLOCK = 1 << 17
 _NONE = np.int32(2**31 - 1)
