@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.plans import activity, documents, grades, ingest, models, phases, refresh, relational, reports, student_records
+from cohortflow.plans import (activity, documents, grades, ingest, models, patterns, phases, refresh, relational, reports,
+                              student_records)
 from cohortflow.streaming import activity as stream_activity
 from cohortflow.streaming import changes as stream_changes
 from cohortflow.streaming import documents as stream_documents
@@ -15,7 +16,7 @@ from cohortflow.streaming import survey as stream_survey
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [relational, reports, activity, documents, grades, phases, refresh, ingest, models, student_records,
+_MODULES = [relational, reports, activity, documents, grades, phases, refresh, ingest, models, patterns, student_records,
             stream_survey, stream_activity, stream_grades, stream_documents, stream_changes]
 
 

@@ -18,11 +18,22 @@ from cohortflow.sources.documents import (
     read_documents,
     typed_documents,
 )
+from cohortflow.sources.json_fields import field_counts
 from cohortflow.sources.store import publish_version, read_json_lines, write_json_lines, write_text_file
 from cohortflow.sources.survey import read_current_rows
 from cohortflow.sources.tables import read_table
 
 
+def document_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that occurs in the stored documents, with its types and how many documents have it.
+
+    ``share`` is that number over all valid documents. It shows what a declared field list would miss.
+    """
+    counts = field_counts(read_table(spark, data_dir, "student_docs")).checkpoint()
+    valid = counts.where("field IS NULL").agg(F.max("n_docs")).first()[0]
+    return counts.where("field IS NOT NULL").withColumn("share", F.col("n_docs") / F.lit(valid))
+
+
 def load_student_docs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parses stored documents into typed rows; malformed ones go to a quarantine table."""
     out_dir = out_dir or new_run_dir(spark, "load_student_docs")
@@ -168,6 +179,7 @@ FROM current_rows c FULL OUTER JOIN per_student p ON p.student_id = c.Student_ID
 
 # The jobs of this module, each a function of (spark, data_dir).
 JOBS = (
+    "document_field_report",
     "load_student_docs",
     "scholarship_cohort",
     "counseling_cohort",
