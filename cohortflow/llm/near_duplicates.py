@@ -20,7 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cohortflow.llm.text import NOT_WHITE, mix, seeded, shingles, split_words, text_bytes
+from cohortflow.llm.text import NOT_WHITE, byte_slices, mix, seeded, shingles, split_words, text_bytes
 from cohortflow.session import new_run_dir, use_configured_checkpoint_dir
 from cohortflow.sources.tables import read_table
 
@@ -32,6 +32,8 @@ BANDS, ROWS = 42, 6
 BASE = 1.02
 #: Documents that one task compares with each other.
 BLOCK_ROWS = 3000
+#: Bytes of texts that are cut into shingles at once.
+SLICE = 4 << 20
 _ROW = "_row_number"
 
 _FACTORS = (seeded(BANDS * ROWS, 31) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -80,7 +82,7 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
     """Columns doc_id, n_shingles, print (a digest of the whole set) and bands (a hash for each)."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salt = seeded(BANDS * ROWS, 41) | np.uint64(1)
-        for batch in batches:
+        for batch in (rows for batch in batches for rows in byte_slices(batch, 1, SLICE)):
             sizes, prints, bands = [], [], []
             for own in _sets(batch.column(1), width):
                 sizes.append(len(own))
@@ -169,7 +171,7 @@ def similar_links(docs: DataFrame, candidates: DataFrame, width: int, percent: i
     members = candidates.join(sizes, "component").withColumn("own", block).withColumn("blocks", other)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (rows for batch in batches for rows in byte_slices(batch, batch.schema.get_field_index("text"), SLICE)):
             own = list(_sets(batch.column("text"), width))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("doc_id", "component", "own", "blocks")), pa.array([len(s) for s in own], pa.int64()),

@@ -21,6 +21,8 @@ from cohortflow.session import new_run_dir
 NEIGHBOURS = 5
 #: With 64 dimensions and neighbours at a cosine of 0.45, 12 tables and 10 axes find 99 of 100.
 TABLES, PROBES = 12, 10
+#: Cosines that agree to so many decimals are ties: the rest is rounding.
+DIGITS = 12
 #: Vectors and queries of a bucket that meet in one task; larger buckets are split.
 BUCKET_ROWS, BUCKET_QUERIES = 20_000, 2_000
 
@@ -83,12 +85,16 @@ def _search(index: DataFrame, queries: DataFrame, k: int, tables: int, probes: i
         if rows.empty or asks.empty:
             return pd.DataFrame({"query": [], "id": [], "score": []})
         x, q = (np.stack(d["vector"]).astype(np.float64) for d in (rows, asks))
-        lengths = np.sqrt((x * x).sum(1))
-        near = q @ (x / lengths[:, None]).T
-        count = min(k, len(x))
-        best = np.argpartition(-near, count - 1, axis=1)[:, :count]
-        score = (x[best] * q[:, None]).sum(2) / (lengths[best] * np.sqrt((q * q).sum(1))[:, None])
-        return pd.DataFrame({"query": np.repeat(asks["id"].to_numpy(), count), "id": rows["id"].to_numpy()[best].reshape(-1),
+        lengths, reaches = np.sqrt((x * x).sum(1)), np.sqrt((q * q).sum(1))
+        near = np.round((q / reaches[:, None]) @ (x / lengths[:, None]).T, DIGITS)
+        count, ids = min(k, len(x)), rows["id"].to_numpy()
+        least = -np.partition(-near, count - 1, axis=1)[:, count - 1]
+        best = np.empty((len(q), count), np.int64)
+        for i, own in enumerate(near):  # of those equally near, the smallest ids
+            at = np.flatnonzero(own >= least[i])
+            best[i] = at[np.lexsort((ids[at], -own[at]))[:count]]
+        score = (x[best] * q[:, None]).sum(2) / (lengths[best] * reaches[:, None])
+        return pd.DataFrame({"query": np.repeat(asks["id"].to_numpy(), count), "id": ids[best].reshape(-1),
                              "score": score.reshape(-1)})
 
     keys = ("bucket", "r", "a")
@@ -97,7 +103,7 @@ def _search(index: DataFrame, queries: DataFrame, k: int, tables: int, probes: i
 
 def _first(df: DataFrame, by: str, k: int) -> DataFrame:
     """The ``k`` best rows of each ``by``, nearest first, ties to the smaller id, with their rank."""
-    order = Window.partitionBy(by).orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy(by).orderBy(F.desc(F.round("score", DIGITS)), "vec_id")
     return df.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 

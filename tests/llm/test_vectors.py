@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortflow.llm import hard_negatives, vector_codes
+from cohortflow.llm import hard_negatives, nearest_vectors, vector_codes
 from cohortflow.llm.whole_vectors import whole_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score string, vector string"
@@ -120,3 +120,12 @@ def test_codes_of_few_and_of_no_vectors(spark):
 def test_whole_vectors_round_down(spark):
     rows = spark.createDataFrame(_rows([[-0.001, 0.999, 1.0]], [1]) + [(5, [1.0], 1, "", "")] * 0, SCHEMA)
     assert whole_vectors(rows).first()["vector"] == [-1, 255, 256]
+
+
+def test_equally_near_vectors_come_by_their_ids(spark):
+    draw = np.random.default_rng(4)
+    own = draw.normal(0, 1, 16)
+    rows = [(i, (own * (1 + i % 5)).tolist(), 0, "", "") for i in range(40)] + [(i, draw.normal(0, 1, 16).tolist(), 0, "", "") for i in range(40, 90)]
+    found = nearest_vectors.nearest_neighbours(spark.createDataFrame(rows[::-1], SCHEMA), "vec_id IN (0, 7)")
+    assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in found.collect()) == [
+        *((0, i, i) for i in range(1, 6)), *((7, i + 1, i) for i in range(5))]
