@@ -118,7 +118,7 @@ def test_codes_of_few_and_of_no_vectors(spark):
 
 
 def test_whole_vectors_round_down(spark):
-    rows = spark.createDataFrame(_rows([[-0.001, 0.999, 1.0]], [1]) + [(5, [1.0], 1, "", "")] * 0, SCHEMA)
+    rows = spark.createDataFrame(_rows([[-0.001, 0.999, 1.0]], [1]), SCHEMA)
     assert whole_vectors(rows).first()["vector"] == [-1, 255, 256]
 
 
