@@ -106,29 +106,61 @@ def trace_changes(rows: DataFrame, changes: DataFrame, key: str, fields: Sequenc
     updates or deletes without a row, are listed and change nothing. Each ``change_id`` must be
     there once.
 
-    Events are sorted into ranges, so that a key with very many changes is spread over several
-    tasks. Each range keeps running summaries, to which those of the key's earlier ranges are added.
+    Events are sorted into ranges, so that a key with very many changes is spread over several tasks.
     """
     changed = rows.join(changes.select(key).distinct(), key, "left_semi")
     events = starting_events(changed, key, fields).unionByName(ordered_changes(changes, key, fields))
-    ranges = events.orderBy(key, "ord").withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    traced = _with_running(events, key, "ord", summary_maxima(fields)).where("ord.stage = 1")
+    return traced.select(key, "ord", "op", *_state("_before", fields, "existed_before", "old_"),
+                         *_state("_after", fields, "exists_after", "new_"))
+
+
+def state_periods(events: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """The unbroken periods in which a key has a row with the same values.
+
+    Columns: key, valid_from, valid_to (exclusive, NULL if the row is still there) and the fields.
+    ``events`` have the columns key, ord, op and the fields; ``ord`` begins with the time ``at``,
+    and only the state after all events of one time counts. Events without a time are left out.
+
+    A key's events shrink to one summary per time before they are sorted into ranges, and a key
+    with very many times is spread over several tasks.
+    """
     names = list(summary_maxima(fields))
+    moments = events.where("ord.at is not null").groupBy(key, F.col("ord.at").alias("at")).agg(*summary_columns(fields))
+    running = _with_running(moments, key, "at", {n: F.max(n) for n in names})
+    states = running.select("_range", key, "at", F.struct(*_state("_before", fields, "present", "")).alias("old"),
+                            F.struct(*_state("_after", fields, "present", "")).alias("new"))
+    changed = states.where(F.col("old") != F.col("new"))
+    later = Window.partitionBy(key).orderBy("_range").rowsBetween(1, Window.unboundedFollowing)
+    firsts = changed.groupBy("_range", key).agg(F.min("at").alias("first")).select(
+        "_range", key, F.min("first").over(later).alias("_next_range"))
+    following = F.lead("at").over(Window.partitionBy("_range", key).orderBy("at"))
+    periods = changed.withColumn("_next", following).join(firsts, ["_range", key]).where("new.present")
+    return periods.select(key, F.col("at").alias("valid_from"), F.coalesce("_next", "_next_range").alias("valid_to"),
+                          *[F.col("new")[f].alias(f) for f in fields])
+
+
+def _with_running(rows: DataFrame, key: str, order: str, maxima: dict[str, Column]) -> DataFrame:
+    """Adds to every row its key's summaries before it and after it, and the number of its range.
+
+    Rows are sorted into ranges. Each range keeps running summaries, to which those of the key's
+    earlier ranges are added.
+    """
+    ranges = rows.orderBy(key, order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
     earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = ranges.groupBy("_range", key).agg(*summary_columns(fields)).select(
-        "_range", key, *[F.max(n).over(earlier).alias(f"_carried_{n}") for n in names])
-    running = Window.partitionBy("_range", key).orderBy("ord")
+    carried = ranges.groupBy("_range", key).agg(*[m.alias(n) for n, m in maxima.items()]).select(
+        "_range", key, *[F.max(n).over(earlier).alias(f"_carried_{n}") for n in maxima])
+    running = Window.partitionBy("_range", key).orderBy(order)
     frames = {"_before": running.rowsBetween(Window.unboundedPreceding, -1),
               "_after": running.rowsBetween(Window.unboundedPreceding, Window.currentRow)}
-    traced = ranges.select("*", *[maximum.over(frame).alias(f"{side}_{n}") for side, frame in frames.items()
-                                  for n, maximum in summary_maxima(fields).items()])
-    traced = traced.join(carried, ["_range", key]).where("ord.stage = 1")
-
-    def state(side: str, exists: str, prefix: str) -> list[Column]:
-        base, *lasts = (F.greatest(f"{side}_{n}", f"_carried_{n}") for n in names)
-        present = F.coalesce(base["op"] == "insert", F.lit(False))
-        return [present.alias(exists),
-                *[F.when(present, F.when(last["ord"] > base["ord"], last["v"]).otherwise(base[f])).alias(prefix + f)
-                  for f, last in zip(fields, lasts, strict=True)]]
-
-    return traced.select(key, "ord", "op", *state("_before", "existed_before", "old_"),
-                         *state("_after", "exists_after", "new_"))
+    return ranges.select("*", *[maximum.over(frame).alias(f"{side}_{n}") for side, frame in frames.items()
+                                for n, maximum in maxima.items()]).join(carried, ["_range", key])
+
+
+def _state(side: str, fields: Sequence[str], exists: str, prefix: str) -> list[Column]:
+    """Whether the key has a row on that side of an event, and its values there."""
+    base, *lasts = (F.greatest(f"{side}_{n}", f"_carried_{n}") for n in summary_maxima(fields))
+    present = F.coalesce(base["op"] == "insert", F.lit(False))
+    return [present.alias(exists),
+            *[F.when(present, F.when(last["ord"] > base["ord"], last["v"]).otherwise(base[f])).alias(prefix + f)
+              for f, last in zip(fields, lasts, strict=True)]]

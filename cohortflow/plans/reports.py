@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow import schemas
-from cohortflow.functions import exact_mean, is_true
+from cohortflow.functions import exact_mean, exact_sum, is_true
 from cohortflow.operators.ranks import exact_median, value_ranks
 from cohortflow.plans.survey_sql import CURRENT_ROWS_CTE, exact_avg_sql
+from cohortflow.session import new_run_dir
+from cohortflow.sources.store import read_csv, write_csv
 from cohortflow.sources.survey import read_current_rows
 from cohortflow.sources.tables import read_table
 
@@ -109,6 +111,40 @@ def preview_top_grades(spark: SparkSession, data_dir: str, n: int = schemas.PREV
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
+#: Widths in hours of the groups that a release tries, narrow ones first; each is a multiple of the one before.
+RELEASE_BANDS = (1, 2, 4, 8, 24)
+#: Hour columns of a release and the survey values that they round down.
+RELEASED_HOURS = dict(zip(("study_from", "extracurricular_from", "sleep_from", "social_from", "physical_activity_from"),
+                          schemas.SURVEY_HOURS, strict=True))
+
+
+def release_anonymous_survey(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 5) -> DataFrame:
+    """The survey in groups of at least ``k`` students with like answers, without ids, written as CSV.
+
+    Students are grouped by gender, stress level and their daily hours in bands of one hour. Groups that
+    are too small are merged in wider bands, so nobody is in two groups. Who is in none at the end, or
+    has an hour value missing or outside 0 to 24, is withheld; so is a mean of fewer than ``k`` grades.
+    """
+    out_dir = out_dir or new_run_dir(spark, "release_anonymous_survey")
+    current = read_current_rows(spark, data_dir)
+    for hours in schemas.SURVEY_HOURS:
+        current = current.where(F.col(hours).between(*schemas.HOURS_SCALE))
+    left = current.select(F.col("Gender").alias("gender"), F.col("Stress_Level").alias("stress_level"),
+                          *[F.col(hours).alias(name) for name, hours in RELEASED_HOURS.items()], F.lit(1).alias("n_students"),
+                          F.col("Grades").isNotNull().cast("int").alias("n_grades"), F.col("Grades").alias("grades"))
+    released = None
+    for band in RELEASE_BANDS:  # what is left are whole groups, which the next band merges
+        groups = left.groupBy("gender", "stress_level",
+                              *[(F.floor(F.col(name) / band) * band).cast("int").alias(name) for name in RELEASED_HOURS]).agg(
+            F.sum("n_students").alias("n_students"), F.sum("n_grades").alias("n_grades"), exact_sum("grades").alias("grades"))
+        own = groups.where(F.col("n_students") >= k).select(
+            F.lit(band).alias("band_hours"), "gender", "stress_level", *RELEASED_HOURS, "n_students",
+            F.when(F.col("n_grades") >= k, F.col("grades") / F.col("n_grades")).alias("avg_grade"))
+        released = own if released is None else released.unionByName(own)
+        left = groups.where(F.col("n_students") < k)
+    return read_csv(spark, write_csv(released, f"{out_dir}/release"), released.schema)
+
+
 COHORT_OVERLAP_COUNTS_SQL = CURRENT_ROWS_CTE + """
 SELECT COALESCE(Grades >= 7, false) AS scholarship,
        COALESCE(Stress_Level IN ('Moderate', 'High'), false) AS counseling,
@@ -147,6 +183,17 @@ SELECT Student_ID AS student_id, Grades AS grades,
 FROM current_rows ORDER BY position LIMIT 20
 """
 
+_BANDS = [", ".join(f"floor({h} / {b}) * {b}" for h in schemas.SURVEY_HOURS) for b in RELEASE_BANDS]
+_LEFT = ["current_rows WHERE " + " AND ".join(f"{h} BETWEEN 0 AND 24" for h in schemas.SURVEY_HOURS),
+         *[f"counted_{b} WHERE n_{b} < 5" for b in RELEASE_BANDS]]
+RELEASE_ANONYMOUS_SURVEY_SQL = CURRENT_ROWS_CTE + "".join(
+    f", counted_{b} AS (SELECT *, COUNT(*) OVER (PARTITION BY Gender, Stress_Level, {bands}) AS n_{b} FROM {left})\n"
+    for b, bands, left in zip(RELEASE_BANDS, _BANDS, _LEFT)) + " UNION ALL ".join(
+    f"SELECT {b} AS band_hours, Gender AS gender, Stress_Level AS stress_level, "
+    + ", ".join(f"floor({h} / {b}) * {b} AS {name}" for name, h in RELEASED_HOURS.items())
+    + f", COUNT(*) AS n_students, CASE WHEN COUNT(Grades) >= 5 THEN {exact_avg_sql('Grades')} END AS avg_grade\n"
+    f"FROM counted_{b} WHERE n_{b} >= 5 GROUP BY ALL\n" for b in RELEASE_BANDS)
+
 # The jobs of this module, each a function of (spark, data_dir).
 JOBS = (
     "cohort_overlap_counts",
@@ -156,4 +203,5 @@ JOBS = (
     "grade_median_by_stress",
     "approx_grade_quantiles_by_stress",
     "preview_top_grades",
+    "release_anonymous_survey",
 )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortflow import schemas
 from cohortflow.functions import nan_to_null
-from cohortflow.operators.changes import normalized_op, trace_changes
+from cohortflow.operators.changes import change_events, normalized_op, state_periods, trace_changes
 from cohortflow.operators.latest import latest_by
 from cohortflow.plans.activity import LATEST_ACTIVITY_PER_DAY_SQL, latest_entries, read_activity
 from cohortflow.plans.documents import LOAD_STUDENT_DOCS_SQL, load_student_docs
@@ -85,6 +85,27 @@ def audit_record_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                          "existed_before", *sides[:3], "exists_after", *sides[3:])
 
 
+def student_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every state of each student's record with the period in which it was valid, written as a table.
+
+    A survey form sets all values when it is received, even after a deletion; changes of the feed act
+    at their own time, after forms of the same time. ``valid_to`` is exclusive and NULL for the state
+    that still holds.
+    """
+    out_dir = out_dir or new_run_dir(spark, "student_history")
+    use_configured_checkpoint_dir(spark)
+    forms = clean_survey(read_table(spark, data_dir, "survey_records")).where("Student_ID is not null")
+    forms = latest_by(forms, ["Student_ID", "Received_At"], CURRENT_ORDER[1:]).select(
+        F.col("Student_ID").alias("student_id"),
+        F.struct(F.col("Received_At").alias("at"), F.lit(0).alias("stage"), F.lit(None).cast("long").alias("id")).alias("ord"),
+        F.lit("insert").alias("op"), *[F.col(c).alias(c.lower()) for c in ("Stress_Level", "Gender", "Grades")])
+    changes = read_table(spark, data_dir, "record_changes").withColumn("grades", nan_to_null("grades"))
+    changes = change_events(changes.dropDuplicates(["change_id"]), "student_id", STUDENT_FIELDS).withColumn(
+        "ord", F.struct("ord.at", "ord.stage", "ord.id"))
+    periods = state_periods(forms.unionByName(changes), "student_id", STUDENT_FIELDS)
+    return spark.read.parquet(publish_version(periods, f"{out_dir}/student_history"))
+
+
 def erased_students(changes: DataFrame) -> DataFrame:
     """Students whose last insert or delete is a delete."""
     decided = changes.withColumn("op", normalized_op()).where(
@@ -180,6 +201,37 @@ AUDIT_RECORD_CHANGES_SQL = CURRENT_ROWS_CTE + """, events AS (
 SELECT * EXCLUDE (stage) FROM both_sides WHERE stage = 1
 """
 
+_FORM_ORDER = ", ".join(f"{c} NULLS FIRST" for c in CURRENT_ORDER[1:])
+# States are numbered by events in order; equal states in a row are one period.
+STUDENT_HISTORY_SQL = CURRENT_ROWS_CTE + f""", events AS (
+  SELECT Student_ID AS student_id, Received_At AS moment, 0 AS stage, row_number() OVER (ORDER BY {_FORM_ORDER}) AS place,
+         'insert' AS op, Stress_Level AS stress_level, Gender AS gender, Grades AS grades
+  FROM survey_clean WHERE Student_ID IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT student_id, changed_at, 1, change_id, lower(trim(op)), stress_level, gender,
+         CASE WHEN isnan(grades) THEN NULL ELSE grades END
+  FROM record_changes WHERE lower(trim(op)) IN ('insert', 'update', 'delete')
+), eras AS (
+  SELECT *, COUNT(*) FILTER (WHERE op <> 'update') OVER (PARTITION BY student_id ORDER BY moment, stage, place) AS era
+  FROM events
+), after AS (
+  SELECT student_id, moment, stage, place, era > 0 AND first_value(op) OVER w = 'insert' AS present,
+         last_value(stress_level IGNORE NULLS) OVER w AS s, last_value(gender IGNORE NULLS) OVER w AS g,
+         last_value(grades IGNORE NULLS) OVER w AS v
+  FROM eras WINDOW w AS (PARTITION BY student_id, era ORDER BY moment, stage, place
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), moments AS (
+  SELECT student_id, moment, CASE WHEN present THEN {{'s': s, 'g': g, 'v': v}} END AS state
+  FROM after QUALIFY row_number() OVER (PARTITION BY student_id, moment ORDER BY stage DESC, place DESC) = 1
+), turns AS (
+  SELECT * FROM moments QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY student_id ORDER BY moment)
+), periods AS (
+  SELECT *, lead(moment) OVER (PARTITION BY student_id ORDER BY moment) AS until FROM turns
+)
+SELECT student_id, moment AS valid_from, until AS valid_to, state.s AS stress_level, state.g AS gender, state.v AS grades
+FROM periods WHERE state IS NOT NULL
+"""
+
 ERASE_DELETED_STUDENTS_SQL = f"""
 WITH erased AS (
   SELECT student_id FROM record_changes WHERE lower(trim(op)) IN ('insert', 'delete')
@@ -204,5 +256,6 @@ JOBS = (
     "merge_student_sources",
     "match_activity_to_form",
     "audit_record_changes",
+    "student_history",
     "erase_deleted_students",
 )

@@ -77,3 +77,26 @@ def test_erasing_again_removes_nothing(spark, sf_small, tmp_path):
         before, after = (spark.read.parquet(f"{d}/{name}.parquet").count() for d in (sf_small, f"{tmp_path}/clean"))
         assert before - after == total.get(name, 0)
     assert student_records.erase_deleted_students(spark, f"{tmp_path}/clean", f"{tmp_path}/again").isEmpty()
+
+
+def test_history_by_hand(spark, scratch):
+    minute = dt.timedelta(minutes=1)
+    forms = [form(1, "Low", 7.0, DAY), form(1, "Low", 7.0, DAY + 2 * minute), form(1, None, float("nan"), DAY + 9 * minute),
+             form(2, "High", 5.0, DAY + 4 * minute), form(None, "High", 5.0, DAY)]
+    changes = [change(1, "update"), change(3, " Update ", grades=8.0), change(5, "DELETE"), change(6, "update", grades=1.0),
+               change(7, "archive"), change(4, "delete", sid=2), change(8, "update", sid=3, grades=2.0)]
+    write_table(scratch, "survey_records", survey_rows([]) + forms)
+    write_table(scratch, "record_changes", changes + changes[2:4])
+    rows = student_records.student_history(spark, scratch).orderBy("student_id", "valid_from").collect()
+    assert [tuple(r) for r in rows] == [
+        (1, DAY, DAY + 3 * minute, "Low", "Female", 7.0), (1, DAY + 3 * minute, DAY + 5 * minute, "Low", "Female", 8.0),
+        (1, DAY + 9 * minute, None, None, "Female", None)]
+
+
+def test_history_of_one_busy_student_is_the_same_over_many_ranges(spark, scratch):
+    minute = dt.timedelta(minutes=1)
+    write_table(scratch, "survey_records", [form(1, "Low", 0.0, DAY)])
+    write_table(scratch, "record_changes", [change(n, "update", grades=float(n // 10)) for n in range(1, 4000)])
+    rows = student_records.student_history(spark, scratch).orderBy("valid_from").collect()
+    assert [(r["valid_from"], r["grades"]) for r in rows] == [(DAY + 10 * n * minute, float(n)) for n in range(400)]
+    assert [r["valid_to"] for r in rows] == [r["valid_from"] for r in rows[1:]] + [None]
