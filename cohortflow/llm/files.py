@@ -20,10 +20,14 @@ MANIFEST = "part int, file string, first long, n long"
 
 def create(folder: str, name: str) -> tuple[str, pa.NativeFile]:
     """A new file in ``folder`` whose name no other attempt uses."""
+    name = f"{uuid.uuid4().hex}-{name}"
+    return f"{folder}/{name}", create_file(folder, name)
+
+
+def create_file(folder: str, name: str) -> pa.NativeFile:
     system, path = fs.FileSystem.from_uri(folder)
     system.create_dir(path, recursive=True)
-    name = f"{uuid.uuid4().hex}-{name}"
-    return f"{folder}/{name}", system.open_output_stream(f"{path}/{name}")
+    return system.open_output_stream(f"{path}/{name}")
 
 
 def open_file(file: str) -> pa.NativeFile:

@@ -10,12 +10,14 @@ place: each task builds the branches for its share of the last ``SHARED`` + 1 by
 Beside it stands the score of a plain word model with exact counts. Documents are dealt into
 batches of bounded size. Each batch asks once for each of its distinct words and contexts, so a
 frequent one has one row per batch and not one per document, and no task holds more than a
-batch's answers.
+batch's answers. Texts are never shuffled: the task that asks for a batch stores its texts in a
+file, and the task that gets the answers reads them there.
 """
 
 from __future__ import annotations
 
 import itertools
+import uuid
 from collections.abc import Iterator
 from operator import itemgetter
 from typing import NamedTuple
@@ -24,9 +26,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType, StructType
 
-from cohortflow.llm.text import LOWER, NOT_WHITE, part_of, split_words, text_bytes
+from cohortflow.llm.files import create_file, open_file
+from cohortflow.llm.text import LOWER, NOT_WHITE, byte_slices, part_of, split_words, text_bytes
 from cohortflow.session import new_run_dir, shuffle_partitions
 from cohortflow.sources.tables import read_table
 
@@ -42,9 +44,9 @@ SYMBOLS = 255
 #: Positions that are looked up at once.
 BLOCK = 1 << 19
 #: Bytes of text in a batch of documents.
-BATCH_BYTES = 1 << 26
-#: Rows that are read at once; it bounds the memory.
-SLICE = 1000
+BATCH_BYTES = 1 << 25
+#: Bytes of text that are worked on at once; it bounds the memory.
+SLICE_BYTES = 1 << 21
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -227,30 +229,18 @@ _WORD = np.uint64(1 << 63)
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, sums double, score double"
 
 
-def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds the number of the batch that each document belongs to."""
-    from pyspark import TaskContext
-
-    first, size = TaskContext.get().partitionId() << 32, 0
+def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """The documents in batches of about ``BATCH_BYTES``, each a list of slices."""
+    held, size = [], 0
     for rows in batches:
-        _, offsets = text_bytes(rows.column("text"))
-        number = first + (size + offsets[:-1]) // BATCH_BYTES
-        size += int(offsets[-1])
-        yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(number, pa.int64())], [*rows.schema.names, "batch"])
-
-
-def _by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
-    """The rows of each batch of documents, a slice at a time."""
-    def slices() -> Iterator[tuple[int, pa.RecordBatch]]:
-        for rows in batches:
-            names = rows.column("batch").to_numpy()
-            edges = [0, *(np.flatnonzero(np.diff(names)) + 1).tolist(), len(names)]
-            for a, b in itertools.pairwise(edges):
-                for lo in range(a, b, SLICE):
-                    yield int(names[lo]), rows.slice(lo, min(SLICE, b - lo))
-
-    for name, group in itertools.groupby(slices(), itemgetter(0)):
-        yield name, (rows for _, rows in group)
+        for part in byte_slices(rows, rows.schema.get_field_index("text"), min(SLICE_BYTES, BATCH_BYTES)):
+            held.append(part)
+            size += pc.sum(pc.binary_length(part.column("text"))).as_py() or 0
+            if size >= BATCH_BYTES:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
 
 
 def _keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -263,46 +253,61 @@ def _keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys[keys > 0], counts[keys > 0]
 
 
-def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch of documents its distinct keys, and how often each occurs in training texts."""
-    for name, group in _by_batch(batches):
-        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for rows in group:
-            held = rows.column("held_out")
-            for texts, weight in ((rows.filter(pc.invert(held)), 1), (rows.filter(held), 0)):
+def _ask(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Stores each batch of documents and asks for its distinct keys, with how often each occurs in training texts."""
+    for held in _dealt(batches):
+        name = uuid.uuid4().int >> 65
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        with create_file(folder, str(name)) as raw, pa.ipc.new_stream(raw, held[0].schema, options=options) as store:
+            for rows in held:
+                store.write_batch(rows)
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        for rows in held:
+            held_out = rows.column("held_out")
+            for texts, weight in ((rows.filter(pc.invert(held_out)), 1), (rows.filter(held_out), 0)):
                 if texts.num_rows:
-                    some, n = _keys(texts.column("text"))
-                    keys, counts = _merge(np.concatenate([keys, some]), np.concatenate([counts, n * weight]))
+                    keys, n = _keys(texts.column("text"))
+                    found.append((keys, n * weight))
+            if rows is held[-1] or sum(len(keys) for keys, _ in found[1:]) > len(found[0][0]):
+                found = [_merge(*(np.concatenate(c) for c in zip(*found, strict=True)))]
+        keys, counts = found[0]
         for lo in range(0, len(keys), 100_000):
             own = keys[lo:lo + 100_000].view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), name)), pa.array(own), pa.array(counts[lo:lo + 100_000])],
                                              ["batch", "key", "n"])
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Scores each batch of documents; the values of its keys come before its texts."""
-    for _, group in _by_batch(batches):
-        keys, values, table = [], [], None
-        for rows in group:
-            is_text = pc.is_null(rows.column("key"))
-            if table is None:
-                known = rows.filter(pc.invert(is_text))
-                keys.append(known.column("key").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
-                values.append(known.column("value").to_numpy(zero_copy_only=False).astype(np.float64))
-            texts = rows.filter(is_text)
-            if not texts.num_rows:
-                continue
-            if table is None:
-                table, value = Table(np.concatenate(keys)), np.concatenate(values)
-            words = split_words(*text_bytes(texts.column("text")), NOT_WHITE)
-            n = np.diff(words.offsets)
-            own, end = value[table.find(words.hashes | _WORD)], value[table.find(np.array([_WORD | np.uint64(1)]))]
-            text = np.repeat(np.arange(len(n)), n)  # a word that was seen in training has a value over 0
-            yield pa.RecordBatch.from_arrays(
-                [texts.column("doc_id"), texts.column("held_out"), pa.array(n + 1),
-                 pa.array(np.bincount(text, own > 0, len(n)).astype(np.int64) + (end > 0)),
-                 pa.array(np.bincount(text, own, len(n)) + end), pa.array(_score_texts(table, value, texts.column("text")))],
-                _SCORES.replace(",", "").split()[::2])
+def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The name of each batch of documents, its keys and their values."""
+    def parts() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for rows in batches:
+            names, keys, values = (rows.column(c).to_numpy() for c in ("batch", "key", "value"))
+            edges = [0, *(np.flatnonzero(np.diff(names)) + 1).tolist(), len(names)]
+            for a, b in itertools.pairwise(edges):
+                if b > a:
+                    yield int(names[a]), keys[a:b], values[a:b]
+
+    for name, group in itertools.groupby(parts(), itemgetter(0)):
+        _, keys, values = zip(*group, strict=True)
+        yield name, np.concatenate(keys).view(np.uint64), np.concatenate(values)
+
+
+def _score(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Scores the stored texts of each batch of documents whose answers are there."""
+    for name, keys, value in _answers(batches):
+        table = Table(keys)
+        end = value[table.find(np.array([_WORD | np.uint64(1)]))]
+        with open_file(f"{folder}/{name}") as raw, pa.ipc.open_stream(raw) as store:
+            for texts in store:
+                words = split_words(*text_bytes(texts.column("text")), NOT_WHITE)
+                n = np.diff(words.offsets)
+                own = value[table.find(words.hashes | _WORD)]
+                text = np.repeat(np.arange(len(n)), n)  # a word that was seen in training has a value over 0
+                yield pa.RecordBatch.from_arrays(
+                    [texts.column("doc_id"), texts.column("held_out"), pa.array(n + 1),
+                     pa.array(np.bincount(text, own > 0, len(n)).astype(np.int64) + (end > 0)),
+                     pa.array(np.bincount(text, own, len(n)) + end), pa.array(_score_texts(table, value, texts.column("text")))],
+                    _SCORES.replace(",", "").split()[::2])
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -313,22 +318,23 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     trie). A null text is empty and has its end alone. Case of A-Z doesn't matter.
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "code_lengths")
+    texts = f"{folder}/texts"
 
     def stored(name: str, rows: DataFrame) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    docs = stored("texts", docs.mapInArrow(_deal, StructType([*docs.schema]).add("batch", LongType())))
-    asked = stored("asked", docs.mapInArrow(_ask, "batch long, key long, n long"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-size // BATCH_BYTES))  # fuller batches repeat fewer keys
+    asked = stored("asked", docs.coalesce(tasks).mapInArrow(lambda batches: _ask(batches, texts), "batch long, key long, n long"))
     counts = stored("counts", asked.groupBy("key").agg(F.sum("n").alias("n")))
     words, grams = counts.where("key < 0"), counts.where("key > 0")
     total = words.agg(F.count_if(F.col("n") > 0).alias("v"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     values = words.select("key", F.log10(F.col("n") + 0.5).alias("value")).union(_gram_costs(grams))
     answers = asked.select("batch", "key").join(values, "key")
-    rows = answers.unionByName(docs, allowMissingColumns=True).repartition(shuffle_partitions(spark), "batch")
-    rows = rows.sortWithinPartitions("batch", F.col("key").asc_nulls_last())
-    rows = rows.mapInArrow(_answer, _SCORES)
+    rows = answers.repartition(shuffle_partitions(spark), "batch").sortWithinPartitions("batch")
+    rows = rows.mapInArrow(lambda batches: _score(batches, texts), _SCORES)
     below = float(np.log10(total["n"] + 0.5 * (total["v"] + 1)))
     return rows.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total["n"]).cast("long").alias("train_tokens"),
                        (F.col("sums") - F.col("n_tokens") * below).alias("base_score"), "score")

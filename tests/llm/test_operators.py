@@ -115,13 +115,13 @@ def test_sequences_seen_once_count_in_a_large_corpus(spark):
     assert rows[2] == pytest.approx(math.log10(1 / 4) + len(rare.encode()) * math.log10(1 / 2))
 
 
-def test_a_frequent_word_has_one_row_per_batch_of_documents():
+def test_a_frequent_word_has_one_row_per_batch_of_documents(tmp_path, monkeypatch):
     texts = ["the cat", "the the", None, "the end"] * 500
-    rows = pa.RecordBatch.from_pydict({"doc_id": range(2000), "text": texts, "held_out": [False, True, False, False] * 500,
-                                       "batch": [7] * 1000 + [8] * 1000})
-    asked = [r for batch in ppm._ask(iter([rows])) for r in batch.to_pylist() if r["key"] < 0]
+    monkeypatch.setattr(ppm, "BATCH_BYTES", sum(len(t or "") for t in texts) // 2)
+    rows = pa.RecordBatch.from_pydict({"doc_id": range(2000), "text": texts, "held_out": [False, True, False, False] * 500})
+    asked = [r for batch in ppm._ask(iter([rows]), str(tmp_path)) for r in batch.to_pylist() if r["key"] < 0]
     assert len(asked) == 2 * 4  # the, cat, end and the end of a text
-    assert sorted(r["n"] for r in asked if r["batch"] == 7) == [250, 250, 500, 750]
+    assert all(sorted(r["n"] for r in asked if r["batch"] == name) == [250, 250, 500, 750] for name in {r["batch"] for r in asked})
 
 
 @pytest.mark.parametrize("top", [1, 2, 50_000, 2**40, 2**63])
