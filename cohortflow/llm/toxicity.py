@@ -1,8 +1,9 @@
 """Scores documents by their nearest labelled examples under exact TF-IDF cosine.
 
 Insults are few words in long texts, and their endings vary. So the terms are beginnings of
-words, one term for each power of two that their count in the text reaches, and only those
-count that toxic examples have many times as often as others. Examples with equal vectors are one entry with their votes added up. An inverted index keeps
+words and whole short words, one term for each power of two that their count in the text reaches,
+and those count that toxic examples have many times as often as others. Examples with equal
+vectors are one entry with their votes added up. An inverted index keeps
 the entries of each term in blocks with the largest weight of each block, so that blocks that
 can't hold a nearer example are skipped; the search is exact all the same.
 """
@@ -21,12 +22,14 @@ from cohortflow.sources.tables import read_table
 
 #: Labelled documents of each class that the index is built from, at most.
 EXAMPLES = 10_000
-#: Bytes of the beginnings of words that are terms, 8 at most.
+#: Bytes of the beginnings of words that are terms, 8 at most. Shorter words are terms as a whole.
 LENGTHS = range(4, 9)
 #: Counts that make a term of their own are 1, 2, 4 and 8.
 LEVELS = 4
-#: Terms must be this many times as frequent in toxic examples, and no more are used.
-LIFT, TERMS = 8.0, 4096
+#: Terms must be this many times as frequent in toxic examples.
+LIFT = 8.0
+#: Leading bits of a term's code by which most others are told apart.
+SIEVE_BITS = 20
 #: Votes of the nearest examples are counted until they reach this weight.
 NEIGHBOURS = 15
 #: Entries in a block of the index.
@@ -49,7 +52,7 @@ class Index(NamedTuple):
 def _terms(data: np.ndarray, offsets: np.ndarray, sieve: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Text and code of every term of the texts, without repeats; the lowest bits tell the count.
 
-    Beginnings whose first 16 bits aren't marked in ``sieve`` are left out.
+    Terms whose first ``SIEVE_BITS`` bits aren't marked in ``sieve`` are left out.
     """
     inside = ALNUM[data]
     begin = inside.copy()
@@ -62,17 +65,23 @@ def _terms(data: np.ndarray, offsets: np.ndarray, sieve: np.ndarray | None = Non
     padded = np.concatenate([np.where(inside, LOWER[data], 0), np.zeros(8, np.uint8)])
     word, open_ = np.zeros(len(begin), np.uint64), np.ones(len(begin), bool)
     texts, codes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+
+    def note(chosen: np.ndarray) -> None:
+        code, own = mix(word[chosen]), text[chosen]
+        if sieve is not None:
+            seen = sieve[code >> np.uint64(64 - SIEVE_BITS)]
+            code, own = code[seen], own[seen]
+        texts.append(own)
+        codes.append(code)
+
     for i in range(8):
         letter = padded[begin + i]
         open_ &= (letter > 0) & (i < left)
         word |= np.where(open_, letter, 0).astype(np.uint64) << np.uint64(56 - 8 * i)
+        if i + 1 == LENGTHS.start:
+            note(~open_)
         if i + 1 in LENGTHS:
-            code, own = mix(word[open_]), text[open_]
-            if sieve is not None:
-                seen = sieve[code >> np.uint64(48)]
-                code, own = code[seen], own[seen]
-            texts.append(own)
-            codes.append(code)
+            note(open_)
     text, code = np.concatenate(texts), np.concatenate(codes) & ~np.uint64(LEVELS - 1)
     order = np.lexsort((code, text))
     text, code = text[order], code[order]
@@ -94,14 +103,14 @@ def _in_parts(column: pa.Array, sieve: np.ndarray | None = None) -> Iterator[tup
 
 def _vectors(column: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Text and place among ``terms`` of every term of the texts that is in ``terms``, in order."""
-    sieve = np.zeros(1 << 16, bool)
-    sieve[terms >> np.uint64(48)] = True
+    sieve = np.zeros(1 << SIEVE_BITS, bool)
+    sieve[terms >> np.uint64(64 - SIEVE_BITS)] = True
     keys = [np.zeros(0, np.int64)]
     for text, code in _in_parts(column, sieve) if len(terms) else ():
         place = np.minimum(np.searchsorted(terms, code), len(terms) - 1)
         real = terms[place] == code
-        keys.append(np.sort(text[real] * TERMS + place[real]))
-    return np.divmod(np.concatenate(keys), TERMS)
+        keys.append(np.sort(text[real] * len(terms) + place[real]))
+    return np.divmod(np.concatenate(keys), max(len(terms), 1))
 
 
 def _count_terms(examples: DataFrame) -> DataFrame:
@@ -130,7 +139,7 @@ def build_index(labelled: DataFrame) -> Index:
     sure = F.col("toxic") - 2 * F.sqrt("toxic")  # two deviations below what was seen, so that chance doesn't make terms
     share = sure / (toxic + 1), (F.col("other") + 0.5) / (other + 1)
     strong = _count_terms(labelled).where(share[0] >= LIFT * share[1])
-    chosen = strong.orderBy(F.desc(share[0] - share[1]), "term").limit(TERMS).toArrow() if toxic and other else None
+    chosen = strong.toArrow() if toxic and other else None
     terms = chosen["term"].to_numpy().view(np.uint64) if chosen else np.zeros(0, np.uint64)
     order = np.argsort(terms)
     terms = terms[order]
@@ -157,9 +166,10 @@ def build_index(labelled: DataFrame) -> Index:
     rows = np.repeat(np.arange(len(full)), full["place"].map(len))
     places = np.concatenate([np.zeros(0, np.int64), *full["place"]])
     weights = _weights(rows, places, rarity, len(full))
-    postings = []
+    postings, by_term = [], np.argsort(places, kind="stable")
+    edges = np.searchsorted(places[by_term], np.arange(len(terms) + 1))
     for term in range(len(terms)):
-        own = places == term
+        own = by_term[edges[term]:edges[term + 1]]
         starts = np.flatnonzero(np.diff(rows[own] // BLOCK, prepend=-1))
         best = np.maximum.reduceat(weights[own], starts) if len(starts) else np.zeros(0)
         postings.append((rows[own], weights[own], rows[own][starts] // BLOCK, best))

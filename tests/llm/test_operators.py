@@ -178,6 +178,14 @@ def test_automata_are_built_in_tasks(spark, monkeypatch):
     assert (found["n_hit"], found["items"]) == (8, ["3", "7"])
 
 
+def test_short_insults_count_too(spark, prose):
+    insults = ["zq", "xob", "vu"]  # made up for the test
+    docs = _docs(spark, [prose("aa", insults if i % 4 == 0 else ()) for i in range(160)] + [prose("aa", insults), prose("aa")])
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(160)], "doc_id long, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, toxicity.index_of(docs, labels)).collect()}
+    assert scores[160] > 0.5 > scores[161]
+
+
 def test_toxicity_learns_insults_and_searches_exactly(spark, prose):
     texts = [prose("aa", ["scoundrel", "nitwit"] if i % 4 == 0 else ()) for i in range(240)]
     docs = _docs(spark, texts)
