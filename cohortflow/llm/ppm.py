@@ -229,18 +229,13 @@ _WORD = np.uint64(1 << 63)
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, sums double, score double"
 
 
-def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
-    """The documents in batches of about ``BATCH_BYTES``, each a list of slices."""
-    held, size = [], 0
+def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Slices of the documents, and the number of the batch of about ``BATCH_BYTES`` that each belongs to."""
+    done = 0
     for rows in batches:
         for part in byte_slices(rows, rows.schema.get_field_index("text"), min(SLICE_BYTES, BATCH_BYTES)):
-            held.append(part)
-            size += pc.sum(pc.binary_length(part.column("text"))).as_py() or 0
-            if size >= BATCH_BYTES:
-                yield held
-                held, size = [], 0
-    if held:
-        yield held
+            yield done // BATCH_BYTES, part
+            done += pc.sum(pc.binary_length(part.column("text"))).as_py() or 0
 
 
 def _keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -255,30 +250,33 @@ def _keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _ask(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Stores each batch of documents and asks for its distinct keys, with how often each occurs in training texts."""
-    for held in _dealt(batches):
-        name = uuid.uuid4().int >> 65
-        options = pa.ipc.IpcWriteOptions(compression="zstd")
-        with create_file(folder, str(name)) as raw, pa.ipc.new_stream(raw, held[0].schema, options=options) as store:
-            for rows in held:
+    for _, group in itertools.groupby(_dealt(batches), itemgetter(0)):
+        name, store = uuid.uuid4().int >> 65, None
+        keys, counts, found = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
+        with create_file(folder, str(name)) as raw:
+            for _, rows in group:
+                store = store or pa.ipc.new_stream(raw, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd"))
                 store.write_batch(rows)
-        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-        for rows in held:
-            held_out = rows.column("held_out")
-            for texts, weight in ((rows.filter(pc.invert(held_out)), 1), (rows.filter(held_out), 0)):
-                if texts.num_rows:
-                    keys, n = _keys(texts.column("text"))
-                    found.append((keys, n * weight))
-            if rows is held[-1] or sum(len(keys) for keys, _ in found[1:]) > len(found[0][0]):
-                found = [_merge(*(np.concatenate(c) for c in zip(*found, strict=True)))]
-        keys, counts = found[0]
+                held_out = rows.column("held_out")
+                for texts, weight in ((rows.filter(pc.invert(held_out)), 1), (rows.filter(held_out), 0)):
+                    if texts.num_rows:
+                        some, n = _keys(texts.column("text"))
+                        found.append((some, n * weight))
+                if sum(len(some) for some, _ in found) > len(keys) // 2:
+                    keys, counts = _merge(*(np.concatenate(c) for c in zip((keys, counts), *found, strict=True)))
+                    found = []
+            store.close()
+        if found:
+            keys, counts = _merge(*(np.concatenate(c) for c in zip((keys, counts), *found, strict=True)))
+            found = []
         for lo in range(0, len(keys), 100_000):
             own = keys[lo:lo + 100_000].view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), name)), pa.array(own), pa.array(counts[lo:lo + 100_000])],
                                              ["batch", "key", "n"])
 
 
-def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The name of each batch of documents, its keys and their values."""
+def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Table, np.ndarray]]:
+    """The name of each batch of documents, its keys and their values; one batch is held at a time."""
     def parts() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for rows in batches:
             names, keys, values = (rows.column(c).to_numpy() for c in ("batch", "key", "value"))
@@ -287,15 +285,17 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarra
                 if b > a:
                     yield int(names[a]), keys[a:b], values[a:b]
 
-    for name, group in itertools.groupby(parts(), itemgetter(0)):
+    def joined(group: Iterator[tuple[int, np.ndarray, np.ndarray]]) -> tuple[Table, np.ndarray]:
         _, keys, values = zip(*group, strict=True)
-        yield name, np.concatenate(keys).view(np.uint64), np.concatenate(values)
+        return Table(np.concatenate(keys).view(np.uint64)), np.concatenate(values)
+
+    for name, group in itertools.groupby(parts(), itemgetter(0)):
+        yield name, *joined(group)
 
 
 def _score(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Scores the stored texts of each batch of documents whose answers are there."""
-    for name, keys, value in _answers(batches):
-        table = Table(keys)
+    for name, table, value in _answers(batches):
         end = value[table.find(np.array([_WORD | np.uint64(1)]))]
         with open_file(f"{folder}/{name}") as raw, pa.ipc.open_stream(raw) as store:
             for texts in store:
@@ -308,6 +308,7 @@ def _score(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Record
                      pa.array(np.bincount(text, own > 0, len(n)).astype(np.int64) + (end > 0)),
                      pa.array(np.bincount(text, own, len(n)) + end), pa.array(_score_texts(table, value, texts.column("text")))],
                     _SCORES.replace(",", "").split()[::2])
+        del table, value
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
