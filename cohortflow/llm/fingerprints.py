@@ -91,7 +91,7 @@ def close_pairs(prints: DataFrame) -> DataFrame:
     place = ["segment", "key"]
     crowds = table.groupBy(*place).agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select(*place)
     apart = table.join(crowds, place, "left_anti").withColumnRenamed("fingerprint", "a").join(
-        asked.withColumnRenamed("fingerprint", "b"), place)
+        asked.withColumnRenamed("fingerprint", "b").hint("merge"), place)  # Spark would take 34 rows for one, and broadcast them
     apart = apart.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= DISTANCE)).select("a", "b")
     crowded = asked.join(crowds, place, "left_semi").select("fingerprint").distinct()
     around = crowded.select("fingerprint", F.explode(_flips(value, range(64))).alias("centre")).groupBy("centre").agg(

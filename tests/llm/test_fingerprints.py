@@ -50,6 +50,12 @@ def test_close_pairs_connect_what_an_all_pairs_search_does(spark, monkeypatch, c
     assert [group[p] for p in prints] == [prints[i] for i in expected]
 
 
+def test_the_many_values_that_fingerprints_ask_for_are_not_broadcast(spark, scratch):
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(f"{scratch}/prints")
+    plan = fingerprints.close_pairs(spark.read.parquet(f"{scratch}/prints"))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin.*Inner", plan) and not re.search(r"BroadcastHashJoin.*Inner", plan)
+
+
 def test_groups_of_odd_texts_and_copies(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "BLOCK", 50)  # texts of several blocks
     rng = random.Random(2)
