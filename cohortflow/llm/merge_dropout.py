@@ -27,9 +27,9 @@ DROPOUT = 0.1
 #: Longer words are merged one by one.
 LONG = 64
 #: Bytes of texts that are encoded at once: more repeat fewer words, and need more memory.
-SLICE = 5 << 20
+SLICE = 2 << 20
 #: Words that are searched for skipped merges at once.
-BLOCK = 1 << 17
+BLOCK = 1 << 14
 _NONE = np.int32(2**31 - 1)
 _ALL = 2**64 - 1
 _SPACE = "▁"

@@ -7,7 +7,9 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -334,3 +336,21 @@ def test_slices_hold_all_rows():
     cut = list(text.byte_slices(batch, 1, 5))
     assert [s.column(0).to_pylist() for s in cut] == [[0, 1, 2], [3], [4, 5, 6], [7]]
     assert list(text.byte_slices(batch.slice(0, 0), 1, 5)) == []
+
+
+def test_encoding_a_large_batch_needs_little_memory():
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(30_000)]
+    texts = [" ".join(rng.choices(words, k=1000)) for _ in range(800)]
+    docs, model = mock.Mock(), merge_dropout.piece_model()
+    merge_dropout.encode_documents(docs, model)
+    work = docs.select.return_value.mapInArrow.call_args.args[0]
+    merge_dropout.codec(model)
+    tracemalloc.start()
+    try:
+        restored = [r for out in work(iter([pa.record_batch({"doc_id": range(800), "text": texts})])) for r in out["restored"].to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert restored == [True] * 800
+    assert peak < 80e6  # the batch has 5 MB of text
